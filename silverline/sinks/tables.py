@@ -1,0 +1,119 @@
+"""A versioned store of silver tables with all-or-nothing commits.
+
+Without a transactional table format, a silver table is rewritten as a whole on
+each merge. Every write goes to a new version folder; only when it is complete is
+a commit file created that names the folder and the last batch the version
+holds. Creating a new file name is atomic, so a table is always at its previous
+or its new version, never half-written, and the commit log tells a restarted
+job which batches each table already holds. Readers take the newest commit.
+The catalog table of the same name is pointed at the newest version.
+
+Safe for one writer per table; concurrent writers need a transactional format.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from silverline.schemas import struct_type
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.database = database
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    # -- file system helpers
+    def _fs(self, path: str):
+        p = self._Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def _commit_dir(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
+
+    def _commits(self, name: str) -> list[str]:
+        fs, p = self._fs(self._commit_dir(name))
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(n for n in names if n.endswith(".json"))
+
+    def _read_json(self, path: str) -> dict:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        jvm = self.spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = []
+        line = reader.readLine()
+        while line is not None:
+            text.append(line)
+            line = reader.readLine()
+        reader.close()
+        return json.loads("\n".join(text))
+
+    # -- public API
+    def table_name(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def head(self, name: str) -> dict | None:
+        """The newest commit of a table: ``{"seq", "batch", "location"}`` or None."""
+        commits = self._commits(name)
+        if not commits:
+            return None
+        return self._read_json(f"{self._commit_dir(name)}/{commits[-1]}")
+
+    def last_batch(self, name: str) -> str | None:
+        head = self.head(name)
+        return None if head is None else head.get("batch")
+
+    def read(self, name: str, ddl: str) -> DataFrame:
+        """The table at its newest version (empty with the declared schema if none)."""
+        head = self.head(name)
+        if head is None:
+            return self.spark.createDataFrame([], struct_type(ddl))
+        return self.spark.read.schema(struct_type(ddl)).parquet(head["location"])
+
+    def bootstrap(self, name: str, ddl: str) -> None:
+        """Creates the table (empty version and catalog entry) if absent; never drops it."""
+        if self.head(name) is None:
+            self.commit(name, self.spark.createDataFrame([], struct_type(ddl)), batch=None, ddl=ddl)
+        else:
+            self._register(name, self.head(name)["location"], ddl)
+
+    def commit(self, name: str, df: DataFrame, batch: str | None, ddl: str | None = None) -> dict:
+        """Writes ``df`` as the table's next version, then commits it atomically."""
+        head = self.head(name)
+        seq = 0 if head is None else head["seq"] + 1
+        location = f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
+        entry = {"seq": seq, "batch": batch, "location": location}
+        commit_dir = self._commit_dir(name)
+        fs, _ = self._fs(commit_dir)
+        tmp = self._Path(f"{commit_dir}/.{seq:010d}-{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, True)
+        out.write(bytearray(json.dumps(entry).encode("utf-8")))
+        out.close()
+        final = self._Path(f"{commit_dir}/{seq:010d}.json")
+        if not fs.rename(tmp, final):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"commit {seq} of {name} lost to a concurrent writer")
+        self._register(name, location, ddl)
+        return entry
+
+    def _register(self, name: str, location: str, ddl: str | None) -> None:
+        table = self.table_name(name)
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {table}")
+        else:
+            schema = f"({ddl}) " if ddl else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} {schema}USING parquet LOCATION '{location}'"
+            )
