@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.operators.joins import null_safe_join
+
 
 def with_share(df: DataFrame, count_col: str, total: int | Column, name: str = "share") -> DataFrame:
     """Adds ``count_col / total`` as a double. ``total`` is a number or a column."""
@@ -27,7 +29,7 @@ def share_within(df: DataFrame, count_col: str, group: Sequence[str], name: str
     rows are gathered into one task.
     """
     totals = df.groupBy(*group).agg(F.sum(count_col).alias("_total"))
-    joined = df.join(totals, on=list(group), how="inner") if group else df
+    joined = null_safe_join(df, totals, list(group))
     return joined.withColumn(name, F.col(count_col).cast("double") / F.col("_total").cast("double")).drop("_total")
 
 
@@ -50,17 +52,21 @@ def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
-def heavy_hitters(df: DataFrame, col: str, counters: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, counters: int = 1000, count_rows: bool = False) -> DataFrame:
     """Misra-Gries summary of ``col``: candidate values with lower-bound counts.
 
     Each partition keeps at most ``counters`` counters, so memory is bounded
     whatever the data; the per-partition summaries are then merged by summing.
     Every estimate lies in ``[true - N/(counters+1), true]`` for N non-NULL rows.
+    With ``count_rows`` the same pass also returns the number of all rows (NULLs
+    included) under a NULL value.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, int] = {}
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             vc = pdf[col].dropna().value_counts()
             for value, n in vc.items():
                 counts[value] = counts.get(value, 0) + int(n)
@@ -68,8 +74,13 @@ def heavy_hitters(df: DataFrame, col: str, counters: int = 1000) -> DataFrame:
                 ordered = sorted(counts.values(), reverse=True)
                 cut = ordered[counters]
                 counts = {v: n - cut for v, n in counts.items() if n - cut > 0}
-        yield pd.DataFrame({col: list(counts.keys()), "count": list(counts.values())},
-                           columns=[col, "count"]).astype({"count": "int64"})
+        keys = list(counts.keys())
+        values = list(counts.values())
+        if count_rows:
+            keys.append(None)
+            values.append(rows)
+        yield pd.DataFrame({col: keys, "count": values}, columns=[col, "count"]).astype(
+            {"count": "int64"})
 
     summary = df.select(col).mapInPandas(summarize, schema=f"{col} string, count long")
     return summary.groupBy(col).agg(F.sum("count").alias("count"))

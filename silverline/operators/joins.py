@@ -29,6 +29,19 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tu
     return df, False
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL; the key columns appear once."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str],
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Inner join of facts to a small lookup table; facts whose key is unknown or NULL vanish."""
