@@ -87,13 +87,17 @@ class TableStore:
         else:
             self._register(name, self.head(name)["location"], ddl)
 
-    def commit(self, name: str, df: DataFrame, batch: str | None, ddl: str | None = None) -> dict:
-        """Writes ``df`` as the table's next version, then commits it atomically."""
+    def commit(self, name: str, df: DataFrame, batch: str | None, ddl: str | None = None,
+               **extra) -> dict:
+        """Writes ``df`` as the table's next version, then commits it atomically.
+
+        ``extra`` values (for instance a streaming micro-batch id) are kept in the commit.
+        """
         head = self.head(name)
         seq = 0 if head is None else head["seq"] + 1
         location = f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
-        entry = {"seq": seq, "batch": batch, "location": location}
+        entry = {"seq": seq, "batch": batch, "location": location, **extra}
         commit_dir = self._commit_dir(name)
         fs, _ = self._fs(commit_dir)
         tmp = self._Path(f"{commit_dir}/.{seq:010d}-{uuid.uuid4().hex}.tmp")
