@@ -39,16 +39,21 @@ def in_force(batch: Column, valid_from: Column, valid_to: Column) -> Column:
 
 def as_of_join(facts: DataFrame, history: DataFrame, fact_keys: Sequence[str],
                history_keys: Sequence[str], fact_batch: str = "batch",
-               how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS,
+               broadcast: bool | None = None) -> DataFrame:
     """Joins each fact to the version of ``history`` in force at the fact's batch.
 
     ``history`` comes from ``versions`` (columns ``valid_from`` and ``valid_to``).
     When it is small it is broadcast and matched on the key with the interval as a
     residual condition. Otherwise it is expanded into one row per (key, fact batch)
     and joined on both, so a low-cardinality key (a currency code) never funnels
-    all facts into one shuffle partition.
+    all facts into one shuffle partition. ``broadcast`` passes a size decision the
+    caller already made (True or False) instead of counting ``history`` again.
     """
-    side, small = sized_broadcast(history, max_rows)
+    if broadcast is None:
+        side, small = sized_broadcast(history, max_rows)
+    else:
+        side, small = (F.broadcast(history), True) if broadcast else (history, False)
     if small:
         cond = None
         for fk, hk in zip(fact_keys, history_keys):

@@ -56,7 +56,7 @@ def range_buckets(lo: Column, hi: Column, bits: int) -> Column:
 
 def range_join(points: DataFrame, value: str, ranges: DataFrame, lo: str, hi: str,
                bits: int = 20, extra: Column | None = None,
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_rows: int = DEFAULT_BROADCAST_ROWS, broadcast: bool | None = None) -> DataFrame:
     """Inner join of points to closed ranges ``[lo, hi]`` containing ``points[value]``.
 
     Ranges with a NULL bound or ``lo > hi`` match nothing; overlapping ranges give one
@@ -64,11 +64,15 @@ def range_join(points: DataFrame, value: str, ranges: DataFrame, lo: str, hi: st
     (for instance a validity interval). Narrow buckets (small ``bits``) multiply wide
     ranges; wide buckets add comparisons. Range columns must not share names with
     point columns. The exploded range side is broadcast when its row count is within
-    ``max_rows``; otherwise both sides are shuffled on the bucket.
+    ``max_rows`` (or when the caller passes ``broadcast=True`` after its own size
+    check); otherwise both sides are shuffled on the bucket.
     """
     valid = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
     exploded = valid.withColumn("_bucket", F.explode(range_buckets(F.col(lo), F.col(hi), bits)))
-    side, _ = sized_broadcast(exploded, max_rows)
+    if broadcast is None:
+        side, _ = sized_broadcast(exploded, max_rows)
+    else:
+        side = F.broadcast(exploded) if broadcast else exploded
     pts = points.withColumn("_pbucket", F.shiftright(F.col(value), bits))
     cond = (
         (pts["_pbucket"] == side["_bucket"])

@@ -4,11 +4,13 @@
 exceptions folder. Each step brings one table from the batch it holds (``lo``) to
 a later batch (``hi``) in a single plan and a single all-or-nothing write:
 
-* ``refresh`` walks the batches in folder order and, per batch, runs every step
-  in dependency order (currency, geolocation, customers, products; then orders,
-  logs and e-commerce, which use that batch's rates and ranges; then the orphan
-  orders). A table that already holds a batch is skipped, so a stopped run
-  restarts where it stopped without applying any batch twice.
+* ``refresh`` applies the batches in folder order to every table. Orders, logs
+  and e-commerce use the rates and ranges in force at their batch, which are the
+  currency and geolocation tables as of that batch, taken from one validity-
+  interval copy per run; so each table's chain of batches depends only on itself,
+  the chains run side by side, and the orphan orders of a batch wait for that
+  batch's orders and products. A table that already holds a batch is skipped,
+  so a stopped run restarts where it stopped without applying any batch twice.
 * ``catch_up`` brings tables straight to the newest batch with one write each;
   the result is the same table (merges replace whole rows), at a fraction of the
   cost, which is what a backfill wants.
@@ -16,13 +18,16 @@ a later batch (``hi``) in a single plan and a single all-or-nothing write:
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import Bronze
-from silverline.operators.joins import not_in
+from silverline.operators.joins import DEFAULT_BROADCAST_ROWS, not_in
 from silverline.operators.merge import insert_only, latest_per_key
 from silverline.plans import silver as S
 from silverline.schemas import (
@@ -45,6 +50,26 @@ STEP_ORDER = (
 
 EXTRA_TABLES = ("ecommerce_by_order_number",)
 
+# Steps of one batch that only read earlier stages run side by side.
+STAGES = (
+    ("currency", "geolocation", "store_customers", "products"),
+    ("store_orders", "logs", "ecommerce"),
+    ("orphan_orders",),
+)
+
+# The feed whose deliveries change each table; a batch without rows in it leaves
+# the table as it is (orphan orders are written for every batch).
+CHANGED_BY = {
+    "currency": "rate_feed",
+    "geolocation": "ip_range_feed",
+    "store_customers": "store_customer_feed",
+    "products": "product_feed",
+    "store_orders": "store_order_feed",
+    "logs": "web_log_feed",
+    "ecommerce": "ecomm_message",
+    "ecommerce_by_order_number": "ecomm_message",
+}
+
 FEEDS_OF = {
     "ecommerce_by_order_number": ("ecomm_message", "rate_feed"),
     "currency": ("rate_feed",),
@@ -78,12 +103,53 @@ def _tag(df: DataFrame, **cols) -> DataFrame:
 
 class SilverJobs:
     def __init__(self, spark: SparkSession, bronze_dir: str, lake_root: str,
-                 database: str | None = None):
+                 database: str | None = None, parallel: int = 4,
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
         self.spark = spark
         self.bronze = Bronze(spark, bronze_dir)
         self.root = lake_root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/silver", database)
         self.exceptions = f"{self.root}/exceptions"
+        self.parallel = parallel
+        self.max_broadcast_rows = max_broadcast_rows
+        self._reference: dict | None = None
+        self._deliveries: dict[str, list[str]] = {}
+
+    # ------------------------------------------------------------ reference data
+    def reference(self) -> dict:
+        """Rates and IP ranges in force over all batches, written once per run.
+
+        Their validity intervals give the version in force at any batch, so one copy
+        serves every step; their size is checked once to choose broadcast joins.
+        """
+        if self._reference is None:
+            folder = f"{self.root}/_reference/{uuid.uuid4().hex[:12]}"
+            S.rate_versions(self.bronze.rate_feed).write.parquet(f"{folder}/rates")
+            S.range_versions(self.bronze.ip_range_feed).write.parquet(f"{folder}/ranges")
+            rates = self.spark.read.parquet(f"{folder}/rates")
+            ranges = self.spark.read.parquet(f"{folder}/ranges")
+            bits = 20
+            valid = ranges.where(F.col("ip1").isNotNull() & F.col("ip2").isNotNull()
+                                 & (F.col("ip1") <= F.col("ip2")))
+            exploded = valid.agg(F.sum(
+                F.shiftright("ip2", bits) - F.shiftright("ip1", bits) + 1)).first()[0] or 0
+            self._reference = {
+                "rates": rates,
+                "rates_small": rates.count() <= self.max_broadcast_rows,
+                "ranges": ranges,
+                "ranges_small": exploded <= self.max_broadcast_rows,
+            }
+        return self._reference
+
+    def deliveries(self, feed: str) -> list[str]:
+        """The batch folders a feed has rows in (one aggregate per feed and run)."""
+        if feed not in self._deliveries:
+            rows = self.bronze.table(feed).select("batch").distinct().collect()
+            self._deliveries[feed] = sorted(r[0] for r in rows)
+        return self._deliveries[feed]
+
+    def _has_rows(self, feed: str, lo: str | None, hi: str) -> bool:
+        return any((lo is None or b > lo) and b <= hi for b in self.deliveries(feed))
 
     # ------------------------------------------------------------ steps
     def step_currency(self, lo: str | None, hi: str) -> DataFrame:
@@ -127,19 +193,20 @@ class SilverJobs:
 
     def step_store_orders(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("store_orders", SILVER_ORDERS), batch=F.lit(""))
-        rates = S.upto_batch(self.bronze.rate_feed, hi)
+        ref = self.reference()
         pending = between(self.bronze.store_order_feed, lo, hi)
-        rejected = S.orders_rejected_for_currency(pending, rates)
+        rejected = S.orders_rejected_for_currency(pending, None, ref["rates"], ref["rates_small"])
         rejected.write.mode("overwrite").parquet(
             f"{self.exceptions}/orders_unknown_currency/{hi}")
-        changes = S.order_changes(pending, rates)
+        changes = S.order_changes(pending, None, ref["rates"], ref["rates_small"])
         state = S.apply_order_changes(cur.unionByName(changes))
         return state.select(*column_names(SILVER_ORDERS))
 
     def step_logs(self, lo: str | None, hi: str) -> DataFrame:
         cur = self.store.read("logs", SILVER_LOGS)
-        new = S.logs_state(between(self.bronze.web_log_feed, lo, hi),
-                           S.upto_batch(self.bronze.ip_range_feed, hi))
+        ref = self.reference()
+        new = S.logs_state(between(self.bronze.web_log_feed, lo, hi), None,
+                           ranges=ref["ranges"], broadcast=ref["ranges_small"])
         return insert_only(cur, new, ["remote_ip"])
 
     def step_ecommerce(self, lo: str | None, hi: str, key: str = "email",
@@ -150,7 +217,8 @@ class SilverJobs:
         pending = between(self.bronze.ecomm_message, lo, hi)
         quarantined_messages(pending).write.mode("overwrite").parquet(
             f"{self.exceptions}/ecommerce_quarantine/{hi}")
-        changes = S.ecommerce_changes(pending, S.upto_batch(self.bronze.rate_feed, hi))
+        ref = self.reference()
+        changes = S.ecommerce_changes(pending, None, ref["rates"], ref["rates_small"])
         state = latest_per_key(cur.unionByName(changes.select(*cur.columns)), [key],
                                [F.col("batch"), F.col("sequence_number")])
         if remove_tombstones:
@@ -175,20 +243,25 @@ class SilverJobs:
     def batches(self, tables: Sequence[str] = STEP_ORDER) -> list[str]:
         """All delivery folders of the feeds the tables read, in order (one row per day)."""
         feeds = sorted({f for t in tables for f in FEEDS_OF[t]})
-        union = None
-        for name in feeds:
-            b = self.bronze.table(name).select("batch").distinct()
-            union = b if union is None else union.unionByName(b)
-        return sorted(r["batch"] for r in union.distinct().collect())
+        return sorted({b for f in feeds for b in self.deliveries(f)})
 
     def apply(self, table: str, hi: str) -> None:
-        """Brings one table from the batch it holds to ``hi`` in one commit."""
-        self.store.bootstrap(table, S.TABLE_SCHEMAS[table])
+        """Brings one table from the batch it holds to ``hi`` in one commit.
+
+        When its feed delivered nothing after the batch it holds, the commit only
+        records ``hi``; the data is not rewritten.
+        """
+        ddl = S.TABLE_SCHEMAS[table]
+        if self.store.head(table) is None:
+            self.store.bootstrap(table, ddl)
         lo = self.store.last_batch(table)
         if lo is not None and lo >= hi:
             return
-        df = self.step(table)(lo, hi)
-        self.store.commit(table, df, hi, S.TABLE_SCHEMAS[table])
+        feed = CHANGED_BY.get(table)
+        if feed is not None and not self._has_rows(feed, lo, hi):
+            self.store.advance(table, hi)
+            return
+        self.store.commit(table, self.step(table)(lo, hi), hi, ddl)
 
     def catch_up(self, tables: Sequence[str], hi: str | None = None) -> None:
         """Brings the tables to batch ``hi`` (the newest by default), one write each."""
@@ -197,22 +270,83 @@ class SilverJobs:
         for table in (*STEP_ORDER, *EXTRA_TABLES):
             if table in tables:
                 self.apply(table, hi)
+        self.publish(tables)
+
+    def publish(self, tables: Sequence[str]) -> None:
+        """Points each catalog table at its newest version."""
+        for table in tables:
+            self.store.publish(table, S.TABLE_SCHEMAS[table])
 
     def refresh(self, tables: Sequence[str] = STEP_ORDER,
                 stop: Callable[[str, str], None] | None = None) -> DataFrame:
         """Applies every batch, in order, to every table; returns the row counts.
 
-        ``stop(batch, table)`` is called after each table's commit (a hook to
-        interrupt a run for tests of restarts). Step errors propagate.
+        Each table walks the batches in order on its own thread; the orphan orders
+        of a batch start once the orders and products hold it, and then the batch is
+        recorded as fully applied. ``stop(batch, table)`` is called after each
+        table's commit (a hook to interrupt a run, for tests of restarts). The first
+        step error stops every chain and is raised.
         """
-        for b in self.batches(tables):
-            for table in STEP_ORDER:
-                if table in tables:
+        batches = self.batches(tables)
+        chains = [t for t in STEP_ORDER if t in tables and t != "orphan_orders"]
+        done = {t: -1 for t in chains}
+        cond = threading.Condition()
+        failed = threading.Event()
+
+        def chain(table: str) -> None:
+            try:
+                for i, b in enumerate(batches):
+                    if failed.is_set():
+                        return
                     self.apply(table, b)
                     if stop is not None:
                         stop(b, table)
+                    with cond:
+                        done[table] = i
+                        cond.notify_all()
+            except BaseException:
+                failed.set()
+                with cond:
+                    cond.notify_all()
+                raise
+
+        def orphans() -> None:
+            deps = [t for t in ("store_orders", "products") if t in done]
+            try:
+                for i, b in enumerate(batches):
+                    with cond:
+                        cond.wait_for(lambda: failed.is_set() or all(done[d] >= i for d in deps))
+                    if failed.is_set():
+                        return
+                    self.apply("orphan_orders", b)
+                    if stop is not None:
+                        stop(b, "orphan_orders")
+                    with cond:
+                        cond.wait_for(lambda: failed.is_set() or all(v >= i for v in done.values()))
+                    if failed.is_set():
+                        return
+                    self.store.record("_refresh", b)
+            except BaseException:
+                failed.set()
+                with cond:
+                    cond.notify_all()
+                raise
+
+        workers = [(chain, t) for t in chains]
+        if "orphan_orders" in tables:
+            workers.append((orphans, None))
+        with ThreadPoolExecutor(max_workers=len(workers)) as pool:
+            futures = [pool.submit(fn, t) if t is not None else pool.submit(fn) for fn, t in workers]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        self.publish(tables)
         return self.row_counts(tables)
 
+    def last_complete_batch(self) -> str | None:
+        """The last batch that every table of the last refresh fully holds."""
+        return self.store.last_batch("_refresh")
+
     def row_counts(self, tables: Sequence[str] = STEP_ORDER) -> DataFrame:
         """One row per table with its number of rows (0 for an empty table)."""
         parts = [

@@ -98,13 +98,15 @@ def rate_versions(rate_feed: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     return hist.unionByName(base_row)
 
 
-def convert_to_usd(sales: DataFrame, rates: DataFrame, how: str = "inner") -> DataFrame:
+def convert_to_usd(sales: DataFrame, rates: DataFrame, how: str = "inner",
+                   broadcast: bool | None = None) -> DataFrame:
     """Attaches the rate in force at each sale's batch and the price in US dollars.
 
     Sales whose currency is NULL or has no rate at their batch are dropped (or, with
     ``how='left_anti'``, are the only ones returned).
     """
-    joined = as_of_join(sales, rates, ["currency"], ["currency_name"], "batch", how=how)
+    joined = as_of_join(sales, rates, ["currency"], ["currency_name"], "batch", how=how,
+                        broadcast=broadcast)
     if how == "left_anti":
         return joined
     return joined.withColumn(
@@ -120,17 +122,20 @@ def mode_rank(mode: Column) -> Column:
     return F.when(mode == F.lit("NEW"), 0).when(mode == F.lit(TOMBSTONE), 2).otherwise(1)
 
 
-def order_changes(order_feed: DataFrame, rate_feed: DataFrame) -> DataFrame:
+def order_changes(order_feed: DataFrame, rate_feed: DataFrame | None,
+                  rates: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
     """Store order records converted to US dollars and typed, with their batch.
 
     ``order_date`` is read as text and parsed month-first; records whose currency
-    has no rate at their batch are dropped, tombstones included.
+    has no rate at their batch are dropped, tombstones included. ``rates`` may pass
+    precomputed ``rate_versions`` instead of the raw ``rate_feed``.
     """
     sales = order_feed.select(
         "order_number", "customer_id", "product_id", "order_date", "units", "sale_price",
         "currency", "order_mode", "batch",
     )
-    converted = convert_to_usd(sales, rate_versions(rate_feed))
+    rates = rates if rates is not None else rate_versions(rate_feed)
+    converted = convert_to_usd(sales, rates, broadcast=broadcast)
     return converted.select(
         "order_number", "customer_id", "product_id",
         parse_date_mdy("order_date").alias("order_date"),
@@ -140,9 +145,12 @@ def order_changes(order_feed: DataFrame, rate_feed: DataFrame) -> DataFrame:
     )
 
 
-def orders_rejected_for_currency(order_feed: DataFrame, rate_feed: DataFrame) -> DataFrame:
+def orders_rejected_for_currency(order_feed: DataFrame, rate_feed: DataFrame | None,
+                                 rates: DataFrame | None = None,
+                                 broadcast: bool | None = None) -> DataFrame:
     """Raw order records that the currency join drops: currency NULL or without a rate."""
-    return convert_to_usd(order_feed, rate_versions(rate_feed), how="left_anti")
+    rates = rates if rates is not None else rate_versions(rate_feed)
+    return convert_to_usd(order_feed, rates, how="left_anti", broadcast=broadcast)
 
 
 def apply_order_changes(changes: DataFrame) -> DataFrame:
@@ -270,7 +278,7 @@ def range_versions(feed: DataFrame) -> DataFrame:
 
 
 def geolocate_as_of(points: DataFrame, ranges: DataFrame, value: str = "ip_number",
-                    batch: str = "batch") -> DataFrame:
+                    batch: str = "batch", broadcast: bool | None = None) -> DataFrame:
     """Pairs each point with every range in force at its batch that contains it."""
     renamed = ranges.select(
         F.col("ip1").alias("_ip1"), F.col("ip2").alias("_ip2"),
@@ -281,6 +289,7 @@ def geolocate_as_of(points: DataFrame, ranges: DataFrame, value: str = "ip_numbe
     joined = range_join(
         points, value, renamed, "_ip1", "_ip2",
         extra=in_force(points[batch], renamed["_valid_from"], renamed["_valid_to"]),
+        broadcast=broadcast,
     )
     return joined.drop("_valid_from", "_valid_to")
 
@@ -304,7 +313,8 @@ def log_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def logs_state(log_feed: DataFrame, range_feed: DataFrame, upto: str | None = None) -> DataFrame:
+def logs_state(log_feed: DataFrame, range_feed: DataFrame | None, upto: str | None = None,
+               ranges: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
     """The silver web log table after the batches up to ``upto`` (insert only on remote_ip).
 
     Each address is geolocated with the ranges in force at its batch; rows of an
@@ -313,11 +323,12 @@ def logs_state(log_feed: DataFrame, range_feed: DataFrame, upto: str | None = No
     (address, batch), not once per request.
     """
     rows = log_rows(upto_batch(log_feed, upto))
-    ranges = range_versions(upto_batch(range_feed, upto))
+    if ranges is None:
+        ranges = range_versions(upto_batch(range_feed, upto))
     pairs = rows.where(F.col("ip_number").isNotNull()).select(
         "remote_ip", "batch", "ip_number"
     ).distinct()
-    located = geolocate_as_of(pairs, ranges).select(
+    located = geolocate_as_of(pairs, ranges, broadcast=broadcast).select(
         "remote_ip", "batch", F.col("_country_name").alias("country_name")
     )
     first = located.groupBy("remote_ip").agg(F.min("batch").alias("batch"))
@@ -343,7 +354,8 @@ def logs_apply(target: DataFrame, batch_rows: DataFrame, ranges_now: DataFrame)
 
 # ---------------------------------------------------------------- e-commerce
 
-def ecommerce_changes(messages: DataFrame, rate_feed: DataFrame) -> DataFrame:
+def ecommerce_changes(messages: DataFrame, rate_feed: DataFrame | None,
+                      rates: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
     """Valid e-commerce sale messages, typed, masked, normalised and converted to US dollars."""
     sales = unpack_messages(messages)
     typed = sales.select(
@@ -359,7 +371,8 @@ def ecommerce_changes(messages: DataFrame, rate_feed: DataFrame) -> DataFrame:
         "postalcode", "product_name",
         F.col("sale_price").try_cast("float").alias("sale_price"),
     )
-    converted = convert_to_usd(typed, rate_versions(rate_feed))
+    rates = rates if rates is not None else rate_versions(rate_feed)
+    converted = convert_to_usd(typed, rates, broadcast=broadcast)
     return converted.withColumn("updated_at", batch_time("batch"))
 
 

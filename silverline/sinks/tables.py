@@ -6,7 +6,8 @@ a commit file created that names the folder and the last batch the version
 holds. Creating a new file name is atomic, so a table is always at its previous
 or its new version, never half-written, and the commit log tells a restarted
 job which batches each table already holds. Readers take the newest commit.
-The catalog table of the same name is pointed at the newest version.
+The catalog table of the same name is created on bootstrap and pointed at the
+newest version when a job publishes its tables.
 
 Safe for one writer per table; concurrent writers need a transactional format.
 """
@@ -82,21 +83,47 @@ class TableStore:
 
     def bootstrap(self, name: str, ddl: str) -> None:
         """Creates the table (empty version and catalog entry) if absent; never drops it."""
-        if self.head(name) is None:
-            self.commit(name, self.spark.createDataFrame([], struct_type(ddl)), batch=None, ddl=ddl)
-        else:
-            self._register(name, self.head(name)["location"], ddl)
+        head = self.head(name)
+        if head is None:
+            head = self.commit(name, self.spark.createDataFrame([], struct_type(ddl)), batch=None)
+        self._register(name, head["location"], ddl)
+
+    def publish(self, name: str, ddl: str | None = None) -> None:
+        """Points the catalog table of ``name`` at its newest version."""
+        head = self.head(name)
+        if head is not None:
+            self._register(name, head["location"], ddl)
+
+    def record(self, name: str, batch: str, **extra) -> dict:
+        """Appends a marker commit (no data) to the log ``name``, e.g. the last complete batch."""
+        head = self.head(name)
+        return self._write_commit(name, 0 if head is None else head["seq"] + 1, batch, None, extra)
+
+    def advance(self, name: str, batch: str | None, **extra) -> dict:
+        """Commits the unchanged table as holding ``batch`` (no data is rewritten)."""
+        head = self.head(name)
+        if head is None:
+            raise RuntimeError(f"table {name} does not exist")
+        return self._write_commit(name, head["seq"] + 1, batch, head["location"], extra)
 
     def commit(self, name: str, df: DataFrame, batch: str | None, ddl: str | None = None,
-               **extra) -> dict:
+               register: bool = False, **extra) -> dict:
         """Writes ``df`` as the table's next version, then commits it atomically.
 
-        ``extra`` values (for instance a streaming micro-batch id) are kept in the commit.
+        ``extra`` values (for instance a streaming micro-batch id) are kept in the
+        commit. With ``register`` the catalog table is pointed at the new version.
         """
         head = self.head(name)
         seq = 0 if head is None else head["seq"] + 1
         location = f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
+        entry = self._write_commit(name, seq, batch, location, extra)
+        if register:
+            self._register(name, location, ddl)
+        return entry
+
+    def _write_commit(self, name: str, seq: int, batch: str | None, location: str,
+                      extra: dict) -> dict:
         entry = {"seq": seq, "batch": batch, "location": location, **extra}
         commit_dir = self._commit_dir(name)
         fs, _ = self._fs(commit_dir)
@@ -108,7 +135,6 @@ class TableStore:
         if not fs.rename(tmp, final):
             fs.delete(tmp, False)
             raise RuntimeError(f"commit {seq} of {name} lost to a concurrent writer")
-        self._register(name, location, ddl)
         return entry
 
     def _register(self, name: str, location: str, ddl: str | None) -> None:
