@@ -39,7 +39,7 @@ def contacts_constrained_append(spark: SparkSession, bronze_dir: str) -> DataFra
     return kept.select("id", "first_name", "last_name", "email", "created", "updated")
 
 
-def contacts_batch_decisions(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def contacts_rejected_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each rejected contact batch with the (first) rule it broke."""
     rows = with_defaults(Bronze(spark, bronze_dir).crm_contacts)
     _, rejected = replay_constrained_appends(rows, CONTACT_RULES)

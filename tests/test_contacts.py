@@ -47,3 +47,17 @@ def test_append_matches_brute_force(spark, scale):
     got = sorted((r["id"], r["email"], r["created"], r["updated"])
                  for r in K.contacts_constrained_append(spark, folder).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_rejected_batches_are_the_complement(spark, scale):
+    folder = data_dir(scale)
+    rows = K.with_defaults(Bronze(spark, folder).crm_contacts).collect()
+    kept = {r["batch"] for r in _brute_force(rows)}
+    all_batches = {r["batch"] for r in rows}
+    rejected = K.contacts_rejected_batches(spark, folder).collect()
+    assert {r["batch"] for r in rejected} == all_batches - kept
+    allowed = {"null_id", "repeated_id", "null_first_name", "null_last_name", "long_first_name",
+               "long_last_name", "null_email", "long_email", "repeated_email", "existing_id",
+               "existing_email"}
+    assert {r["rule"] for r in rejected} <= allowed
