@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-
-
 from silverline.config import new_workspace
 from silverline.sinks.files import bootstrap_table, write_csv, write_parquet
 from silverline.sources import files as R
