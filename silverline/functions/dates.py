@@ -1,18 +1,29 @@
 """Parsing of the feeds' date and time texts, independent of the session time zone.
 
-Texts are matched against a strict pattern first and then built with
-``try_make_*``, so impossible dates (``02/30/2024``) and foreign forms give NULL
-rather than an error under ANSI mode, and a time read "as UTC" is UTC whatever
-``spark.sql.session.timeZone`` says.
+Texts are matched against a strict pattern first and then parsed with the
+``try_`` functions, so impossible dates (``02/30/2024``) and foreign forms give
+NULL rather than an error under ANSI mode. A time read "as UTC" is UTC whatever
+``spark.sql.session.timeZone`` says: in a UTC session the built-in parser is used
+directly; in any other zone the fields are extracted and the instant is built
+with an explicit UTC zone.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Etc/Universal", "Universal", "Zulu"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
+
 _MDY = r"^(\d{2})/(\d{2})/(\d{4})$"
 _DMY = _MDY
 # dd/MM/yyyy:HH:m:ss with the minute written with one or two digits.
@@ -28,23 +39,16 @@ def _part(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).cast("int")
 
 
-def _make_date(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    ok = c.rlike(pattern)
-    ts = F.try_make_timestamp_ntz(
-        _part(c, pattern, y), _part(c, pattern, m), _part(c, pattern, d),
-        F.lit(0), F.lit(0), F.lit(0),
-    )
-    return F.when(ok, ts.cast("date"))
-
-
 def parse_date_mdy(col: Column | str) -> Column:
     """Month-first ``MM/dd/yyyy`` text as a DATE; anything else gives NULL."""
-    return _make_date(_col(col), _MDY, 3, 1, 2)
+    c = _col(col)
+    return F.when(c.rlike(_MDY), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def parse_date_dmy(col: Column | str) -> Column:
     """Day-first ``dd/MM/yyyy`` text as a DATE; anything else gives NULL."""
-    return _make_date(_col(col), _DMY, 3, 2, 1)
+    c = _col(col)
+    return F.when(c.rlike(_DMY), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def _log_time_ntz(c: Column) -> Column:
@@ -60,7 +64,10 @@ def _log_time_ntz(c: Column) -> Column:
 
 def parse_log_time(col: Column | str) -> Column:
     """Web log time ``dd/MM/yyyy:HH:m:ss`` read as UTC, as a TIMESTAMP; other forms NULL."""
-    ntz = _log_time_ntz(_col(col))
+    c = _col(col)
+    if _session_is_utc():
+        return F.when(c.rlike(_LOG_TIME), F.try_to_timestamp(c, F.lit("dd/MM/yyyy:HH:m:ss")))
+    ntz = _log_time_ntz(c)
     return F.try_make_timestamp(
         F.year(ntz), F.month(ntz), F.dayofmonth(ntz),
         F.hour(ntz), F.minute(ntz), F.second(ntz), F.lit("UTC"),
@@ -69,7 +76,10 @@ def parse_log_time(col: Column | str) -> Column:
 
 def normalize_log_time(col: Column | str) -> Column:
     """Rewrites web log time as ``yyyy-MM-dd HH:mm:ss`` text; other forms give NULL."""
-    return F.date_format(_log_time_ntz(_col(col)), "yyyy-MM-dd HH:mm:ss")
+    c = _col(col)
+    if _session_is_utc():
+        return F.date_format(parse_log_time(c), "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(_log_time_ntz(c), "yyyy-MM-dd HH:mm:ss")
 
 
 def epoch_to_timestamp(col: Column | str) -> Column:
@@ -81,6 +91,8 @@ def batch_time(col: Column | str = "batch") -> Column:
     """The delivery folder ``yyyy/MM/dd/HH`` as a UTC TIMESTAMP."""
     c = _col(col)
     p = _BATCH
+    if _session_is_utc():
+        return F.when(c.rlike(p), F.try_to_timestamp(c, F.lit("yyyy/MM/dd/HH")))
     return F.when(
         c.rlike(p),
         F.try_make_timestamp(
@@ -93,13 +105,7 @@ def batch_time(col: Column | str = "batch") -> Column:
 def batch_date(col: Column | str = "batch") -> Column:
     """The calendar date of a delivery folder ``yyyy/MM/dd/HH``."""
     c = _col(col)
-    p = _BATCH
-    return F.when(
-        c.rlike(p),
-        F.try_make_timestamp_ntz(
-            _part(c, p, 1), _part(c, p, 2), _part(c, p, 3), F.lit(0), F.lit(0), F.lit(0)
-        ).cast("date"),
-    )
+    return F.when(c.rlike(_BATCH), F.try_to_date(F.substring(c, 1, 10), "yyyy/MM/dd"))
 
 
 def stamp_updated_at(run_time: datetime | None = None) -> Column:

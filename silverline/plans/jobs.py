@@ -112,34 +112,34 @@ class SilverJobs:
         self.exceptions = f"{self.root}/exceptions"
         self.parallel = parallel
         self.max_broadcast_rows = max_broadcast_rows
-        self._reference: dict | None = None
+        self._reference: dict[str, tuple[DataFrame, bool]] = {}
         self._deliveries: dict[str, list[str]] = {}
 
     # ------------------------------------------------------------ reference data
-    def reference(self) -> dict:
-        """Rates and IP ranges in force over all batches, written once per run.
+    def reference(self, item: str) -> tuple[DataFrame, bool]:
+        """Rates (``"rates"``) or IP ranges (``"ranges"``) in force over all batches,
+        written once per run, with whether they are small enough to broadcast.
 
         Their validity intervals give the version in force at any batch, so one copy
-        serves every step; their size is checked once to choose broadcast joins.
+        serves every step; their size is checked once.
         """
-        if self._reference is None:
-            folder = f"{self.root}/_reference/{uuid.uuid4().hex[:12]}"
-            S.rate_versions(self.bronze.rate_feed).write.parquet(f"{folder}/rates")
-            S.range_versions(self.bronze.ip_range_feed).write.parquet(f"{folder}/ranges")
-            rates = self.spark.read.parquet(f"{folder}/rates")
-            ranges = self.spark.read.parquet(f"{folder}/ranges")
-            bits = 20
-            valid = ranges.where(F.col("ip1").isNotNull() & F.col("ip2").isNotNull()
+        if item not in self._reference:
+            path = f"{self.root}/_reference/{item}-{uuid.uuid4().hex[:12]}"
+            if item == "rates":
+                S.rate_versions(self.bronze.rate_feed).write.parquet(path)
+                df = self.spark.read.parquet(path)
+                small = df.count() <= self.max_broadcast_rows
+            else:
+                S.range_versions(self.bronze.ip_range_feed).write.parquet(path)
+                df = self.spark.read.parquet(path)
+                bits = 20
+                valid = df.where(F.col("ip1").isNotNull() & F.col("ip2").isNotNull()
                                  & (F.col("ip1") <= F.col("ip2")))
-            exploded = valid.agg(F.sum(
-                F.shiftright("ip2", bits) - F.shiftright("ip1", bits) + 1)).first()[0] or 0
-            self._reference = {
-                "rates": rates,
-                "rates_small": rates.count() <= self.max_broadcast_rows,
-                "ranges": ranges,
-                "ranges_small": exploded <= self.max_broadcast_rows,
-            }
-        return self._reference
+                exploded = valid.agg(F.sum(
+                    F.shiftright("ip2", bits) - F.shiftright("ip1", bits) + 1)).first()[0] or 0
+                small = exploded <= self.max_broadcast_rows
+            self._reference[item] = (df, small)
+        return self._reference[item]
 
     def deliveries(self, feed: str) -> list[str]:
         """The batch folders a feed has rows in (one aggregate per feed and run)."""
@@ -193,20 +193,20 @@ class SilverJobs:
 
     def step_store_orders(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("store_orders", SILVER_ORDERS), batch=F.lit(""))
-        ref = self.reference()
+        rates, small = self.reference("rates")
         pending = between(self.bronze.store_order_feed, lo, hi)
-        rejected = S.orders_rejected_for_currency(pending, None, ref["rates"], ref["rates_small"])
+        rejected = S.orders_rejected_for_currency(pending, None, rates, small)
         rejected.write.mode("overwrite").parquet(
             f"{self.exceptions}/orders_unknown_currency/{hi}")
-        changes = S.order_changes(pending, None, ref["rates"], ref["rates_small"])
+        changes = S.order_changes(pending, None, rates, small)
         state = S.apply_order_changes(cur.unionByName(changes))
         return state.select(*column_names(SILVER_ORDERS))
 
     def step_logs(self, lo: str | None, hi: str) -> DataFrame:
         cur = self.store.read("logs", SILVER_LOGS)
-        ref = self.reference()
+        ranges, small = self.reference("ranges")
         new = S.logs_state(between(self.bronze.web_log_feed, lo, hi), None,
-                           ranges=ref["ranges"], broadcast=ref["ranges_small"])
+                           ranges=ranges, broadcast=small)
         return insert_only(cur, new, ["remote_ip"])
 
     def step_ecommerce(self, lo: str | None, hi: str, key: str = "email",
@@ -217,8 +217,8 @@ class SilverJobs:
         pending = between(self.bronze.ecomm_message, lo, hi)
         quarantined_messages(pending).write.mode("overwrite").parquet(
             f"{self.exceptions}/ecommerce_quarantine/{hi}")
-        ref = self.reference()
-        changes = S.ecommerce_changes(pending, None, ref["rates"], ref["rates_small"])
+        rates, small = self.reference("rates")
+        changes = S.ecommerce_changes(pending, None, rates, small)
         state = latest_per_key(cur.unionByName(changes.select(*cur.columns)), [key],
                                [F.col("batch"), F.col("sequence_number")])
         if remove_tombstones:

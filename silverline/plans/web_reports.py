@@ -19,7 +19,7 @@ from silverline.operators.aggregates import (
     share_within,
     top_k,
 )
-from silverline.operators.sessions import sessionize
+from silverline.operators.sessions import session_summaries
 from silverline.plans import silver as S
 
 
@@ -89,12 +89,9 @@ def web_sessions(spark: SparkSession, bronze_dir: str, gap_seconds: int = 1800)
     logs = Bronze(spark, bronze_dir).web_log_feed
     events = logs.select("remote_ip", "agent", "request", parse_log_time("time").alias("ts")).where(
         F.col("remote_ip").isNotNull() & F.col("ts").isNotNull())
-    tagged = sessionize(events, ["remote_ip", "agent"], "ts", gap_seconds)
-    return tagged.groupBy("remote_ip", "agent", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("request").alias("pages"),
-    )
+    s = session_summaries(events, ["remote_ip", "agent"], "ts", "request", gap_seconds)
+    return s.select("remote_ip", "agent", "session_start", "session_end",
+                    F.col("events").alias("requests"), F.col("items").alias("pages"))
 
 
 def page_popularity(spark: SparkSession, bronze_dir: str) -> DataFrame:
