@@ -25,42 +25,36 @@ def _key_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """One row per non-NULL key: the row with the greatest ``order_by`` tuple (NULL lowest).
-
-    Ties on ``order_by`` fall to the greatest row in column order, so the result is
-    deterministic. Rows with a NULL key part are all kept. Implemented as a
-    ``max(struct)`` hash aggregate, so it combines map-side and a hot key costs one
-    partial row per task instead of a sort of all its rows.
-    """
+def _pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], pick) -> DataFrame:
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
     order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    best = F.max(F.struct(*order_fields, F.struct(*[F.col(c) for c in values]).alias("_row")))
-    keyed = (
-        df.where(_key_present(keys))
-        .groupBy(*keys)
+    best = pick(F.struct(*order_fields, F.struct(*[F.col(c) for c in values]).alias("_row")))
+    # Rows with a NULL key part form a group of their own (a per-row id), so one
+    # aggregate handles both kinds of rows and the input is read once.
+    solo = F.when(~_key_present(keys), F.monotonically_increasing_id()).alias("_solo")
+    return (
+        df.groupBy(*keys, solo)
         .agg(best.alias("_best"))
         .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in values])
         .select(*df.columns)
     )
-    return keyed.unionByName(df.where(~_key_present(keys)))
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """One row per non-NULL key: the row with the greatest ``order_by`` tuple (NULL lowest).
+
+    Ties on ``order_by`` fall to the greatest row in column order, so the result is
+    deterministic. Rows with a NULL key part are all kept. It is one aggregate of
+    ``max(struct)`` with map-side partial aggregation, so a hot key costs one
+    partial row per task instead of a sort of all its rows in one place.
+    """
+    return _pick_per_key(df, keys, order_by, F.max)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Like ``latest_per_key`` with the least ``order_by`` tuple (NULL lowest) winning."""
-    keys = list(keys)
-    values = [c for c in df.columns if c not in keys]
-    order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    best = F.min(F.struct(*order_fields, F.struct(*[F.col(c) for c in values]).alias("_row")))
-    keyed = (
-        df.where(_key_present(keys))
-        .groupBy(*keys)
-        .agg(best.alias("_best"))
-        .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in values])
-        .select(*df.columns)
-    )
-    return keyed.unionByName(df.where(~_key_present(keys)))
+    return _pick_per_key(df, keys, order_by, F.min)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], sort: Sequence[Column]) -> DataFrame:
