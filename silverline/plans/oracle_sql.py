@@ -222,3 +222,28 @@ ORPHAN_ORDERS_SQL = f"""
 WITH o AS ({SILVER_STORE_ORDERS_SQL}), p AS ({SILVER_PRODUCTS_SQL})
 SELECT * FROM o WHERE product_id NOT IN (SELECT product_id FROM p)
 """
+
+STORE_ORDERS_AS_OF_SQL = SILVER_STORE_ORDERS_SQL.replace(
+    "FROM store_order_feed o", "FROM (SELECT * FROM store_order_feed WHERE batch <= '2024/02/15/09') o"
+).replace("FROM rate_feed WHERE", "FROM rate_feed WHERE batch <= '2024/02/15/09' AND")
+
+ORDERS_REJECTED_UNKNOWN_CURRENCY_SQL = f"""
+WITH {_RATES_CTE}
+SELECT order_number, customer_id, product_id, order_date, units, sale_price, currency, order_mode, batch
+FROM store_order_feed o
+WHERE o.currency IS NULL OR (o.currency <> 'USD'
+  AND NOT EXISTS (SELECT 1 FROM rc WHERE rc.code = o.currency AND rc.rb <= o.batch))
+"""
+
+ECOMM_QUARANTINE_SQL = """
+WITH m AS (SELECT sequence_number, batch, decode(body) AS t FROM ecomm_message),
+r AS (
+  SELECT sequence_number, batch, t,
+    CASE WHEN NOT json_valid(t) THEN 'invalid_json'
+         WHEN json_type(t) <> 'OBJECT' OR coalesce(json_type(t, '$.data'), '') <> 'OBJECT' THEN 'no_data'
+         WHEN TRY_CAST(json_extract_string(t, '$.data.order_number') AS BIGINT) IS NULL
+           THEN 'bad_order_number' END AS reason
+  FROM m
+)
+SELECT sequence_number, batch, reason, t AS body_text FROM r WHERE reason IS NOT NULL
+"""

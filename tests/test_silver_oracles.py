@@ -18,6 +18,9 @@ CASES = [
     (C.silver_ecommerce, O.SILVER_ECOMMERCE_SQL),
     (C.silver_ecommerce_by_order, O.SILVER_ECOMMERCE_BY_ORDER_SQL),
     (C.orphan_orders, O.ORPHAN_ORDERS_SQL),
+    (C.store_orders_as_of, O.STORE_ORDERS_AS_OF_SQL),
+    (C.orders_rejected_unknown_currency, O.ORDERS_REJECTED_UNKNOWN_CURRENCY_SQL),
+    (C.ecomm_quarantine, O.ECOMM_QUARANTINE_SQL),
 ]
 
 
