@@ -30,6 +30,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._heads: dict[str, dict] = {}
 
     # -- file system helpers
     def _fs(self, path: str):
@@ -64,11 +65,18 @@ class TableStore:
         return f"{self.database}.{name}" if self.database else name
 
     def head(self, name: str) -> dict | None:
-        """The newest commit of a table: ``{"seq", "batch", "location"}`` or None."""
+        """The newest commit of a table: ``{"seq", "batch", "location"}`` or None.
+
+        Commits made through this store are remembered; others are read from the log.
+        """
+        if name in self._heads:
+            return self._heads[name]
         commits = self._commits(name)
         if not commits:
             return None
-        return self._read_json(f"{self._commit_dir(name)}/{commits[-1]}")
+        entry = self._read_json(f"{self._commit_dir(name)}/{commits[-1]}")
+        self._heads[name] = entry
+        return entry
 
     def last_batch(self, name: str) -> str | None:
         head = self.head(name)
@@ -135,6 +143,7 @@ class TableStore:
         if not fs.rename(tmp, final):
             fs.delete(tmp, False)
             raise RuntimeError(f"commit {seq} of {name} lost to a concurrent writer")
+        self._heads[name] = entry
         return entry
 
     def _register(self, name: str, location: str, ddl: str | None) -> None:
