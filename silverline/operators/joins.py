@@ -98,7 +98,7 @@ def not_in(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
     shuffle join, so a large parent is fine.
     """
     keys = parent.select(F.col(parent_key).alias("_pk"))
-    anti = child.join(keys.where(F.col("_pk").isNotNull()),
+    anti = child.join(keys.where(F.col("_pk").isNotNull()).distinct(),
                       child[child_key] == F.col("_pk"), "left_anti")
     if not null_aware:
         return anti

@@ -107,7 +107,8 @@ def insert_only(target: DataFrame, batch: DataFrame, keys: Sequence[str],
         rows = batch.join(first, on=[*keys, batch_col], how="left_semi").unionByName(
             batch.where(~_key_present(keys))
         )
-    fresh = rows.join(target.select(*keys).where(_key_present(keys)), on=keys, how="left_anti")
+    known = target.select(*keys).where(_key_present(keys)).distinct()
+    fresh = rows.join(known, on=keys, how="left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 

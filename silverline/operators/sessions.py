@@ -3,9 +3,9 @@
 A session of one client ends when the next event comes more than ``gap`` seconds
 later. A plain window over each client would put a crawler's whole history into
 one task. Instead events are cut into time buckets per client; sessions are found
-inside each (client, bucket) in parallel, and only the per-bucket session
-summaries (a handful per client and hour, whatever the traffic) are stitched
-across bucket borders with a second, small window.
+inside each (client, bucket) in parallel, and only the per-bucket partial sessions
+(a handful per client and hour, whatever the traffic) are stitched across bucket
+borders with a second, small window.
 """
 
 from __future__ import annotations
@@ -18,46 +18,13 @@ from pyspark.sql import functions as F
 from silverline.operators.joins import null_safe_join
 
 
-def sessionize(events: DataFrame, client: Sequence[str], ts: str, gap_seconds: int = 1800,
-               bucket_seconds: int = 3600) -> DataFrame:
-    """Adds ``session_start`` (TIMESTAMP) to every event: the first time of its session.
-
-    ``client`` columns may be NULL (NULL is a client value of its own). Equal times
-    never split a session.
-    """
-    client = list(client)
-    secs = F.unix_micros(F.col(ts))
-    ev = events.withColumn("_us", secs).withColumn(
-        "_bucket", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
-    gap_us = gap_seconds * 1_000_000
-    local_w = Window.partitionBy(*client, "_bucket").orderBy("_us")
-    prev = F.lag("_us").over(local_w)
-    ev = ev.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), 1).otherwise(0))
-    ev = ev.withColumn("_local", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
-
-    local = ev.groupBy(*client, "_bucket", "_local").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    stitch_w = Window.partitionBy(*client).orderBy("_first", "_bucket", "_local")
-    prev_last = F.lag("_last").over(stitch_w)
-    local = local.withColumn(
-        "_cont", F.when(prev_last.isNotNull() & (F.col("_first") - prev_last <= gap_us), 0).otherwise(1))
-    local = local.withColumn(
-        "_global", F.sum("_cont").over(stitch_w.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = local.groupBy(*client, "_global").agg(F.min("_first").alias("_start"))
-    mapping = null_safe_join(local, starts, [*client, "_global"]).select(
-        *client, "_bucket", "_local", "_start")
-    tagged = null_safe_join(ev, mapping, [*client, "_bucket", "_local"])
-    return tagged.withColumn("session_start", F.timestamp_micros(F.col("_start"))).drop(
-        "_us", "_bucket", "_new", "_local", "_start")
-
-
 def session_summaries(events: DataFrame, client: Sequence[str], ts: str, item: str,
                       gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """One row per session: ``session_start``, ``session_end``, ``events`` and ``items``
     (distinct values of ``item``).
 
-    Sessions are found per (client, bucket) and stitched as in ``sessionize``; the
-    counts come from per-bucket partial sessions and distinct (partial session,
+    ``client`` columns may be NULL (NULL is a client value of its own); equal times
+    never split a session. The counts come from per-bucket partial sessions and distinct (partial session,
     item) pairs, so events are shuffled once for the local windows and never joined
     back.
     """
