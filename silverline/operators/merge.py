@@ -52,11 +52,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return _pick_per_key(df, keys, order_by, F.max)
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Like ``latest_per_key`` with the least ``order_by`` tuple (NULL lowest) winning."""
-    return _pick_per_key(df, keys, order_by, F.min)
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], sort: Sequence[Column]) -> DataFrame:
     """One row per non-NULL key: the first row under the sort order ``sort``.
 

@@ -32,11 +32,7 @@ from silverline.functions import (
 )
 from silverline.operators.history import as_of_join, in_force, versions
 from silverline.operators.joins import range_join
-from silverline.operators.merge import (
-    first_per_key,
-    insert_only,
-    latest_per_key,
-)
+from silverline.operators.merge import first_per_key, latest_per_key
 from silverline.schemas import (
     SILVER_CURRENCY,
     SILVER_CUSTOMERS,
@@ -340,18 +336,6 @@ def logs_state(log_feed: DataFrame, range_feed: DataFrame | None, upto: str | No
     )
 
 
-def logs_apply(target: DataFrame, batch_rows: DataFrame, ranges_now: DataFrame) -> DataFrame:
-    """The daily insert-only merge of one log batch, geolocated with the current ranges."""
-    rows = log_rows(batch_rows)
-    located = geolocate(rows.where(F.col("ip_number").isNotNull()), ranges_now)
-    new = located.select(
-        normalize_log_time("time").alias("time"), "remote_ip",
-        F.col("_country_name").alias("country_name"), "ip_number", "request", "response",
-        "agent", batch_time("batch").alias("updated_at"),
-    )
-    return insert_only(target, new, ["remote_ip"])
-
-
 # ---------------------------------------------------------------- e-commerce
 
 def ecommerce_changes(messages: DataFrame, rate_feed: DataFrame | None,

@@ -115,3 +115,19 @@ def test_plans_stay_in_the_jvm_and_avoid_nested_loops(spark):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_lookup_join_drops_unknown_and_null(spark):
+    from silverline.operators.joins import lookup_join
+    facts = spark.createDataFrame([("EUR", 1), ("XXX", 2), (None, 3)], "cur STRING, n INT")
+    rates = spark.createDataFrame([("EUR", 0.9)], "cur STRING, rate DOUBLE")
+    assert rows(lookup_join(facts, rates, ["cur"])) == [("EUR", 1, 0.9)]
+
+
+def test_conform_casts_and_orders_columns(spark):
+    from silverline.schemas import conform
+    df = spark.createDataFrame([("x", "12", "1.5")], "extra STRING, units STRING, price STRING")
+    out = conform(df, "price FLOAT, units INT")
+    assert out.columns == ["price", "units"] and tuple(out.first()) == (1.5, 12)
+    bad = conform(spark.createDataFrame([("n/a", "1")], "price STRING, units STRING"), "price FLOAT, units INT")
+    assert tuple(bad.first()) == (None, 1)
