@@ -29,15 +29,11 @@ FEEDS = (
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a local one only if unset."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            conf = current.get()
     if not conf:
         conf = tempfile.mkdtemp(prefix="silverline-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", conf)
-    spark.sparkContext.setCheckpointDir(conf)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
