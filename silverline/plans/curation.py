@@ -9,6 +9,7 @@ DataFrame does not recompute the job).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from silverline.config import Bronze, new_workspace
 from silverline.plans import silver as S
@@ -124,3 +125,18 @@ def orders_rejected_unknown_currency(spark: SparkSession, bronze_dir: str) -> Da
 def ecomm_quarantine(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """E-commerce messages that cannot be unpacked into a sale, with the reason."""
     return quarantined_messages(Bronze(spark, bronze_dir).ecomm_message)
+
+
+def silver_geolocation_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every version of each IP range (by start) with the batch times it was in force."""
+    ranges = S.range_versions(Bronze(spark, bronze_dir).ip_range_feed)
+    return ranges.select(
+        "ip1", "ip2", "country_code", "country_name",
+        S.batch_time("valid_from").alias("valid_from"), S.batch_time("valid_to").alias("valid_to"),
+    )
+
+
+def orders_unknown_currency_daily(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Order records the currency join drops, per delivery batch and currency text."""
+    rejected = orders_rejected_unknown_currency(spark, bronze_dir)
+    return rejected.groupBy("batch", "currency").agg(F.count(F.lit(1)).alias("records"))

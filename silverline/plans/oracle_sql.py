@@ -247,3 +247,15 @@ r AS (
 )
 SELECT sequence_number, batch, reason, t AS body_text FROM r WHERE reason IS NOT NULL
 """
+
+SILVER_GEOLOCATION_HISTORY_SQL = f"""
+WITH {_RANGE_VERSIONS}
+SELECT ip1, ip2, country_code, country_name, strptime(vf, '%Y/%m/%d/%H') AS valid_from,
+       strptime(vt, '%Y/%m/%d/%H') AS valid_to
+FROM rv
+"""
+
+ORDERS_UNKNOWN_CURRENCY_DAILY_SQL = f"""
+WITH r AS ({ORDERS_REJECTED_UNKNOWN_CURRENCY_SQL})
+SELECT batch, currency, count(*) AS records FROM r GROUP BY batch, currency
+"""

@@ -21,6 +21,8 @@ CASES = [
     (C.store_orders_as_of, O.STORE_ORDERS_AS_OF_SQL),
     (C.orders_rejected_unknown_currency, O.ORDERS_REJECTED_UNKNOWN_CURRENCY_SQL),
     (C.ecomm_quarantine, O.ECOMM_QUARANTINE_SQL),
+    (C.silver_geolocation_history, O.SILVER_GEOLOCATION_HISTORY_SQL),
+    (C.orders_unknown_currency_daily, O.ORDERS_UNKNOWN_CURRENCY_DAILY_SQL),
 ]
 
 
