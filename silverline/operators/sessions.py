@@ -4,7 +4,7 @@ A session of one client ends when the next event comes more than ``gap`` seconds
 later. A plain window over each client would put a crawler's whole history into
 one task. Instead events are cut into time buckets per client; sessions are found
 inside each (client, bucket) in parallel, and only the per-bucket partial sessions
-(a handful per client and hour, whatever the traffic) are stitched across bucket
+(a handful per client and ten minutes, whatever the traffic) are stitched across bucket
 borders with a second, small window.
 """
 
@@ -19,7 +19,7 @@ from silverline.operators.joins import null_safe_join
 
 
 def session_summaries(events: DataFrame, client: Sequence[str], ts: str, item: str,
-                      gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+                      gap_seconds: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """One row per session: ``session_start``, ``session_end``, ``events`` and ``items``
     (distinct values of ``item``).
 
