@@ -33,9 +33,11 @@ def daily_sales_usd(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 def _customer_country(b: Bronze) -> DataFrame:
-    """One curated country per customer id: the row with the latest update, then least email."""
+    """One curated country per customer id: the row with the latest update, then the
+    smallest email (rows without an email last)."""
     c = S.customers_state(b.store_customer_feed).where(F.col("customer_id").isNotNull())
-    best = F.min(F.struct((-F.unix_micros("updated_at")).alias("t"), F.col("email").alias("e"),
+    best = F.min(F.struct((-F.unix_micros("updated_at")).alias("t"),
+                          F.col("email").isNull().alias("no_email"), F.col("email").alias("e"),
                           F.col("country").alias("country")))
     return c.groupBy("customer_id").agg(best.alias("_b")).select(
         "customer_id", F.col("_b.country").alias("country"))

@@ -25,7 +25,7 @@ SALES_BY_COUNTRY_MONTH_SQL = f"""
 WITH {_O}, {_C},
 cc AS (
   SELECT customer_id, country FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, email ASC NULLS LAST) AS rn
     FROM c WHERE customer_id IS NOT NULL) WHERE rn = 1
 )
 SELECT cc.country, CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS orders,
