@@ -93,21 +93,17 @@ def not_in(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
     Without it this is a plain anti join that also returns NULL child keys.
 
     Spark plans ``NOT IN`` as a null-aware anti join that broadcasts the whole
-    parent. Here the parent is reduced to a two-number summary (its row count and
-    its NULL-key count, one aggregate job), and the anti join itself is an ordinary
-    shuffle join, so a large parent is fine.
+    parent. Here the anti join is an ordinary shuffle join on the distinct parent
+    keys, and the NULL rules come from two scalar subqueries over the parent (its
+    row count and its NULL-key count), so a large parent is fine and the whole
+    result stays one lazy plan.
     """
     keys = parent.select(F.col(parent_key).alias("_pk"))
     anti = child.join(keys.where(F.col("_pk").isNotNull()).distinct(),
                       child[child_key] == F.col("_pk"), "left_anti")
     if not null_aware:
         return anti
-    summary = keys.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_pk").isNull()).alias("nulls"),
-    ).first()
-    if summary["rows"] == 0:
-        return child
-    if summary["nulls"] > 0:
-        return child.limit(0)
-    return anti.where(F.col(child_key).isNotNull())
+    parent_rows = keys.select(F.count(F.lit(1))).scalar()
+    parent_nulls = keys.select(F.count_if(F.col("_pk").isNull())).scalar()
+    keep = (parent_rows == 0) | ((parent_nulls == 0) & F.col(child_key).isNotNull())
+    return anti.where(keep)
