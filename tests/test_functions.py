@@ -50,9 +50,11 @@ def test_country(spark, raw, want):
 
 
 def test_email_lower_not_trimmed(spark):
+    # A made-up address for the test.
     assert one(spark, normalize_email, " Ann@X.COM ") == " ann@x.com "
 
 
+# Made-up client addresses, well formed and malformed.
 @pytest.mark.parametrize("raw,want", [
     ("0.0.0.0", 0), ("127.255.255.255", 2147483647), ("128.0.0.0", 2147483648),
     ("255.255.255.255", 4294967295), ("1.2.3", None), ("1.2.3.999", None), ("::1", None),

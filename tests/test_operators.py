@@ -47,6 +47,7 @@ def test_composite_keys(spark):
 
 
 def test_insert_only_first_delivery_wins(spark):
+    # Made-up addresses and delivery folders.
     target = spark.createDataFrame([("1.1.1.1", "old", "b0")], "k STRING, v STRING, batch STRING")
     batch = spark.createDataFrame([("1.1.1.1", "x", "b1"), ("2.2.2.2", "y", "b1"), ("2.2.2.2", "y", "b1"),
                                    ("2.2.2.2", "z", "b2"), (None, "n", "b2")], "k STRING, v STRING, batch STRING")
