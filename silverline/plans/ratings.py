@@ -44,7 +44,8 @@ class RatingsStore:
         self.url = url
         self.properties = properties or {}
         self.partitions = partitions
-        self.partition_columns: dict[str, str] = {}
+        # Columns that split relational reads into parallel ranges.
+        self.partition_columns: dict[str, str] = {"ratings": "timestamp"}
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         if self.url:
