@@ -168,8 +168,25 @@ class StreamingSilver:
         return events.withWatermark("ts", lateness).withColumn(
             "_real", F.coalesce(F.col("request") != F.lit(END_OF_FEED), F.lit(True)))
 
+    def _start_with_state_partitions(self, writer, state_partitions: int | None) -> StreamingQuery:
+        """Starts a stateful query with its own number of state partitions.
+
+        The number is fixed when a query first starts (it is kept in the checkpoint),
+        so it is set on the session only for the start call and then restored.
+        """
+        if state_partitions is None:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        old = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, old)
+
     def start_requests_per_minute(self, landing: str, max_files: int | None = None,
-                                  lateness: str = "7 days") -> StreamingQuery:
+                                  lateness: str = "7 days",
+                                  state_partitions: int | None = None) -> StreamingQuery:
         """Requests and server errors per event-time minute, each window emitted once final."""
         events = self._events(landing, max_files, lateness)
         is_error = (F.length("response") == 3) & F.col("response").startswith("5")
@@ -180,10 +197,11 @@ class StreamingSilver:
             F.count_if(F.col("_real") & is_error).alias("errors"))
         out = per_minute.where(F.col("requests") > 0).select(F.col("window.start").alias("window_start"),
                                 F.col("window.end").alias("window_end"), "requests", "errors")
-        return (out.writeStream.outputMode("append").format("parquet")
-                .option("path", f"{self.root}/metrics/requests_per_minute")
-                .option("checkpointLocation", self._checkpoint("requests_per_minute"))
-                .trigger(availableNow=True).start())
+        writer = (out.writeStream.outputMode("append").format("parquet")
+                  .option("path", f"{self.root}/metrics/requests_per_minute")
+                  .option("checkpointLocation", self._checkpoint("requests_per_minute"))
+                  .trigger(availableNow=True))
+        return self._start_with_state_partitions(writer, state_partitions)
 
     def read_requests_per_minute(self) -> DataFrame:
         return self.spark.read.schema(
@@ -191,7 +209,8 @@ class StreamingSilver:
             f"{self.root}/metrics/requests_per_minute")
 
     def start_crawler_alerts(self, landing: str, max_files: int | None = None, threshold: int = 20,
-                             lateness: str = "7 days") -> StreamingQuery:
+                             lateness: str = "7 days",
+                             state_partitions: int | None = None) -> StreamingQuery:
         """One alert per (five-minute window, address) with at least ``threshold`` requests."""
         events = self._events(landing, max_files, lateness).where(
             F.col("remote_ip").isNotNull() | ~F.col("_real"))
@@ -199,10 +218,11 @@ class StreamingSilver:
             F.count_if(F.col("_real")).alias("requests"))
         alerts = counts.where(F.col("requests") >= threshold).select(
             F.col("window.start").alias("window_start"), "remote_ip", "requests")
-        return (alerts.writeStream.outputMode("append").format("parquet")
-                .option("path", f"{self.root}/alerts/crawlers")
-                .option("checkpointLocation", self._checkpoint("crawler_alerts"))
-                .trigger(availableNow=True).start())
+        writer = (alerts.writeStream.outputMode("append").format("parquet")
+                  .option("path", f"{self.root}/alerts/crawlers")
+                  .option("checkpointLocation", self._checkpoint("crawler_alerts"))
+                  .trigger(availableNow=True))
+        return self._start_with_state_partitions(writer, state_partitions)
 
     def read_crawler_alerts(self) -> DataFrame:
         return self.spark.read.schema(
