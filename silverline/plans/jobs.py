@@ -50,13 +50,6 @@ STEP_ORDER = (
 
 EXTRA_TABLES = ("ecommerce_by_order_number",)
 
-# Steps of one batch that only read earlier stages run side by side.
-STAGES = (
-    ("currency", "geolocation", "store_customers", "products"),
-    ("store_orders", "logs", "ecommerce"),
-    ("orphan_orders",),
-)
-
 # The feed whose deliveries change each table; a batch without rows in it leaves
 # the table as it is (orphan orders are written for every batch).
 CHANGED_BY = {
