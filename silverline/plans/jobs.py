@@ -106,6 +106,7 @@ class SilverJobs:
         self.parallel = parallel
         self.max_broadcast_rows = max_broadcast_rows
         self._reference: dict[str, tuple[DataFrame, bool]] = {}
+        self.persist_reference = True
         self._deliveries: dict[str, list[str]] = {}
 
     # ------------------------------------------------------------ reference data
@@ -114,17 +115,22 @@ class SilverJobs:
         written once per run, with whether they are small enough to broadcast.
 
         Their validity intervals give the version in force at any batch, so one copy
-        serves every step; their size is checked once.
+        serves every step; their size is checked once. A one-shot catch-up uses them
+        once and skips writing them.
         """
         if item not in self._reference:
             path = f"{self.root}/_reference/{item}-{uuid.uuid4().hex[:12]}"
             if item == "rates":
-                S.rate_versions(self.bronze.rate_feed).write.parquet(path)
-                df = self.spark.read.parquet(path)
+                df = S.rate_versions(self.bronze.rate_feed)
+                if self.persist_reference:
+                    df.write.parquet(path)
+                    df = self.spark.read.parquet(path)
                 small = df.count() <= self.max_broadcast_rows
             else:
-                S.range_versions(self.bronze.ip_range_feed).write.parquet(path)
-                df = self.spark.read.parquet(path)
+                df = S.range_versions(self.bronze.ip_range_feed)
+                if self.persist_reference:
+                    df.write.parquet(path)
+                    df = self.spark.read.parquet(path)
                 bits = 20
                 valid = df.where(F.col("ip1").isNotNull() & F.col("ip2").isNotNull()
                                  & (F.col("ip1") <= F.col("ip2")))
@@ -260,6 +266,8 @@ class SilverJobs:
         """Brings the tables to batch ``hi`` (the newest by default), one write each."""
         if hi is None:
             hi = self.batches(tables)[-1]
+        if not self._reference:
+            self.persist_reference = False
         for table in (*STEP_ORDER, *EXTRA_TABLES):
             if table in tables:
                 self.apply(table, hi)
