@@ -18,7 +18,13 @@ from silverline.sources.messages import quarantined_messages
 
 
 def _jobs(spark: SparkSession, bronze_dir: str, lake_root: str | None = None) -> SilverJobs:
-    return SilverJobs(spark, bronze_dir, lake_root or new_workspace(spark, "lake"))
+    """Jobs over a lakehouse of their own, catalogued in a database named after it."""
+    root = lake_root or new_workspace(spark, "lake")
+    return SilverJobs(spark, bronze_dir, root, database=_database_for(root))
+
+
+def _database_for(root: str) -> str:
+    return "lake_" + "".join(ch if ch.isalnum() else "_" for ch in root.rstrip("/").split("/")[-1])
 
 
 def _catch_up(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
@@ -85,7 +91,7 @@ def refresh_with_restart(spark: SparkSession, bronze_dir: str, stop_batch: str |
     """Runs the full refresh, interrupting it after ``stop_table`` of ``stop_batch``,
     then starts it again with the same configuration and returns the row counts."""
     root = lake_root or new_workspace(spark, "lake")
-    first = SilverJobs(spark, bronze_dir, root)
+    first = SilverJobs(spark, bronze_dir, root, database=_database_for(root))
     batches = first.batches()
     target = stop_batch or batches[len(batches) // 2]
 
@@ -97,7 +103,7 @@ def refresh_with_restart(spark: SparkSession, bronze_dir: str, stop_batch: str |
         first.refresh(stop=stop)
     except StopRequested:
         pass
-    second = SilverJobs(spark, bronze_dir, root)
+    second = SilverJobs(spark, bronze_dir, root, database=_database_for(root))
     return second.refresh()
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import Bronze
 from silverline.operators.joins import DEFAULT_BROADCAST_ROWS, not_in
-from silverline.operators.merge import insert_only, latest_per_key
+from silverline.operators.merge import latest_per_key
 from silverline.plans import silver as S
 from silverline.schemas import (
     SILVER_CURRENCY,
@@ -50,6 +50,9 @@ STEP_ORDER = (
 
 EXTRA_TABLES = ("ecommerce_by_order_number",)
 
+# Insert-only tables grow by appended folders instead of being rewritten.
+APPEND_ONLY = ("logs",)
+
 # The feed whose deliveries change each table; a batch without rows in it leaves
 # the table as it is (orphan orders are written for every batch).
 CHANGED_BY = {
@@ -202,11 +205,13 @@ class SilverJobs:
         return state.select(*column_names(SILVER_ORDERS))
 
     def step_logs(self, lo: str | None, hi: str) -> DataFrame:
+        """The rows to append: requests of addresses the table does not hold yet."""
         cur = self.store.read("logs", SILVER_LOGS)
         ranges, small = self.reference("ranges")
         new = S.logs_state(between(self.bronze.web_log_feed, lo, hi), None,
                            ranges=ranges, broadcast=small)
-        return insert_only(cur, new, ["remote_ip"])
+        known = cur.select("remote_ip").distinct()
+        return new.join(known, "remote_ip", "left_anti")
 
     def step_ecommerce(self, lo: str | None, hi: str, key: str = "email",
                        remove_tombstones: bool = False) -> DataFrame:
@@ -251,8 +256,9 @@ class SilverJobs:
         records ``hi``; the data is not rewritten.
         """
         ddl = S.TABLE_SCHEMAS[table]
+        append = table in APPEND_ONLY
         if self.store.head(table) is None:
-            self.store.bootstrap(table, ddl)
+            self.store.bootstrap(table, ddl, append=append)
         lo = self.store.last_batch(table)
         if lo is not None and lo >= hi:
             return
@@ -260,7 +266,10 @@ class SilverJobs:
         if feed is not None and not self._has_rows(feed, lo, hi):
             self.store.advance(table, hi)
             return
-        self.store.commit(table, self.step(table)(lo, hi), hi, ddl)
+        if append:
+            self.store.append(table, self.step(table)(lo, hi), hi, ddl)
+        else:
+            self.store.commit(table, self.step(table)(lo, hi), hi, ddl)
 
     def catch_up(self, tables: Sequence[str], hi: str | None = None) -> None:
         """Brings the tables to batch ``hi`` (the newest by default), one write each."""

@@ -1,9 +1,9 @@
 """A versioned store of silver tables with all-or-nothing commits.
 
-Without a transactional table format, a silver table is rewritten as a whole on
-each merge. Every write goes to a new version folder; only when it is complete is
-a commit file created that names the folder and the last batch the version
-holds. Creating a new file name is atomic, so a table is always at its previous
+Without a transactional table format, a merged silver table is rewritten as a
+whole on each merge, while an insert-only table (``append``) only adds a folder.
+Every write goes to a new folder; only when it is complete is a commit file
+created that lists the folders of the new version and the last batch it holds. Creating a new file name is atomic, so a table is always at its previous
 or its new version, never half-written, and the commit log tells a restarted
 job which batches each table already holds. Readers take the newest commit.
 The catalog table of the same name is created on bootstrap and pointed at the
@@ -31,6 +31,8 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._heads: dict[str, dict] = {}
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     # -- file system helpers
     def _fs(self, path: str):
@@ -87,20 +89,26 @@ class TableStore:
         head = self.head(name)
         if head is None:
             return self.spark.createDataFrame([], struct_type(ddl))
-        return self.spark.read.schema(struct_type(ddl)).parquet(head["location"])
+        return self.spark.read.schema(struct_type(ddl)).parquet(*head["locations"])
 
-    def bootstrap(self, name: str, ddl: str) -> None:
-        """Creates the table (empty version and catalog entry) if absent; never drops it."""
+    def bootstrap(self, name: str, ddl: str, append: bool = False, register: bool = True) -> None:
+        """Creates the table (empty version and catalog entry) if absent; never drops it.
+
+        An append-only table is catalogued as a table partitioned by ``_part``, one
+        partition per appended folder, so the catalog lists committed folders only.
+        """
         head = self.head(name)
         if head is None:
-            head = self.commit(name, self.spark.createDataFrame([], struct_type(ddl)), batch=None)
-        self._register(name, head["location"], ddl)
+            head = self.commit(name, self.spark.createDataFrame([], struct_type(ddl)), batch=None,
+                               append_only=append)
+        if register:
+            self._register(head, name, ddl)
 
     def publish(self, name: str, ddl: str | None = None) -> None:
         """Points the catalog table of ``name`` at its newest version."""
         head = self.head(name)
         if head is not None:
-            self._register(name, head["location"], ddl)
+            self._register(head, name, ddl)
 
     def record(self, name: str, batch: str, **extra) -> dict:
         """Appends a marker commit (no data) to the log ``name``, e.g. the last complete batch."""
@@ -112,7 +120,20 @@ class TableStore:
         head = self.head(name)
         if head is None:
             raise RuntimeError(f"table {name} does not exist")
-        return self._write_commit(name, head["seq"] + 1, batch, head["location"], extra)
+        extra = {"append_only": head.get("append_only", False), **extra}
+        return self._write_commit(name, head["seq"] + 1, batch, head["locations"], extra)
+
+    def append(self, name: str, df: DataFrame, batch: str | None, ddl: str | None = None,
+               **extra) -> dict:
+        """Adds ``df`` to the table as a new folder and commits the longer folder list."""
+        head = self.head(name)
+        if head is None:
+            raise RuntimeError(f"table {name} does not exist")
+        seq = head["seq"] + 1
+        location = f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
+        extra = {"append_only": True, **extra}
+        return self._write_commit(name, seq, batch, [*head["locations"], location], extra)
 
     def commit(self, name: str, df: DataFrame, batch: str | None, ddl: str | None = None,
                register: bool = False, **extra) -> dict:
@@ -125,14 +146,14 @@ class TableStore:
         seq = 0 if head is None else head["seq"] + 1
         location = f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
-        entry = self._write_commit(name, seq, batch, location, extra)
+        entry = self._write_commit(name, seq, batch, [location], extra)
         if register:
-            self._register(name, location, ddl)
+            self._register(entry, name, ddl)
         return entry
 
-    def _write_commit(self, name: str, seq: int, batch: str | None, location: str,
+    def _write_commit(self, name: str, seq: int, batch: str | None, locations: list[str],
                       extra: dict) -> dict:
-        entry = {"seq": seq, "batch": batch, "location": location, **extra}
+        entry = {"seq": seq, "batch": batch, "locations": locations, **extra}
         commit_dir = self._commit_dir(name)
         fs, _ = self._fs(commit_dir)
         tmp = self._Path(f"{commit_dir}/.{seq:010d}-{uuid.uuid4().hex}.tmp")
@@ -146,8 +167,23 @@ class TableStore:
         self._heads[name] = entry
         return entry
 
-    def _register(self, name: str, location: str, ddl: str | None) -> None:
+    def _register(self, head: dict, name: str, ddl: str | None) -> None:
         table = self.table_name(name)
+        locations = head["locations"]
+        if head.get("append_only"):
+            if not self.spark.catalog.tableExists(table):
+                if ddl is None:
+                    return
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, _part BIGINT) USING parquet "
+                    f"PARTITIONED BY (_part) LOCATION '{self.root}/{name}/_catalog'")
+            for i, loc in enumerate(locations):
+                self.spark.sql(
+                    f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (_part={i}) LOCATION '{loc}'")
+                self.spark.sql(f"ALTER TABLE {table} PARTITION (_part={i}) SET LOCATION '{loc}'")
+            self.spark.sql(f"REFRESH TABLE {table}")
+            return
+        location = locations[-1]
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {table}")

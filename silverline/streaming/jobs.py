@@ -50,18 +50,24 @@ class StreamingSilver:
 
     def _upsert_stream(self, name: str, source: DataFrame, ddl: str,
                        step: Callable[[DataFrame, DataFrame, int], DataFrame],
-                       trigger_once: bool = True) -> StreamingQuery:
+                       trigger_once: bool = True, append: bool = False) -> StreamingQuery:
         """Starts a query whose micro-batches rewrite table ``name`` as
-        ``step(current, rows, batch_id)``; a micro-batch already committed is skipped."""
+        ``step(current, rows, batch_id)`` (or, with ``append``, add the rows ``step``
+        returns); a micro-batch already committed is skipped."""
         store = self.store
 
         def apply(micro: DataFrame, batch_id: int) -> None:
+            if store.head(name) is None:
+                store.bootstrap(name, ddl, append=append, register=False)
             head = store.head(name)
-            if head is not None and head.get("stream_batch", -1) >= batch_id:
+            if head.get("stream_batch", -1) >= batch_id:
                 return
             current = store.read(name, ddl)
-            state = step(current, micro, batch_id)
-            store.commit(name, state, None, ddl, stream_batch=batch_id)
+            out = step(current, micro, batch_id)
+            if append:
+                store.append(name, out, None, ddl, stream_batch=batch_id)
+            else:
+                store.commit(name, out, None, ddl, stream_batch=batch_id)
 
         writer = source.writeStream.foreachBatch(apply).option(
             "checkpointLocation", self._checkpoint(name))
@@ -149,14 +155,13 @@ class StreamingSilver:
             first = located.select("remote_ip", "batch").unionByName(seen).groupBy(
                 "remote_ip").agg(F.min("batch").alias("batch"))
             kept = located.join(first, ["remote_ip", "batch"], "left_semi")
-            new = rows.join(kept, ["remote_ip", "batch"], "inner").select(
+            return rows.join(kept, ["remote_ip", "batch"], "inner").select(
                 S.normalize_log_time("time").alias("time"), "remote_ip", "country_name",
                 "ip_number", "request", "response", "agent",
                 S.batch_time("batch").alias("updated_at"), "batch")
-            return current.unionByName(new)
 
         src = read_deliveries(self.spark, landing, WEB_LOG_FEED, max_files)
-        return self._upsert_stream("logs", src, self.LOGS_STATE, step)
+        return self._upsert_stream("logs", src, self.LOGS_STATE, step, append=True)
 
     def read_logs(self) -> DataFrame:
         return self.store.read("logs", self.LOGS_STATE).select(*column_names(SILVER_LOGS))

@@ -48,6 +48,18 @@ def test_refresh_equals_catch_up(spark, mini_bronze):
         assert _same(stepped.read(t), fused.read(t)), t
 
 
+def test_catalog_tables_show_committed_versions(spark, mini_bronze):
+    folder, _ = mini_bronze
+    root = new_workspace(spark, "lake")
+    jobs = SilverJobs(spark, folder, root, database="catalog_probe_" + uuid.uuid4().hex[:8])
+    jobs.refresh()
+    for t in STEP_ORDER:
+        catalogued = spark.table(jobs.store.table_name(t))
+        if "_part" in catalogued.columns:
+            catalogued = catalogued.drop("_part")
+        assert _same(catalogued, jobs.read(t)), t
+
+
 @pytest.mark.parametrize("stop_table", ["products", "store_orders", "orphan_orders"])
 def test_resume_after_stop_matches_uninterrupted(spark, mini_bronze, stop_table):
     folder, batches = mini_bronze
