@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,18 +47,47 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+@dataclass(frozen=True)
+class FolderLayout:
+    """A feed delivered as files in ``<root>/<feed>/yyyy/MM/dd/HH/`` folders.
+
+    ``fmt`` and ``ddl`` say how to read the files; ``tag`` names a column taken
+    from one more folder level above the delivery folder (a currency code);
+    ``options`` are reader options (for instance the CSV ``nullValue`` marker).
+    """
+
+    fmt: str
+    ddl: str | None = None
+    header: bool = False
+    tag: str | None = None
+    options: tuple[tuple[str, str], ...] = ()
+
+
 class Bronze:
-    """The bronze feeds of one delivery root, each a Parquet table named after the feed."""
+    """The bronze feeds of one delivery root.
+
+    By default each feed is one Parquet table ``<root>/<feed>.parquet`` with a
+    ``batch`` column. Feeds given a ``FolderLayout`` are read from their delivery
+    folders instead, with ``batch`` taken from the folder of each file.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 layouts: dict[str, FolderLayout] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.layouts = dict(layouts or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        layout = self.layouts.get(name)
+        if layout is None:
+            return self.spark.read.parquet(self.path(name))
+        from silverline.sources.files import read_delivery_folders
+
+        return read_delivery_folders(self.spark, f"{self.root}/{name}", layout.fmt, layout.ddl,
+                                     layout.header, layout.tag, dict(layout.options))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:

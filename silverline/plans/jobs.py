@@ -99,14 +99,14 @@ def _tag(df: DataFrame, **cols) -> DataFrame:
 
 class SilverJobs:
     def __init__(self, spark: SparkSession, bronze_dir: str, lake_root: str,
-                 database: str | None = None, parallel: int = 4,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 database: str | None = None,
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 layouts: dict | None = None):
         self.spark = spark
-        self.bronze = Bronze(spark, bronze_dir)
+        self.bronze = Bronze(spark, bronze_dir, layouts)
         self.root = lake_root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/silver", database)
         self.exceptions = f"{self.root}/exceptions"
-        self.parallel = parallel
         self.max_broadcast_rows = max_broadcast_rows
         self._reference: dict[str, tuple[DataFrame, bool]] = {}
         self.persist_reference = True

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _csv_writer(df: DataFrame):
+    # Values are written as they are: Spark's writer would otherwise trim spaces.
+    return (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header. The default mode fails when the path exists."""
-    df.write.mode(mode).option("header", True).csv(path)
+    _csv_writer(df).mode(mode).csv(path)
 
 
 def write_csv_single_file(df: DataFrame, path: str) -> None:
@@ -15,7 +21,7 @@ def write_csv_single_file(df: DataFrame, path: str) -> None:
 
     Only for bounded outputs (reports, top-k): all rows pass through one task.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    _csv_writer(df.coalesce(1)).mode("overwrite").csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -104,10 +104,44 @@ def read_tagged_folders(spark: SparkSession, root: str, codes: Sequence[str], ba
     paths = [f"{root.rstrip('/')}/{escape_glob(c)}/{batch}" for c in codes]
     reader = spark.read.schema(struct_type(ddl))
     df = reader.csv(paths) if fmt == "csv" else reader.format(fmt).load(paths)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/\d{4}/\d{2}/\d{2}/\d{2}/[^/]*$", 1)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), TAG_OF_FILE, 1)
     return df.withColumn(tag, F.url_decode(folder)).withColumn("batch", F.lit(batch))
 
 
+FOLDER_OF_FILE = r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$"
+TAG_OF_FILE = r"/([^/]+)/\d{4}/\d{2}/\d{2}/\d{2}/[^/]*$"
+
+
+def read_delivery_folders(spark: SparkSession, root: str, fmt: str, ddl: str | None = None,
+                          header: bool = False, tag: str | None = None,
+                          options: Mapping[str, str] | None = None) -> DataFrame:
+    """Every delivery of a dataset laid out as ``root/yyyy/MM/dd/HH/`` (or, with
+    ``tag``, ``root/<tag value>/yyyy/MM/dd/HH/``), with ``batch`` (and the tag)
+    taken from each file's folder.
+
+    ``fmt`` is ``csv`` (positional, declared schema), ``json`` (by field name,
+    declared schema), ``avro`` (schema carried by the files) or ``parquet``.
+    """
+    depth = "*/*/*/*/*" if tag else "*/*/*/*"
+    path = f"{root.rstrip('/')}/{depth}"
+    opts = dict(options or {})
+    if fmt == "csv":
+        df = (spark.read.schema(struct_type(ddl)).option("header", header).option("multiLine", True)
+              .option("mode", "PERMISSIVE").options(**opts).csv(path))
+    elif fmt == "json":
+        df = spark.read.schema(struct_type(ddl)).option("mode", "PERMISSIVE").options(**opts).json(path)
+    elif fmt == "avro":
+        df = read_avro(spark, path)
+    else:
+        reader = spark.read.schema(struct_type(ddl)) if ddl else spark.read
+        df = reader.options(**opts).format(fmt).load(path)
+    file_path = F.col("_metadata.file_path")
+    df = df.withColumn("batch", F.regexp_extract(file_path, FOLDER_OF_FILE, 1))
+    if tag:
+        df = df.withColumn(tag, F.url_decode(F.regexp_extract(file_path, TAG_OF_FILE, 1)))
+    return df
+
+
 def sql_over(spark: SparkSession, sql: str, views: Mapping[str, DataFrame]) -> DataFrame:
     """Runs SQL over DataFrames registered as temporary views under the given names."""
     for name, df in views.items():
