@@ -167,6 +167,24 @@ class TableStore:
         self._heads[name] = entry
         return entry
 
+    def compact(self, name: str, ddl: str, files: int | None = None) -> dict:
+        """Rewrites an appended table's folders as one folder (``files`` files) and
+        commits it, keeping the batch it holds. Earlier folders stay on disk."""
+        head = self.head(name)
+        if head is None or len(head["locations"]) <= 1:
+            return head
+        df = self.read(name, ddl)
+        if files:
+            df = df.repartition(files)
+        seq = head["seq"] + 1
+        location = f"{self.root}/{name}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(location)
+        extra = {k: v for k, v in head.items() if k not in ("seq", "batch", "locations")}
+        entry = self._write_commit(name, seq, head["batch"], [location], extra)
+        if self.spark.catalog.tableExists(self.table_name(name)):
+            self._register(entry, name, ddl)
+        return entry
+
     def _register(self, head: dict, name: str, ddl: str | None) -> None:
         table = self.table_name(name)
         locations = head["locations"]
@@ -181,6 +199,13 @@ class TableStore:
                 self.spark.sql(
                     f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (_part={i}) LOCATION '{loc}'")
                 self.spark.sql(f"ALTER TABLE {table} PARTITION (_part={i}) SET LOCATION '{loc}'")
+            # Partitions beyond the version's folders (after a compaction) leave the
+            # catalog; the table is external, so their files stay where they are.
+            listed = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+            for spec in listed:
+                index = int(spec.split("=", 1)[1])
+                if index >= len(locations):
+                    self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (_part={index})")
             self.spark.sql(f"REFRESH TABLE {table}")
             return
         location = locations[-1]

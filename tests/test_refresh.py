@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from silverline.config import new_workspace
 from silverline.plans import curation
 from silverline.plans.jobs import STEP_ORDER, SilverJobs
+from silverline.schemas import SILVER_LOGS as S_LOGS
 from tests.conftest import data_dir
 
 FEEDS = ("store_customer_feed", "store_order_feed", "product_feed", "rate_feed", "ip_range_feed",
@@ -78,3 +79,20 @@ def test_resume_after_stop_matches_uninterrupted(spark, mini_bronze, stop_table)
                for c in resumed.store._commits(t)]
         held = [b for b in log if b is not None]
         assert held == sorted(set(held)) == batches, (t, held)
+
+
+def test_compacting_the_log_table_keeps_rows_and_files(spark, mini_bronze):
+    import os
+
+    folder, _ = mini_bronze
+    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"),
+                      database="compact_probe_" + uuid.uuid4().hex[:8])
+    jobs.refresh(["logs"])
+    before = jobs.read("logs")
+    old = jobs.store.head("logs")["locations"]
+    assert len(old) > 1
+    entry = jobs.store.compact("logs", S_LOGS, files=2)
+    assert len(entry["locations"]) == 1 and entry["batch"] == jobs.store.last_batch("logs")
+    assert _same(jobs.read("logs"), before)
+    assert _same(spark.table(jobs.store.table_name("logs")).drop("_part"), before)
+    assert all(os.path.exists(p[len("file:"):] if p.startswith("file:") else p) for p in old)
