@@ -46,6 +46,33 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(w))
 
 
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """Adds the 1-based position of each row under a total ``order``, without a
+    single-partition window.
+
+    Rows are range-partitioned on the order, numbered inside each range, and
+    shifted by the row counts of the ranges before them (one number per range is
+    collected).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    counts = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
+    offsets, total = [], 0
+    for rid, c in counts:
+        offsets.append((rid, total))
+        total += c
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    shift = spark.createDataFrame(offsets, "_range INT, _offset LONG")
+    return (local.join(F.broadcast(shift), "_range")
+            .withColumn(name, F.col("_local") + F.col("_offset"))
+            .drop("_range", "_local", "_offset"))
+
+
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     """Distinct-count estimate from an HLL sketch (exact for small counts, ~1% error above)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import Bronze, new_workspace
 from silverline.functions import epoch_to_timestamp, plain_decimal
-from silverline.operators.aggregates import top_k, total_rows, with_share
+from silverline.operators.aggregates import global_row_number, top_k, total_rows, with_share
 from silverline.sinks.files import overwrite_table, write_csv_single_file, write_jdbc
 from silverline.sources.jdbc import read_jdbc
 
@@ -284,8 +284,7 @@ def movie_recommendations(spark: SparkSession, bronze_dir: str, k: int = 10) ->
     mu, movie, user = fit_biases(typed)
     films = b.movies.select("movie_id", "title").join(movie, "movie_id", "left").withColumn(
         "b_movie", F.coalesce("b_movie", F.lit(0.0)))
-    ranked = films.withColumn(
-        "film_rank", F.row_number().over(Window.orderBy(F.col("b_movie").desc(), F.col("movie_id").asc())))
+    ranked = global_row_number(films, [F.col("b_movie").desc(), F.col("movie_id").asc()], "film_rank")
     rated = b.ratings.select("user_id", "movie_id").distinct()
     rated_ranks = rated.join(ranked.select("movie_id", "film_rank"), "movie_id")
     w = Window.partitionBy("user_id").orderBy("film_rank")

@@ -132,3 +132,16 @@ def test_conform_casts_and_orders_columns(spark):
     assert out.columns == ["price", "units"] and tuple(out.first()) == (1.5, 12)
     bad = conform(spark.createDataFrame([("n/a", "1")], "price STRING, units STRING"), "price FLOAT, units INT")
     assert tuple(bad.first()) == (None, 1)
+
+
+def test_global_row_number_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from silverline.operators.aggregates import global_row_number
+
+    df = spark.range(0, 2000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
+    order = [F.col("a").desc(), F.col("b").asc()]
+    got = {(r["a"], r["b"]): r["rank"] for r in global_row_number(df, order, partitions=7).collect()}
+    want = {(r["a"], r["b"]): r["rank"] for r in
+            df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
