@@ -14,9 +14,12 @@ from silverline.config import Bronze
 from silverline.functions import batch_time
 from silverline.operators.constraints import (
     Constraints,
+    append_constrained,
     replay_constrained_appends,
     with_repeat_counts,
 )
+from silverline.schemas import CONTACTS
+from silverline.sinks.tables import TableStore
 
 CONTACT_RULES = Constraints(
     key="id",
@@ -32,6 +35,32 @@ def with_defaults(rows: DataFrame) -> DataFrame:
         "updated", F.coalesce("updated", t))
 
 
+CONTACTS_TABLE = "contacts"
+
+
+def load_contacts_batch(store: TableStore, rows: DataFrame, batch: str) -> str | None:
+    """The daily load: appends one delivery to the contacts table if it breaks no rule.
+
+    The batch is checked against its own rows and the table, then appended as one
+    all-or-nothing commit; a rejected batch leaves the table as it was. Returns the
+    rule broken, or None when the batch was appended. A batch the table already
+    holds is not applied again.
+    """
+    if store.head(CONTACTS_TABLE) is None:
+        store.bootstrap(CONTACTS_TABLE, CONTACTS, append=True)
+    held = store.last_batch(CONTACTS_TABLE)
+    if held is not None and held >= batch:
+        return None
+    current = store.read(CONTACTS_TABLE, CONTACTS)
+    typed = with_defaults(rows).select(*current.columns)
+    _, rule = append_constrained(current, typed, CONTACT_RULES)
+    if rule is None:
+        store.append(CONTACTS_TABLE, typed, batch, CONTACTS)
+    else:
+        store.advance(CONTACTS_TABLE, batch, rejected=rule)
+    return rule
+
+
 def contacts_constrained_append(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The contacts table after appending every batch that breaks no rule."""
     rows = with_defaults(Bronze(spark, bronze_dir).crm_contacts)

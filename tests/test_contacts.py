@@ -61,3 +61,25 @@ def test_rejected_batches_are_the_complement(spark, scale):
                "long_last_name", "null_email", "long_email", "repeated_email", "existing_id",
                "existing_email"}
     assert {r["rule"] for r in rejected} <= allowed
+
+
+def test_daily_loads_equal_the_replay(spark):
+    from pyspark.sql import functions as F
+
+    from silverline.config import new_workspace
+    from silverline.operators.constraints import replay_constrained_appends
+    from silverline.sinks.tables import TableStore
+
+    feed = Bronze(spark, data_dir("odd")).crm_contacts
+    batches = sorted(r[0] for r in feed.select("batch").distinct().collect())[:12]
+    store = TableStore(spark, new_workspace(spark, "contacts"))
+    rules = {b: K.load_contacts_batch(store, feed.where(F.col("batch") == b), b) for b in batches}
+    # Loading a batch twice changes nothing.
+    assert K.load_contacts_batch(store, feed.where(F.col("batch") == batches[-1]), batches[-1]) is None
+    part = K.with_defaults(feed.where(F.col("batch").isin(batches)))
+    kept, rejected = replay_constrained_appends(part, K.CONTACT_RULES)
+    want = kept.select("id", "first_name", "last_name", "email", "created", "updated")
+    got = store.read("contacts", "id BIGINT, first_name STRING, last_name STRING, email STRING, "
+                                 "created TIMESTAMP, updated TIMESTAMP")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {b for b, r in rules.items() if r} == {b for b, _ in rejected}
