@@ -31,3 +31,15 @@ CASES = [
 def test_matches_sql(spark, query, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(query(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_pure_states_match_sql(spark, scale):
+    from silverline.config import Bronze
+    from silverline.plans import silver as S
+
+    folder = data_dir(scale)
+    b = Bronze(spark, folder)
+    assert_same_rows(S.currency_state(b.rate_feed), O.SILVER_CURRENCY_SQL, folder)
+    assert_same_rows(S.products_state(b.product_feed), O.SILVER_PRODUCTS_SQL, folder)
+    assert_same_rows(S.ecommerce_state(b.ecomm_message, b.rate_feed), O.SILVER_ECOMMERCE_SQL, folder)
