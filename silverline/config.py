@@ -89,6 +89,38 @@ class Bronze:
         return read_delivery_folders(self.spark, f"{self.root}/{name}", layout.fmt, layout.ddl,
                                      layout.header, layout.tag, dict(layout.options))
 
+    def batches(self, name: str) -> list[str]:
+        """The delivery folders a feed has rows in, in order."""
+        layout = self.layouts.get(name)
+        if layout is None:
+            rows = self.table(name).select("batch").distinct().collect()
+            return sorted(r[0] for r in rows)
+        from silverline.sources.files import list_delivery_folders
+
+        return list_delivery_folders(self.spark, f"{self.root}/{name}", tag=layout.tag is not None)
+
+    def pending(self, name: str, lo: str | None, hi: str) -> DataFrame:
+        """The feed's rows of the batches after ``lo`` (None: from the start) up to ``hi``.
+
+        Folder-laid feeds read only those folders; table feeds filter on ``batch``
+        (pushed down to the Parquet scan).
+        """
+        from pyspark.sql import functions as F
+
+        layout = self.layouts.get(name)
+        if layout is None:
+            cond = F.col("batch") <= F.lit(hi)
+            if lo is not None:
+                cond = cond & (F.col("batch") > F.lit(lo))
+            return self.table(name).where(cond)
+        from silverline.sources.files import read_delivery_folders
+
+        wanted = [b for b in self.batches(name) if (lo is None or b > lo) and b <= hi]
+        if not wanted:
+            return self.table(name).limit(0)
+        return read_delivery_folders(self.spark, f"{self.root}/{name}", layout.fmt, layout.ddl,
+                                     layout.header, layout.tag, dict(layout.options), wanted)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:
             return self.table(name)

@@ -83,14 +83,6 @@ class StopRequested(RuntimeError):
     """Raised by a stop hook to interrupt a refresh at a chosen point."""
 
 
-def between(feed: DataFrame, lo: str | None, hi: str) -> DataFrame:
-    """Rows of batches after ``lo`` (exclusive; None for the start) up to ``hi``."""
-    cond = F.col("batch") <= F.lit(hi)
-    if lo is not None:
-        cond = cond & (F.col("batch") > F.lit(lo))
-    return feed.where(cond)
-
-
 def _tag(df: DataFrame, **cols) -> DataFrame:
     for name, col in cols.items():
         df = df.withColumn(name, col)
@@ -146,8 +138,7 @@ class SilverJobs:
     def deliveries(self, feed: str) -> list[str]:
         """The batch folders a feed has rows in (one aggregate per feed and run)."""
         if feed not in self._deliveries:
-            rows = self.bronze.table(feed).select("batch").distinct().collect()
-            self._deliveries[feed] = sorted(r[0] for r in rows)
+            self._deliveries[feed] = self.bronze.batches(feed)
         return self._deliveries[feed]
 
     def _has_rows(self, feed: str, lo: str | None, hi: str) -> bool:
@@ -156,14 +147,14 @@ class SilverJobs:
     # ------------------------------------------------------------ steps
     def step_currency(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("currency", SILVER_CURRENCY), batch=F.lit(""))
-        pending = S.currency_changes(between(self.bronze.rate_feed, lo, hi)).withColumn(
+        pending = S.currency_changes(self.bronze.pending("rate_feed", lo, hi)).withColumn(
             "updated_at", S.batch_time("batch"))
         state = latest_per_key(cur.unionByName(pending), ["currency_name"], [F.col("batch")])
         return state.select(*column_names(SILVER_CURRENCY))
 
     def step_geolocation(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("geolocation", SILVER_GEOLOCATION), batch=F.lit(""))
-        pending = S.geolocation_changes(between(self.bronze.ip_range_feed, lo, hi)).withColumn(
+        pending = S.geolocation_changes(self.bronze.pending("ip_range_feed", lo, hi)).withColumn(
             "updated_at", S.batch_time("batch"))
         state = latest_per_key(cur.unionByName(pending), ["ip1"], [F.col("batch")])
         return state.select(*column_names(SILVER_GEOLOCATION))
@@ -171,7 +162,7 @@ class SilverJobs:
     def step_store_customers(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("store_customers", SILVER_CUSTOMERS), batch=F.lit(""),
                    source_updated_at=F.lit(None).cast("timestamp"))
-        pending = S.curate_customers(between(self.bronze.store_customer_feed, lo, hi))
+        pending = S.curate_customers(self.bronze.pending("store_customer_feed", lo, hi))
         state = latest_per_key(
             cur.unionByName(pending), ["email"],
             [F.col("batch"), F.col("source_updated_at"), F.col("customer_id")],
@@ -181,7 +172,7 @@ class SilverJobs:
     def step_products(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("products", SILVER_PRODUCTS), batch=F.lit(""),
                    source_updated_at=F.lit(None).cast("timestamp"))
-        pending = between(self.bronze.product_feed, lo, hi).select(
+        pending = self.bronze.pending("product_feed", lo, hi).select(
             "product_id", "product_name", "product_category",
             S.batch_time("batch").alias("updated_at"), "batch",
             F.col("updated_at").alias("source_updated_at"),
@@ -196,7 +187,7 @@ class SilverJobs:
     def step_store_orders(self, lo: str | None, hi: str) -> DataFrame:
         cur = _tag(self.store.read("store_orders", SILVER_ORDERS), batch=F.lit(""))
         rates, small = self.reference("rates")
-        pending = between(self.bronze.store_order_feed, lo, hi)
+        pending = self.bronze.pending("store_order_feed", lo, hi)
         rejected = S.orders_rejected_for_currency(pending, None, rates, small)
         rejected.write.mode("overwrite").parquet(
             f"{self.exceptions}/orders_unknown_currency/{hi}")
@@ -208,7 +199,7 @@ class SilverJobs:
         """The rows to append: requests of addresses the table does not hold yet."""
         cur = self.store.read("logs", SILVER_LOGS)
         ranges, small = self.reference("ranges")
-        new = S.logs_state(between(self.bronze.web_log_feed, lo, hi), None,
+        new = S.logs_state(self.bronze.pending("web_log_feed", lo, hi), None,
                            ranges=ranges, broadcast=small)
         known = cur.select("remote_ip").distinct()
         return new.join(known, "remote_ip", "left_anti")
@@ -218,7 +209,7 @@ class SilverJobs:
         table = "ecommerce" if key == "email" else f"ecommerce_by_{key}"
         cur = _tag(self.store.read(table, SILVER_ECOMMERCE), batch=F.lit(""),
                    sequence_number=F.lit(None).cast("long"))
-        pending = between(self.bronze.ecomm_message, lo, hi)
+        pending = self.bronze.pending("ecomm_message", lo, hi)
         quarantined_messages(pending).write.mode("overwrite").parquet(
             f"{self.exceptions}/ecommerce_quarantine/{hi}")
         rates, small = self.reference("rates")

@@ -112,18 +112,40 @@ FOLDER_OF_FILE = r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$"
 TAG_OF_FILE = r"/([^/]+)/\d{4}/\d{2}/\d{2}/\d{2}/[^/]*$"
 
 
+def list_delivery_folders(spark: SparkSession, root: str, tag: bool = False) -> list[str]:
+    """The delivery folders (``yyyy/MM/dd/HH``) present under ``root``, from a file
+    system listing (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    depth = "*/*/*/*/*" if tag else "*/*/*/*"
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{depth}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    folders = set()
+    for status in found:
+        if status.isDirectory():
+            parts = status.getPath().toString().rstrip("/").split("/")
+            folders.add("/".join(parts[-4:]))
+    return sorted(b for b in folders if re.fullmatch(r"\d{4}/\d{2}/\d{2}/\d{2}", b))
+
+
 def read_delivery_folders(spark: SparkSession, root: str, fmt: str, ddl: str | None = None,
                           header: bool = False, tag: str | None = None,
-                          options: Mapping[str, str] | None = None) -> DataFrame:
+                          options: Mapping[str, str] | None = None,
+                          batches: Sequence[str] | None = None) -> DataFrame:
     """Every delivery of a dataset laid out as ``root/yyyy/MM/dd/HH/`` (or, with
     ``tag``, ``root/<tag value>/yyyy/MM/dd/HH/``), with ``batch`` (and the tag)
     taken from each file's folder.
 
     ``fmt`` is ``csv`` (positional, declared schema), ``json`` (by field name,
-    declared schema), ``avro`` (schema carried by the files) or ``parquet``.
+    declared schema), ``avro`` (schema carried by the files) or ``parquet``. With
+    ``batches`` only those delivery folders are read, so a daily job lists and
+    scans one day rather than the whole history.
     """
-    depth = "*/*/*/*/*" if tag else "*/*/*/*"
-    path = f"{root.rstrip('/')}/{depth}"
+    base = root.rstrip("/")
+    if batches is None:
+        path: str | list[str] = f"{base}/{'*/*/*/*/*' if tag else '*/*/*/*'}"
+    else:
+        path = [f"{base}/*/{b}" if tag else f"{base}/{b}" for b in batches]
     opts = dict(options or {})
     if fmt == "csv":
         df = (spark.read.schema(struct_type(ddl)).option("header", header).option("multiLine", True)

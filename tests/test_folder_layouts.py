@@ -95,3 +95,19 @@ def test_silver_tables_equal(spark, delivered):
     for t in tables:
         a, b = from_files.read(t), from_tables.read(t)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
+
+
+def test_two_step_catch_up_reads_only_pending_folders(spark, delivered):
+    src, root = delivered
+    staged = SilverJobs(spark, root, new_workspace(spark, "lake"), layouts=LAYOUTS)
+    whole = SilverJobs(spark, src, new_workspace(spark, "lake"))
+    tables = list(STEP_ORDER)
+    middle = staged.batches(tables)[40]
+    pending = staged.bronze.pending("web_log_feed", middle, staged.batches(tables)[45])
+    assert pending.select("batch").distinct().count() == 5
+    staged.catch_up(tables, hi=middle)
+    staged.catch_up(tables)
+    whole.catch_up(tables)
+    for t in tables:
+        a, b = staged.read(t), whole.read(t)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
