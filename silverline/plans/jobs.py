@@ -93,13 +93,14 @@ class SilverJobs:
     def __init__(self, spark: SparkSession, bronze_dir: str, lake_root: str,
                  database: str | None = None,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 layouts: dict | None = None):
+                 layouts: dict | None = None, compact_after: int = 64):
         self.spark = spark
         self.bronze = Bronze(spark, bronze_dir, layouts)
         self.root = lake_root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/silver", database)
         self.exceptions = f"{self.root}/exceptions"
         self.max_broadcast_rows = max_broadcast_rows
+        self.compact_after = compact_after
         self._reference: dict[str, tuple[DataFrame, bool]] = {}
         self.persist_reference = True
         self._deliveries: dict[str, list[str]] = {}
@@ -258,7 +259,9 @@ class SilverJobs:
             self.store.advance(table, hi)
             return
         if append:
-            self.store.append(table, self.step(table)(lo, hi), hi, ddl)
+            entry = self.store.append(table, self.step(table)(lo, hi), hi, ddl)
+            if len(entry["locations"]) > self.compact_after:
+                self.store.compact(table, ddl)
         else:
             self.store.commit(table, self.step(table)(lo, hi), hi, ddl)
 

@@ -96,3 +96,13 @@ def test_compacting_the_log_table_keeps_rows_and_files(spark, mini_bronze):
     assert _same(jobs.read("logs"), before)
     assert _same(spark.table(jobs.store.table_name("logs")).drop("_part"), before)
     assert all(os.path.exists(p[len("file:"):] if p.startswith("file:") else p) for p in old)
+
+
+def test_appended_table_compacts_itself(spark, mini_bronze):
+    folder, _ = mini_bronze
+    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"), compact_after=2)
+    jobs.refresh(["logs"])
+    assert len(jobs.store.head("logs")["locations"]) <= 3
+    fused = SilverJobs(spark, folder, new_workspace(spark, "lake"))
+    fused.catch_up(["logs"])
+    assert _same(jobs.read("logs"), fused.read("logs"))
