@@ -102,6 +102,7 @@ class SilverJobs:
         self.max_broadcast_rows = max_broadcast_rows
         self.compact_after = compact_after
         self._reference: dict[str, tuple[DataFrame, bool]] = {}
+        self._lock = threading.RLock()
         self.persist_reference = True
         self._deliveries: dict[str, list[str]] = {}
 
@@ -114,6 +115,10 @@ class SilverJobs:
         serves every step; their size is checked once. A one-shot catch-up uses them
         once and skips writing them.
         """
+        with self._lock:
+            return self._reference_locked(item)
+
+    def _reference_locked(self, item: str) -> tuple[DataFrame, bool]:
         if item not in self._reference:
             path = f"{self.root}/_reference/{item}-{uuid.uuid4().hex[:12]}"
             if item == "rates":
@@ -138,9 +143,10 @@ class SilverJobs:
 
     def deliveries(self, feed: str) -> list[str]:
         """The batch folders a feed has rows in (one aggregate per feed and run)."""
-        if feed not in self._deliveries:
-            self._deliveries[feed] = self.bronze.batches(feed)
-        return self._deliveries[feed]
+        with self._lock:
+            if feed not in self._deliveries:
+                self._deliveries[feed] = self.bronze.batches(feed)
+            return self._deliveries[feed]
 
     def _has_rows(self, feed: str, lo: str | None, hi: str) -> bool:
         return any((lo is None or b > lo) and b <= hi for b in self.deliveries(feed))
