@@ -68,3 +68,24 @@ def test_recommendations_exclude_rated_films(spark):
     assert per_user.where(F.col("count") > 10).count() == 0
     users = Bronze(spark, folder).ratings.select("user_id").distinct().count()
     assert per_user.count() == users
+
+
+def test_recommendations_are_the_best_unrated_films(spark):
+    folder = data_dir("odd")
+    b = Bronze(spark, folder)
+    typed = R.type_ratings(b.ratings).where(F.col("rating").isNotNull())
+    _, movie, _ = R.fit_biases(typed)
+    offset = {r["movie_id"]: r["b_movie"] for r in movie.collect()}
+    films = sorted(((-(offset.get(r["movie_id"]) or 0.0), r["movie_id"])
+                    for r in b.movies.select("movie_id").collect()))
+    rated = {}
+    for r in b.ratings.select("user_id", "movie_id").collect():
+        rated.setdefault(r["user_id"], set()).add(r["movie_id"])
+    got = {}
+    for r in R.movie_recommendations(spark, folder).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"]))
+    users = {r["user_id"] for r in typed.select("user_id").distinct().collect()}
+    assert set(got) == users
+    for user in users:
+        want = [m for _, m in films if m not in rated.get(user, set())][:10]
+        assert [m for _, m in sorted(got[user])] == want, user
