@@ -1,9 +1,11 @@
 """Streaming curation jobs and web log metrics.
 
 Each ``start_*`` function starts a streaming query and returns it; the silver
-table it maintains is read with ``read_*``. Hidden columns (the delivery folder,
-tie-break fields) are stored with the rows so a folder split across micro-batches
-merges exactly as if it had arrived whole.
+table it maintains is read with ``read_*``. Upsert streams append curated change
+rows to a changelog, with hidden columns (the delivery folder, tie-break fields)
+so that the current table, the last change per key, is exact however folders are
+split across micro-batches; the changelog is compacted to one row per key when it
+grows. The insert-only log stream appends the rows it keeps.
 """
 
 from __future__ import annotations
@@ -39,8 +41,10 @@ ECOMM_MESSAGE = "sequence_number BIGINT, enqueued_at TIMESTAMP, body BINARY"
 class StreamingSilver:
     """Streaming silver tables in one lakehouse, with static reference feeds (rates, ranges)."""
 
-    def __init__(self, spark: SparkSession, lake_root: str, reference_dir: str):
+    def __init__(self, spark: SparkSession, lake_root: str, reference_dir: str,
+                 compact_after: int = 64):
         self.spark = spark
+        self.compact_after = compact_after
         self.root = lake_root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/stream-silver")
         self.reference = Bronze(spark, reference_dir)
@@ -74,62 +78,92 @@ class StreamingSilver:
         writer = writer.trigger(availableNow=True) if trigger_once else writer
         return writer.start()
 
+    def _changelog_stream(self, name: str, source: DataFrame, ddl: str,
+                          changes: Callable[[DataFrame, int], DataFrame],
+                          compact: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """Starts a query that appends each micro-batch's curated change rows to the
+        changelog ``name``; the current table is ``compact(changelog)``.
+
+        A micro-batch costs what its own rows cost, never a rewrite of the table.
+        Past ``compact_after`` appended folders the changelog is replaced by its
+        compacted form in one commit. A micro-batch already committed is skipped.
+        """
+        store = self.store
+        limit = self.compact_after
+
+        def apply(micro: DataFrame, batch_id: int) -> None:
+            if store.head(name) is None:
+                store.bootstrap(name, ddl, append=True, register=False)
+            if store.head(name).get("stream_batch", -1) >= batch_id:
+                return
+            entry = store.append(name, changes(micro, batch_id), None, ddl, stream_batch=batch_id)
+            if len(entry["locations"]) > limit:
+                store.commit(name, compact(store.read(name, ddl)), None, ddl,
+                             append_only=True, stream_batch=batch_id)
+
+        return (source.writeStream.foreachBatch(apply)
+                .option("checkpointLocation", self._checkpoint(name))
+                .trigger(availableNow=True).start())
+
     # ------------------------------------------------------------ store orders
     ORDERS_STATE = SILVER_ORDERS + ", batch STRING"
 
+    @staticmethod
+    def _latest_orders(changelog: DataFrame) -> DataFrame:
+        """Each order's last record (tombstones included)."""
+        return latest_per_key(changelog, ["order_number"],
+                              [F.col("batch"), S.mode_rank(F.col("order_mode"))])
+
     def start_orders(self, landing: str, max_files: int | None = None) -> StreamingQuery:
         rates = self.reference.rate_feed
-
-        def step(current: DataFrame, micro: DataFrame, batch_id: int) -> DataFrame:
-            changes = S.order_changes(micro, rates)
-            merged = latest_per_key(current.unionByName(changes), ["order_number"],
-                                    [F.col("batch"), S.mode_rank(F.col("order_mode"))])
-            newest = merged.agg(F.max("batch")).first()[0]
-            # Tombstones of the newest folder stay until it is complete; older ones can go.
-            keep = F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True)) | (
-                F.col("batch") == F.lit(newest))
-            return merged.where(keep)
-
         src = read_deliveries(self.spark, landing, STORE_ORDER_FEED, max_files)
-        return self._upsert_stream("store_orders", src, self.ORDERS_STATE, step)
+        return self._changelog_stream(
+            "store_orders", src, self.ORDERS_STATE,
+            lambda micro, _: S.order_changes(micro, rates), self._latest_orders)
 
     def read_orders(self) -> DataFrame:
-        t = self.store.read("store_orders", self.ORDERS_STATE)
-        return t.where(F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True))).select(
-            *column_names(SILVER_ORDERS))
+        last = self._latest_orders(self.store.read("store_orders", self.ORDERS_STATE))
+        alive = F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True))
+        return last.where(alive).select(*column_names(SILVER_ORDERS))
 
     # ------------------------------------------------------------ store customers
     CUSTOMERS_STATE = SILVER_CUSTOMERS + ", batch STRING, source_updated_at TIMESTAMP"
 
-    def start_customers(self, landing: str, max_files: int | None = None) -> StreamingQuery:
-        def step(current: DataFrame, micro: DataFrame, batch_id: int) -> DataFrame:
-            curated = S.curate_customers(micro)
-            return latest_per_key(current.unionByName(curated), ["email"],
-                                  [F.col("batch"), F.col("source_updated_at"), F.col("customer_id")])
+    @staticmethod
+    def _latest_customers(changelog: DataFrame) -> DataFrame:
+        return latest_per_key(changelog, ["email"],
+                              [F.col("batch"), F.col("source_updated_at"), F.col("customer_id")])
 
+    def start_customers(self, landing: str, max_files: int | None = None) -> StreamingQuery:
         src = read_deliveries(self.spark, landing, STORE_CUSTOMER_FEED, max_files)
-        return self._upsert_stream("store_customers", src, self.CUSTOMERS_STATE, step)
+        return self._changelog_stream(
+            "store_customers", src, self.CUSTOMERS_STATE,
+            lambda micro, _: S.curate_customers(micro), self._latest_customers)
 
     def read_customers(self) -> DataFrame:
-        return self.store.read("store_customers", self.CUSTOMERS_STATE).select(
-            *column_names(SILVER_CUSTOMERS))
+        t = self.store.read("store_customers", self.CUSTOMERS_STATE)
+        return self._latest_customers(t).select(*column_names(SILVER_CUSTOMERS))
 
     # ------------------------------------------------------------ e-commerce
     ECOMM_STATE = SILVER_ECOMMERCE + ", batch STRING, sequence_number BIGINT"
 
+    @staticmethod
+    def _latest_sales(changelog: DataFrame) -> DataFrame:
+        return latest_per_key(changelog, ["email"], [F.col("batch"), F.col("sequence_number")])
+
     def start_ecommerce(self, landing: str, max_files: int | None = None) -> StreamingQuery:
         rates = self.reference.rate_feed
         quarantine = f"{self.root}/quarantine/ecommerce"
+        columns = column_names(self.ECOMM_STATE)
 
-        def step(current: DataFrame, micro: DataFrame, batch_id: int) -> DataFrame:
-            bad = quarantined_messages(micro)
-            bad.write.mode("overwrite").parquet(f"{quarantine}/micro_batch={batch_id}")
-            changes = S.ecommerce_changes(micro, rates).select(*current.columns)
-            return latest_per_key(current.unionByName(changes), ["email"],
-                                  [F.col("batch"), F.col("sequence_number")])
+        def changes(micro: DataFrame, batch_id: int) -> DataFrame:
+            quarantined_messages(micro).write.mode("overwrite").parquet(
+                f"{quarantine}/micro_batch={batch_id}")
+            return S.ecommerce_changes(micro, rates).select(*columns)
 
         src = read_deliveries(self.spark, landing, ECOMM_MESSAGE, max_files)
-        return self._upsert_stream("ecommerce", src, self.ECOMM_STATE, step)
+        return self._changelog_stream("ecommerce", src, self.ECOMM_STATE, changes,
+                                      self._latest_sales)
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.schema(
@@ -137,7 +171,8 @@ class StreamingSilver:
             f"{self.root}/quarantine/ecommerce")
 
     def read_ecommerce(self) -> DataFrame:
-        return self.store.read("ecommerce", self.ECOMM_STATE).select(*column_names(SILVER_ECOMMERCE))
+        t = self.store.read("ecommerce", self.ECOMM_STATE)
+        return self._latest_sales(t).select(*column_names(SILVER_ECOMMERCE))
 
     # ------------------------------------------------------------ web logs
     LOGS_STATE = SILVER_LOGS + ", batch STRING"
