@@ -32,7 +32,7 @@ class TableStore:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._heads: dict[str, dict] = {}
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_database'")
 
     # -- file system helpers
     def _fs(self, path: str):

@@ -33,6 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="silverline-tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="silverline-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
