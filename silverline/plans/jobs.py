@@ -208,7 +208,10 @@ class SilverJobs:
         ranges, small = self.reference("ranges")
         new = S.logs_state(self.bronze.pending("web_log_feed", lo, hi), None,
                            ranges=ranges, broadcast=small)
-        known = cur.select("remote_ip").distinct()
+        # Only addresses of this delivery are looked up in the (large) table, so the
+        # table's address column is filtered by a semi join instead of aggregated whole.
+        arriving = new.select("remote_ip").distinct()
+        known = cur.select("remote_ip").join(arriving, "remote_ip", "left_semi")
         return new.join(known, "remote_ip", "left_anti")
 
     def step_ecommerce(self, lo: str | None, hi: str, key: str = "email",
