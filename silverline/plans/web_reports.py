@@ -176,3 +176,17 @@ def heavy_hitter_ips_approx(spark: SparkSession, bronze_dir: str, share: float =
     cut = F.col("_n") * (share - 1.0 / counters)
     return both.where(F.col("remote_ip").isNotNull() & (F.col("count") >= cut)).select(
         "remote_ip", F.col("count").alias("requests_estimate"))
+
+
+def sessions_daily_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Per UTC day of session start: sessions, mean length in seconds, mean requests
+    and mean distinct pages per session."""
+    s = web_sessions(spark, bronze_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("session_start") / 86400).cast("int"))
+    length = (F.unix_seconds("session_end") - F.unix_seconds("session_start")).cast("double")
+    return s.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(length).alias("avg_session_seconds"),
+        F.avg("requests").alias("avg_requests"),
+        F.avg("pages").alias("avg_pages"),
+    )

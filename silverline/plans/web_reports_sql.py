@@ -99,3 +99,11 @@ SELECT hour, count(*) AS requests,
   count(*) FILTER (WHERE length(response) = 3 AND starts_with(response, '5')) / count(*) AS error_rate
 FROM l WHERE hour IS NOT NULL GROUP BY hour
 """
+
+SESSIONS_DAILY_SUMMARY_SQL = f"""
+WITH s AS ({WEB_SESSIONS_SQL})
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       avg(epoch(session_end) - epoch(session_start)) AS avg_session_seconds,
+       avg(requests) AS avg_requests, avg(pages) AS avg_pages
+FROM s GROUP BY 1
+"""

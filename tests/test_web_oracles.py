@@ -19,6 +19,7 @@ CASES = [
     (R.web_log_geolocation_as_of, Q.WEB_LOG_GEOLOCATION_AS_OF_SQL),
     (R.heavy_addresses_daily, Q.HEAVY_ADDRESSES_DAILY_SQL),
     (R.hourly_error_rate, Q.HOURLY_ERROR_RATE_SQL),
+    (R.sessions_daily_summary, Q.SESSIONS_DAILY_SUMMARY_SQL),
 ]
 
 
