@@ -145,3 +145,17 @@ def test_global_row_number_matches_a_window(spark):
     want = {(r["a"], r["b"]): r["rank"] for r in
             df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark):
+    folder = data_dir("odd")
+    b = Bronze(spark, folder)
+    plan = _plan(S.orders_state(b.store_order_feed, b.rate_feed))
+    order_scans = [line for line in plan.split("\n") if "store_order_feed" in line]
+    assert order_scans, plan
+    for line in order_scans:
+        assert "sale_price_usd" not in line and "updated_at" not in line
+        assert "PushedFilters: [IsNotNull(currency)" in line
+    logs_plan = _plan(web_reports.top_remote_ips(spark, folder))
+    scan = [line for line in logs_plan.split("\n") if "web_log_feed" in line][0]
+    assert "ReadSchema: struct<remote_ip:string,batch:string>" in scan
