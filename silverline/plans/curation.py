@@ -1,9 +1,10 @@
 """Runnable silver curation jobs over a folder of bronze feeds.
 
-Each function takes a session and the folder holding the bronze feeds, runs the
-job into a fresh lakehouse under the session's shared checkpoint folder, and
-returns the resulting table (read back from what was written, so the returned
-DataFrame does not recompute the job).
+Each function takes a session and the folder holding the bronze feeds. The silver
+jobs run into a fresh lakehouse under the session's shared checkpoint folder and
+return the resulting table, read back from what was written (so the returned
+DataFrame does not recompute the job). The point-in-time, history and exception
+queries compute their answer from the feeds as one plan.
 """
 
 from __future__ import annotations
