@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.config import new_workspace
 from silverline.llm import decontaminate, mixing, quality
+from silverline.llm import token_files as token_files_
 
 #: Relative weights of the sources in name order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: The token id that ends each document.
+END_ID = 2
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,3 +45,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     mix = mixing.mix_sources(_read(spark, folder, "documents"), SOURCE_WEIGHTS)
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def tokenizer_path() -> str:
+    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and list what the files hold."""
+    path = new_workspace(spark, "token-files")
+    token_files_.write_token_files(_read(spark, folder, "documents"), path, tokenizer_path(), end_id=END_ID)
+    return token_files_.checksums(token_files_.read_token_files(spark, path))
