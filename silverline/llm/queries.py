@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import new_workspace
 from silverline.llm import decontaminate, mixing, quality
+from silverline.llm import near_duplicates as near_duplicates_
 from silverline.llm import token_files as token_files_
 
 #: Relative weights of the sources in name order, repeating.
@@ -57,3 +58,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_workspace(spark, "token-files")
     token_files_.write_token_files(_read(spark, folder, "documents"), path, tokenizer_path(), end_id=END_ID)
     return token_files_.checksums(token_files_.read_token_files(spark, path))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    found = near_duplicates_.find_near_duplicates(_read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
