@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_607))
-#: A random odd-free value per byte makes the polynomial hash below well mixed.
-_BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+#: A random value per byte makes the polynomial hash below well mixed.
+BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -60,7 +60,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     last = bounds[1:][np.diff(bounds) > 0] - 1
     ends[last] = inside[last]
     first, final = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    table = _BYTES.copy()
+    table = BYTE_VALUES.copy()
     if lower:
         table[65:91] = table[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -91,6 +91,3 @@ def shingles(words: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndarray]:
     return out
 
 
-def set_bits(values: np.ndarray) -> np.ndarray:
-    """64-bit hashes as the signed integers that Spark and Arrow columns hold."""
-    return values.view(np.int64)

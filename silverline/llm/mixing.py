@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import scratch_root
-from silverline.llm.text import split_words
+from silverline.llm.text import fresh, split_words
 
 #: Hash bits that each level of histograms resolves; five levels cover all 60 bits.
 BITS, LEVELS = 12, 5
@@ -82,6 +82,37 @@ def _thresholds(sized: DataFrame, budgets: dict[int, float]) -> dict[int, int]:
     return done
 
 
+def _row_hash(id_col: Column, text_hash: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(id_col, text_hash), 64 - BITS * LEVELS)
+
+
+def _sized(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    sized = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+        F.col(source_col).cast("string").alias("source"), F.size(split_words(F.col(text_col))).cast("long").alias("size"))
+    return sized.withColumn("hash", _row_hash(F.col("id"), F.col("text_hash"))).checkpoint()
+
+
+def _plan(sized: DataFrame, weights: Sequence[float], max_repeat: int) -> DataFrame | None:
+    """Per source its size and target, its whole copies, and the hash below which one more is taken."""
+    totals = [(r.source, r.size) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()]
+    if not totals:
+        return None
+    totals.sort(key=lambda t: (t[0] is None, t[0] or ""))
+    targets = fill_targets([n for _, n in totals], [weights[i % len(weights)] for i in range(len(totals))], max_repeat)
+    whole = [min(int(t // n), max_repeat) if n else 0 for t, (_, n) in zip(targets, totals)]
+    numbers = _rows(sized.sparkSession, [(F.lit(i), F.lit(name).cast("string")) for i, (name, _) in enumerate(totals)],
+                    ("source_no", "name"))
+    below = _thresholds(
+        sized.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name"))).select("source_no", "hash", "size"),
+        {i: t - w * n for i, ((_, n), t, w) in enumerate(zip(totals, targets, whole)) if w < max_repeat})
+    return _rows(sized.sparkSession, [
+        (F.lit(name).cast("string"), F.lit(n).cast("long"), F.lit(t).cast("double"), F.lit(w),
+         F.lit(below.get(i, 0)).cast("long"))
+        for i, ((name, n), t, w) in enumerate(zip(totals, targets, whole))],
+        ("name", "source_size", "target", "whole", "below"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float], *, max_repeat: int = 3, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text") -> DataFrame:
     """How often each document is taken so that sources reach their targets.
@@ -97,30 +128,32 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], *, max_repeat: int =
     depends on the rows alone, not on their order or partitions. The driver handles one
     row per source and hash bucket; sources are few, as each needs a weight.
     """
-    spark = docs.sparkSession
-    scratch_root(spark)
-    sized = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(source_col).cast("string").alias("source"),
-        F.size(split_words(F.col(text_col))).cast("long").alias("size"))
-    sized = sized.withColumn("hash", F.shiftrightunsigned(F.xxhash64("id", "text_hash"), 64 - BITS * LEVELS)).checkpoint()
-    totals = [(r.source, r.size) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()]
-    totals.sort(key=lambda t: (t[0] is None, t[0] or ""))
-    if not totals:
+    scratch_root(docs.sparkSession)
+    sized = _sized(docs, id_col, source_col, text_col)
+    plan = _plan(sized, weights, max_repeat)
+    if plan is None:
         return sized.select("id", "text_hash", "source", "size", F.col("size").alias("source_size"),
                             F.lit(0.0).alias("target"), F.lit(0).alias("copies"), F.col("size").alias("taken"))
-    share = [weights[i % len(weights)] for i in range(len(totals))]
-    targets = fill_targets([n for _, n in totals], share, max_repeat)
-    whole = [min(int(t // n), max_repeat) if n else 0 for t, (_, n) in zip(targets, totals)]
-    plan = _rows(spark, [
-        (F.lit(i), F.lit(name).cast("string"), F.lit(n).cast("long"), F.lit(t).cast("double"), F.lit(w))
-        for i, ((name, n), t, w) in enumerate(zip(totals, targets, whole))],
-        ("source_no", "name", "source_size", "target", "whole"))
-    numbered = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-    below = _thresholds(numbered.select("source_no", "hash", "size"),
-                        {i: t - w * n for i, ((_, n), t, w) in enumerate(zip(totals, targets, whole)) if w < max_repeat})
-    limits = _rows(spark, [(F.lit(i), F.lit(below.get(i, 0)).cast("long")) for i in range(len(totals))],
-                   ("source_no", "below"))
     copies = F.col("whole") + (F.col("hash") < F.col("below")).cast("int")
-    return numbered.join(F.broadcast(limits), "source_no").select(
+    return sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).select(
         "id", "text_hash", "source", "size", "source_size", "target", copies.alias("copies"),
         (copies * F.col("size")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float], *, max_repeat: int = 3, id_col: str = "doc_id",
+             source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    The decision is a comparison with the source's threshold on the row itself, so the
+    texts are not shuffled.
+    """
+    scratch_root(docs.sparkSession)
+    plan = _plan(_sized(docs, id_col, source_col, text_col), weights, max_repeat)
+    if plan is None:
+        return docs
+    (limits,) = fresh(docs, "limits")
+    plan = plan.select(F.struct("name", "whole", "below").alias(limits))
+    mixed = docs.join(F.broadcast(plan), docs[source_col].cast("string").eqNullSafe(plan[limits]["name"]))
+    one_more = _row_hash(F.col(id_col), F.xxhash64(text_col)) < F.col(limits)["below"]
+    copies = F.col(limits)["whole"] + one_more.cast("int")
+    return mixed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias(limits)).drop(limits)

@@ -123,3 +123,10 @@ def assess(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out:
         got["n_symbols"].alias("n_symbols"), got["n_dup_lines"].alias("n_dup_lines"),
         got["n_repeat_words"].alias("n_repeat_words"), base_failed.alias("base_failed"),
         got["score"].alias("score"), kept.alias("kept")))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, *, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that pass ``assess``, unchanged."""
+    (verdict,) = fresh(docs, "quality")
+    assessed = assess(docs, model, text_col=text_col, out=verdict, **options)
+    return assessed.where(F.col(verdict)["kept"]).select(*docs.columns)

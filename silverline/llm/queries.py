@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import new_workspace
-from silverline.llm import decontaminate, mixing, quality
+from silverline.llm import decontaminate, mixing, quality, substrings
 from silverline.llm import near_duplicates as near_duplicates_
 from silverline.llm import token_files as token_files_
 
@@ -65,3 +65,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates_.find_near_duplicates(_read(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without its repeated 400-byte strings."""
+    return substrings.remove_repeated(_read(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
