@@ -117,7 +117,10 @@ def assess(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out:
     got = F.col(out)
     base_failed = (got["n_words"] < min_words) | (
         100 * got["n_repeat_words"] > max_repeat_percent * got["n_words"])
-    kept = ~base_failed & F.coalesce(got["score"] >= min_score, F.lit(False))
+    # Always true, but it keeps the optimiser from moving a filter on the verdict below
+    # the steps that store the arrays, where it would compute them once per word.
+    stored = F.spark_partition_id() >= 0
+    kept = ~base_failed & F.coalesce(got["score"] >= min_score, F.lit(False)) & stored
     return table.withColumn(out, F.struct(
         got["n_words"].alias("n_words"), got["word_chars"].alias("word_chars"),
         got["n_symbols"].alias("n_symbols"), got["n_dup_lines"].alias("n_dup_lines"),
