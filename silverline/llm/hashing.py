@@ -43,15 +43,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+#: Which bytes belong to words: all but ASCII white space, or letters and digits only.
+NOT_BLANK = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
+
+def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in a row, and where each text's words start (with the end).
 
-    Words are separated by ASCII white space; ``lower`` lower-cases A-Z first.
+    Words are runs of the bytes that ``inner`` marks; A-Z are lower-cased.
     """
     data, bounds = text_bytes(texts)
-    inside = np.ones(len(data) + 1, bool)
-    inside[:-1] = (data != 32) & ((data < 9) | (data > 13))
-    inside[-1] = False
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = inner[data]
     starts = inside[:-1].copy()
     starts[1:] &= ~inside[:-2]
     cuts = bounds[:-1][bounds[:-1] < len(data)]
@@ -61,8 +65,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     ends[last] = inside[last]
     first, final = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     table = BYTE_VALUES.copy()
-    if lower:
-        table[65:91] = table[97:123]
+    table[65:91] = table[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(table[data] * powers(_BASE, len(data)), out=sums[1:])
     back = powers(_INVERSE, len(data) + 1)[first]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import new_workspace
-from silverline.llm import decontaminate, mixing, quality, substrings
+from silverline.llm import decontaminate, licenses, mixing, quality, substrings, token_counts
 from silverline.llm import near_duplicates as near_duplicates_
 from silverline.llm import token_files as token_files_
 
@@ -71,3 +71,15 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without its repeated 400-byte strings."""
     return substrings.remove_repeated(_read(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with matched coverage and span."""
+    return licenses.find_licenses(_read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document before and after personal data is masked."""
+    docs = token_counts.propose_masks(_read(spark, folder, "documents").select("doc_id", "text"))
+    trees = token_counts.count_trees(docs, tokenizer_path())
+    return token_counts.count_after_edits(trees, tokenizer_path()).withColumnRenamed("id", "doc_id")

@@ -80,6 +80,17 @@ class Encoder:
             self.known[piece] = np.array(found.ids, np.int32).tobytes()
         return [self.known[p] for p in pieces]
 
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Characters and ids of every piece in a row, and how many pieces each text has.
+
+        Text on one side of a piece's end never changes the ids on the other side.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        pieces, counts = _pieces(texts)
+        coded = pieces.dictionary_encode()
+        ids = np.array([len(x) // 4 for x in self._ids(coded.dictionary.to_pylist())], np.int64)
+        return pc.utf8_length(pieces).to_numpy().astype(np.int64), ids[coded.indices.to_numpy()], counts
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
