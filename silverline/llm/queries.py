@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import new_workspace
-from silverline.llm import decontaminate, licenses, mixing, quality, substrings, token_counts
+from silverline.llm import decontaminate, licenses, mixing, passages, quality, substrings, token_counts
 from silverline.llm import near_duplicates as near_duplicates_
 from silverline.llm import token_files as token_files_
 
@@ -83,3 +83,9 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = token_counts.propose_masks(_read(spark, folder, "documents").select("doc_id", "text"))
     trees = token_counts.count_trees(docs, tokenizer_path())
     return token_counts.count_after_edits(trees, tokenizer_path()).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    found = passages.find_passages(_read(spark, folder, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
