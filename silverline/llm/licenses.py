@@ -76,13 +76,13 @@ def _scan(templates: Mapping[str, str], min_coverage: float, band: int):
         for place in places.tolist():
             for e in range(*np.searchsorted(keys, (runs[place], runs[place] + np.uint64(1))).tolist()):
                 _, t, at = entries[e]
-                start = place - at
-                if any((t, start + d) in tried for d in range(-band // 2, band // 2 + 1)):
+                start, slack = place - at, min(band, len(words[t]) // 3)  # short notices may stand close together
+                if any((t, start + d) in tried for d in range(-slack, slack + 1)):
                     continue
                 tried.add((t, start))
-                low = max(0, start - band)
-                near = text[low:start + len(words[t]) + band].tolist()
-                n, a, b = align(words[t].tolist(), near, start - low, band)
+                low = max(0, start - slack)
+                near = text[low:start + len(words[t]) + slack].tolist()
+                n, a, b = align(words[t].tolist(), near, start - low, slack)
                 if n >= min_coverage * len(words[t]):
                     found.setdefault(t, []).append((a + low, b + low, n))
         rows = []
@@ -120,7 +120,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, *, id
 
     Returns ``id``, ``license``, ``n_words`` (of the template), ``n_matched``,
     ``coverage`` and the matched span, ``start_word`` to ``end_word`` (exclusive), counted
-    in runs of letters and digits. Up to ``band`` words may be inserted or missing. Null
+    in runs of letters and digits. Up to ``band`` words, and a third of the template's, may be
+    inserted or missing. Null
     and empty texts match nothing; templates need three words. Documents are scanned
     where they are, without a shuffle.
     """

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.tokens import Encoder, slices
+from silverline.llm.tokens import encoder, slices
 
 #: Pieces of text per leaf.
 LEAF = 16
@@ -95,9 +95,9 @@ def count_trees(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         for part in (p for batch in batches for p in slices(batch, "text")):
-            chars, ids, counts = encoder.measure(part.column("text"))
+            chars, ids, counts = encode.measure(part.column("text"))
             bounds, trees, at = [], [], 0
             for n in counts.tolist():
                 cuts = np.arange(at, at + n, LEAF)
@@ -129,7 +129,7 @@ def count_after_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         for part in (p for batch in batches for p in slices(batch, "text")):
             trees, regions, places = [], [], []
             edits = part.column("edits").to_pylist()
@@ -144,7 +144,7 @@ def count_after_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
                         regions.append(edited(text, int(bounds[a]), int(bounds[b + 1]), own))
                         places.append((row, a, b))
                         encoded[row] += len(regions[-1])
-            _, ends = encoder(pa.array(regions, pa.string()))
+            _, ends = encode(pa.array(regions, pa.string()))
             for (row, a, b), n in zip(places, np.diff(ends, prepend=0).tolist()):
                 for leaf in range(a, b + 1):
                     update(trees[row], leaf, n if leaf == a else 0)

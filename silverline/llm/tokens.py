@@ -3,8 +3,8 @@
 Such tokenizers start a new pre-token at every single space or line break between two
 other characters, and between a letter or digit and a full stop or comma. The ids of a
 text are those of the pieces between these places in a row. Each distinct piece is
-encoded once per task and the ids are gathered with array operations, several times
-faster than encoding whole texts.
+encoded once, remembered by the worker, and the ids are gathered with array operations,
+several times faster than encoding whole texts.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A task forgets its encoded pieces beyond this number.
-MEMORY = 1_000_000
+#: A worker forgets its encoded pieces beyond this number.
+MEMORY = 500_000
 #: Text bytes handled at a time, which bounds a task's memory whatever the batch size.
 SLICE_BYTES = 4 << 20
 #: Stands between pieces; a text that holds it is encoded whole.
@@ -106,3 +106,9 @@ class Encoder:
         ends = np.cumsum(each)
         at = np.arange(ends[-1]) + np.repeat((np.cumsum(lengths) - lengths)[which] - ends + each, each)
         return table[at], ends[np.cumsum(counts) - 1]
+
+
+@functools.lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder for a tokenizer file, with the pieces of earlier tasks."""
+    return Encoder(path)
