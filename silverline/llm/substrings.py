@@ -128,6 +128,9 @@ def _candidates(length: int):
             for i in np.flatnonzero(~sure).tolist():
                 windows = np.arange(starts[i], starts[i] + counts[i])
                 hashes, offsets = compare(windows, windows + length), np.arange(counts[i], dtype=np.uint32)
+                if split[i] == 1:  # all windows in a row need no offsets
+                    rows.append((int(docs[i]), int(anchor[i]), 0, int(local[i]), int(counts[i]), hashes.tobytes(), None))
+                    continue
                 share = hashes % np.uint64(split[i])
                 for k in range(split[i]):
                     if (mine := share == k).any():
@@ -149,7 +152,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = np.flatnonzero(~sure)
         packed = table.column("hashes").drop_null().to_pylist()
         hashes = np.frombuffer(b"".join(packed), np.uint64)
-        offsets = np.frombuffer(b"".join(table.column("offsets").drop_null().to_pylist()), np.uint32)
+        given = [x for x, known in zip(table.column("offsets").to_pylist(), sure) if not known]
+        offsets = np.frombuffer(b"".join(
+            np.arange(len(h) // 8, dtype=np.uint32).tobytes() if x is None else x for h, x in zip(packed, given)), np.uint32)
         row = np.repeat(open_, [len(x) // 8 for x in packed])
         keyed = hashes + mix(table.column("anchor").to_numpy().view(np.uint64), 4)[row]
         _, which, times = np.unique(keyed, return_inverse=True, return_counts=True)
