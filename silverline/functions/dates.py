@@ -83,8 +83,17 @@ def normalize_log_time(col: Column | str) -> Column:
 
 
 def epoch_to_timestamp(col: Column | str) -> Column:
-    """Whole epoch seconds given as text, as a TIMESTAMP; non-numeric text gives NULL."""
-    return F.timestamp_seconds(_col(col).try_cast("long"))
+    """Whole epoch seconds given as text, as a TIMESTAMP.
+
+    Text that is no number, or no second of the years 1 to 9999, gives NULL.
+    """
+    seconds = _col(col).try_cast("long")
+    return F.timestamp_seconds(F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds))
+
+
+def utc_date(timestamp: Column) -> Column:
+    """The calendar date of a TIMESTAMP in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
 
 
 def batch_time(col: Column | str = "batch") -> Column:

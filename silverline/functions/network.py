@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOOSE = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)$"
+_LOOSE = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)\z"
 
 
 def ipv4_to_number(col: Column | str) -> Column:

@@ -76,7 +76,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     """Distinct-count estimate from an HLL sketch (exact for small counts, ~1% error above)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    # The sketch leaves out empty text, so every value gets a first character.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_k))
 
 
 def heavy_hitters(df: DataFrame, col: str, counters: int = 1000, count_rows: bool = False) -> DataFrame:

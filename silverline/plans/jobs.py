@@ -105,6 +105,7 @@ class SilverJobs:
         self._lock = threading.RLock()
         self.persist_reference = True
         self._deliveries: dict[str, list[str]] = {}
+        self._rebuilding: set[str] = set()
 
     # ------------------------------------------------------------ reference data
     def reference(self, item: str) -> tuple[DataFrame, bool]:
@@ -148,26 +149,23 @@ class SilverJobs:
                 self._deliveries[feed] = self.bronze.batches(feed)
             return self._deliveries[feed]
 
-    def _has_rows(self, feed: str, lo: str | None, hi: str) -> bool:
-        return any((lo is None or b > lo) and b <= hi for b in self.deliveries(feed))
-
     # ------------------------------------------------------------ steps
     def step_currency(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self.store.read("currency", SILVER_CURRENCY), batch=F.lit(""))
+        cur = _tag(self._current("currency", SILVER_CURRENCY), batch=F.lit(""))
         pending = S.currency_changes(self.bronze.pending("rate_feed", lo, hi)).withColumn(
             "updated_at", S.batch_time("batch"))
         state = latest_per_key(cur.unionByName(pending), ["currency_name"], [F.col("batch")])
         return state.select(*column_names(SILVER_CURRENCY))
 
     def step_geolocation(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self.store.read("geolocation", SILVER_GEOLOCATION), batch=F.lit(""))
+        cur = _tag(self._current("geolocation", SILVER_GEOLOCATION), batch=F.lit(""))
         pending = S.geolocation_changes(self.bronze.pending("ip_range_feed", lo, hi)).withColumn(
             "updated_at", S.batch_time("batch"))
         state = latest_per_key(cur.unionByName(pending), ["ip1"], [F.col("batch")])
         return state.select(*column_names(SILVER_GEOLOCATION))
 
     def step_store_customers(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self.store.read("store_customers", SILVER_CUSTOMERS), batch=F.lit(""),
+        cur = _tag(self._current("store_customers", SILVER_CUSTOMERS), batch=F.lit(""),
                    source_updated_at=F.lit(None).cast("timestamp"))
         pending = S.curate_customers(self.bronze.pending("store_customer_feed", lo, hi))
         state = latest_per_key(
@@ -177,7 +175,7 @@ class SilverJobs:
         return state.select(*column_names(SILVER_CUSTOMERS))
 
     def step_products(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self.store.read("products", SILVER_PRODUCTS), batch=F.lit(""),
+        cur = _tag(self._current("products", SILVER_PRODUCTS), batch=F.lit(""),
                    source_updated_at=F.lit(None).cast("timestamp"))
         pending = self.bronze.pending("product_feed", lo, hi).select(
             "product_id", "product_name", "product_category",
@@ -192,7 +190,7 @@ class SilverJobs:
         return state.select(*column_names(SILVER_PRODUCTS))
 
     def step_store_orders(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self.store.read("store_orders", SILVER_ORDERS), batch=F.lit(""))
+        cur = _tag(self._current("store_orders", SILVER_ORDERS), batch=F.lit(""))
         rates, small = self.reference("rates")
         pending = self.bronze.pending("store_order_feed", lo, hi)
         rejected = S.orders_rejected_for_currency(pending, None, rates, small)
@@ -204,7 +202,7 @@ class SilverJobs:
 
     def step_logs(self, lo: str | None, hi: str) -> DataFrame:
         """The rows to append: requests of addresses the table does not hold yet."""
-        cur = self.store.read("logs", SILVER_LOGS)
+        cur = self._current("logs", SILVER_LOGS)
         ranges, small = self.reference("ranges")
         new = S.logs_state(self.bronze.pending("web_log_feed", lo, hi), None,
                            ranges=ranges, broadcast=small)
@@ -217,7 +215,7 @@ class SilverJobs:
     def step_ecommerce(self, lo: str | None, hi: str, key: str = "email",
                        remove_tombstones: bool = False) -> DataFrame:
         table = "ecommerce" if key == "email" else f"ecommerce_by_{key}"
-        cur = _tag(self.store.read(table, SILVER_ECOMMERCE), batch=F.lit(""),
+        cur = _tag(self._current(table, SILVER_ECOMMERCE), batch=F.lit(""),
                    sequence_number=F.lit(None).cast("long"))
         pending = self.bronze.pending("ecomm_message", lo, hi)
         quarantined_messages(pending).write.mode("overwrite").parquet(
@@ -250,29 +248,63 @@ class SilverJobs:
         feeds = sorted({f for t in tables for f in FEEDS_OF[t]})
         return sorted({b for f in feeds for b in self.deliveries(f)})
 
-    def apply(self, table: str, hi: str) -> None:
-        """Brings one table from the batch it holds to ``hi`` in one commit.
-
-        When its feed delivered nothing after the batch it holds, the commit only
+    def _delivered(self, table: str, hi: str) -> list[str]:
+        """What a table is built from up to ``hi``: its feed's folders, or those its source tables hold."""
+        feed = CHANGED_BY.get(table)
+        if feed is not None:
+            return [b for b in self.deliveries(feed) if b <= hi]
+        heads = {t: self.store.head(t) or {} for t in ("store_orders", "products")}
+        return [f"{t}:{b}" for t, head in heads.items() for b in head.get("applied", ())]
+
+    def _current(self, table: str, ddl: str) -> DataFrame:
+        """The table that a step changes; empty while it is built anew."""
+        held = self.store.read(table, ddl)
+        return held.where(F.lit(False)) if table in self._rebuilding else held
+
+    def apply(self, table: str, hi: str, again: str | None = None) -> None:
+        """Brings one table to batch ``hi`` in one commit.
+
+        Each commit lists the folders it holds. New folders are merged into the table. A
+        folder that arrives after later ones were applied, or that is named by ``again``
+        because its files were corrected, can't be merged in order any more, so the table
+        is built anew from all its folders. When nothing was delivered the commit only
         records ``hi``; the data is not rewritten.
         """
         ddl = S.TABLE_SCHEMAS[table]
         append = table in APPEND_ONLY
         if self.store.head(table) is None:
             self.store.bootstrap(table, ddl, append=append)
-        lo = self.store.last_batch(table)
-        if lo is not None and lo >= hi:
-            return
-        feed = CHANGED_BY.get(table)
-        if feed is not None and not self._has_rows(feed, lo, hi):
-            self.store.advance(table, hi)
+        held = self.store.last_batch(table)
+        hi = max(hi, held or hi)
+        applied = set(self.store.head(table).get("applied", ())) - {again}
+        delivered = self._delivered(table, hi)
+        pending = sorted(set(delivered) - applied)
+        if not pending:
+            if held != hi:
+                self.store.advance(table, hi, applied=delivered)
             return
-        if append:
-            entry = self.store.append(table, self.step(table)(lo, hi), hi, ddl)
-            if len(entry["locations"]) > self.compact_after:
-                self.store.compact(table, ddl)
-        else:
-            self.store.commit(table, self.step(table)(lo, hi), hi, ddl)
+        lo = max(applied, default=None)
+        rebuild = lo is not None and table in CHANGED_BY and (pending[0] < lo or again in pending)
+        if rebuild:
+            lo = None
+            self._rebuilding.add(table)
+        try:
+            changed = self.step(table)(lo, hi)
+            if append and not rebuild:
+                entry = self.store.append(table, changed, hi, ddl, applied=delivered)
+                if len(entry["locations"]) > self.compact_after:
+                    self.store.compact(table, ddl)
+            else:
+                self.store.commit(table, changed, hi, ddl, applied=delivered, append_only=append)
+        finally:
+            self._rebuilding.discard(table)
+
+    def reapply(self, batch: str, tables: Sequence[str] = STEP_ORDER) -> None:
+        """Applies one delivery folder again whose files were corrected."""
+        for table in STEP_ORDER:
+            if table in tables:
+                self.apply(table, batch, again=batch)
+        self.publish(tables)
 
     def catch_up(self, tables: Sequence[str], hi: str | None = None) -> None:
         """Brings the tables to batch ``hi`` (the newest by default), one write each."""
@@ -338,7 +370,8 @@ class SilverJobs:
                         cond.wait_for(lambda: failed.is_set() or all(v >= i for v in done.values()))
                     if failed.is_set():
                         return
-                    self.store.record("_refresh", b)
+                    if (self.last_complete_batch() or "") < b:
+                        self.store.record("_refresh", b)
             except BaseException:
                 failed.set()
                 with cond:

@@ -94,7 +94,7 @@ def country_customer_extract(spark: SparkSession, bronze_dir: str, country: str
         F.col("customer_id").asc_nulls_first(), F.col("batch").asc()).limit(n)
     path = f"{new_workspace(spark, 'extracts')}/country_customers"
     write_csv_single_file(top, path)
-    return spark.read.schema(feed.schema).option("header", True).csv(path)
+    return top
 
 
 def feed_preview(spark: SparkSession, bronze_dir: str, n: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import Bronze
 from silverline.functions import ipv4_to_number, parse_log_time, request_path
-from silverline.functions.dates import batch_date
+from silverline.functions.dates import batch_date, utc_date
 from silverline.operators.aggregates import (
     approx_distinct,
     heavy_hitters,
@@ -45,7 +45,7 @@ def traffic_by_country_daily(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Requests and distinct addresses per request day and country (current IP ranges)."""
     b = Bronze(spark, bronze_dir)
     logs = b.web_log_feed
-    per_ip = logs.groupBy(F.to_date(parse_log_time("time")).alias("day"), "remote_ip").agg(
+    per_ip = logs.groupBy(utc_date(parse_log_time("time")).alias("day"), "remote_ip").agg(
         F.count(F.lit(1)).alias("n"))
     countries = _located_addresses(b, per_ip.where(F.col("remote_ip").isNotNull())).select(
         "remote_ip", "country_name")
@@ -68,7 +68,7 @@ def top_remote_ips(spark: SparkSession, bronze_dir: str, k: int = 20) -> DataFra
 def response_status_daily(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Requests per request day and response code, with the code's share of the day."""
     logs = Bronze(spark, bronze_dir).web_log_feed
-    per = logs.groupBy(F.to_date(parse_log_time("time")).alias("day"), "response").agg(
+    per = logs.groupBy(utc_date(parse_log_time("time")).alias("day"), "response").agg(
         F.count(F.lit(1)).alias("requests"))
     return share_within(per, "requests", ["day"]).select("day", "response", "requests", "share")
 

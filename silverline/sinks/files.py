@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from silverline.sources.files import CSV_VALUES
+
 
 def _csv_writer(df: DataFrame):
-    # Values are written as they are: Spark's writer would otherwise trim spaces.
-    return (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False))
+    return df.write.option("header", True).options(**CSV_VALUES)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from silverline.schemas import struct_type
 
+#: How values are written to CSV files and read back unchanged: quotes inside quotes are
+#: doubled, spaces stay, timestamps keep their microseconds.
+CSV_VALUES = {
+    "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
@@ -26,7 +33,7 @@ def read_csv_typed(spark: SparkSession, path: str | Sequence[str], ddl: str,
     stray header line is an ordinary (mostly NULL) row unless ``header`` is set.
     """
     return (spark.read.schema(struct_type(ddl)).option("header", header)
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("mode", "PERMISSIVE").option("escape", CSV_VALUES["escape"]).csv(path))
 
 
 def read_csv_header_typed(spark: SparkSession, path: str | Sequence[str], ddl: str) -> DataFrame:
@@ -36,7 +43,7 @@ def read_csv_header_typed(spark: SparkSession, path: str | Sequence[str], ddl: s
 
 def read_csv_header_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """CSV with column names from the header and every value as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", CSV_VALUES["escape"]).csv(path)
 
 
 def read_json_typed(spark: SparkSession, path: str | Sequence[str], ddl: str) -> DataFrame:
@@ -97,12 +104,21 @@ def read_batch_folder(spark: SparkSession, root: str, dataset: str, batch: str,
     return df.withColumn("batch", F.lit(batch))
 
 
+def _exists(spark: SparkSession, pattern: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def read_tagged_folders(spark: SparkSession, root: str, codes: Sequence[str], batch: str,
                         ddl: str, tag: str = "folder_code", fmt: str = "csv") -> DataFrame:
     """One scan over ``root/<code>/<batch>`` for every code, each row tagged with the
     code of the folder it was read from (the value written in the file is not trusted)."""
     paths = [f"{root.rstrip('/')}/{escape_glob(c)}/{batch}" for c in codes]
+    paths = [p for p in paths if _exists(spark, p)]  # a code may have no delivery that day
     reader = spark.read.schema(struct_type(ddl))
+    if not paths:
+        empty = spark.createDataFrame([], struct_type(ddl))
+        return empty.withColumn(tag, F.lit("")).withColumn("batch", F.lit(batch))
     df = reader.csv(paths) if fmt == "csv" else reader.format(fmt).load(paths)
     folder = F.regexp_extract(F.col("_metadata.file_path"), TAG_OF_FILE, 1)
     return df.withColumn(tag, F.url_decode(folder)).withColumn("batch", F.lit(batch))

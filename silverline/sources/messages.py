@@ -16,7 +16,14 @@ from silverline.schemas import ECOMM_FIELDS
 
 
 def body_variant(body: Column) -> Column:
-    return F.try_parse_json(body.cast("string"))
+    """The body's JSON value, or NULL if it is not valid JSON.
+
+    The parser stops at the end of the first value; inside an array, text after it is
+    an error or a second element.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), body.cast("string"), F.lit("]")))
+    second = F.try_variant_get(values, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def data_field(v: Column, field: str) -> Column:
@@ -55,7 +62,7 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages whose body cannot be unpacked into a sale, with the reason and decoded text."""
     text = F.col("body").cast("string")
     parsed = messages.select("sequence_number", "batch", text.alias("body_text"),
-                             F.try_parse_json(text).alias("_v"))
+                             body_variant(F.col("body")).alias("_v"))
     return (
         parsed.select("sequence_number", "batch", quarantine_reason(F.col("_v")).alias("reason"),
                       "body_text")
