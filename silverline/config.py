@@ -7,6 +7,7 @@ local default is set only when the session has none (as in tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -28,9 +29,14 @@ FEEDS = (
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local one only if unset."""
+    """The shared checkpoint folder of the session.
+
+    Only a session on this machine alone may go without one and gets a local folder.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="silverline-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.config import scratch_root
 from silverline.operators.joins import null_safe_join
 
 
@@ -57,7 +58,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    scratch_root(spark)
+    # Range bounds come from a sample, so the ranges are written once and then both
+    # counted and numbered: computed twice they could differ.
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     counts = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())

@@ -86,13 +86,13 @@ def customer_order_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def products_never_ordered(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Current products that no current order refers to."""
     b = Bronze(spark, bronze_dir)
-    ordered = _orders(b).where(F.col("product_id").isNotNull()).select("product_id")
+    ordered = _orders(b).where(F.col("product_id").isNotNull()).select("product_id").distinct()
     return S.products_state(b.product_feed).join(ordered, "product_id", "left_anti")
 
 def customers_without_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Current customers whose id appears in no current order."""
     b = Bronze(spark, bronze_dir)
-    ordered = _orders(b).where(F.col("customer_id").isNotNull()).select("customer_id")
+    ordered = _orders(b).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     c = S.customers_state(b.store_customer_feed).where(F.col("customer_id").isNotNull())
     return c.join(ordered, "customer_id", "left_anti").select(
         "customer_id", "customer_name", "email", "country", "updated_at")

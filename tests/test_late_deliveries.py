@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions.dates import epoch_to_timestamp
 from silverline.functions.network import ipv4_to_number
-from silverline.operators.aggregates import approx_distinct
+from silverline.operators.aggregates import approx_distinct, global_row_number
 from silverline.plans.jobs import SilverJobs
 from silverline.sinks.files import write_csv
 from silverline.sources.files import read_csv_header_strings, read_tagged_folders
@@ -73,3 +73,9 @@ def test_values_at_the_edge(spark):
                                      "sequence_number long, batch string, body binary")
     assert {r.sequence_number: r.reason for r in quarantined_messages(messages).collect()} == {
         0: "invalid_json", 2: "invalid_json", 3: "no_data"}
+
+
+def test_global_numbers_have_no_gaps(spark):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("h"))
+    ranked = global_row_number(rows, [F.col("h")], "rank")
+    assert ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()[:] == (300_000, 1, 300_000)
