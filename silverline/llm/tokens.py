@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A worker forgets its encoded pieces beyond this number.
-MEMORY = 500_000
+MEMORY = 200_000
 #: Text bytes handled at a time, which bounds a task's memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Stands between pieces; a text that holds it is encoded whole.
 MARK = "\x01"
 BLANK = r"\s\x0b\x1c-\x1f\x85\p{Z}"
