@@ -171,8 +171,12 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of starts of repeated windows: ``(doc, start, n)``, for ``docs`` of ``(doc, text)``."""
-    found = docs.mapInArrow(_summaries(length), "doc bigint, anchor bigint, content bigint, other bigint, n bigint")
+    """Runs of starts of repeated windows: ``(doc, start, n)``, for ``docs`` of ``(id, text, doc)``.
+
+    All columns of ``docs`` go through the join here, so that a later join of the same
+    table on ``doc`` reuses its shuffle.
+    """
+    found = docs.select("doc", "text").mapInArrow(_summaries(length), "doc bigint, anchor bigint, content bigint, other bigint, n bigint")
     repeated = found.groupBy("anchor").agg(
         F.sum("n").alias("cells"), F.min("content").alias("least"), F.max("other").alias("most")).where("cells > 1")
     same = F.col("least") == F.col("most")
@@ -181,7 +185,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     wanted = found.select("anchor", "doc").join(repeated, "anchor").groupBy("doc").agg(
         F.collect_set(F.struct("anchor", "parts")).alias("anchors"))
     return (
-        docs.join(wanted, "doc").select("doc", "text", "anchors")
+        docs.join(wanted, "doc").select("id", "doc", "text", "anchors")
         .mapInArrow(_candidates(length), "doc bigint, anchor bigint, part int, start bigint, n bigint, "
                                          "hashes binary, offsets binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
@@ -229,7 +233,7 @@ def remove_repeated(docs: DataFrame, *, length: int = 400, id_col: str = "doc_id
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("id", "text"))
-    runs = repeated_runs(rows.select("doc", "text"), length).groupBy("doc").agg(
+    runs = repeated_runs(rows, length).groupBy("doc").agg(
         F.collect_set(F.struct("start", "n")).alias("runs"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.join(runs, "doc", "left").select("id", "text", "runs").mapInArrow(
