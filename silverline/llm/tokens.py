@@ -10,14 +10,16 @@ several times faster than encoding whole texts.
 from __future__ import annotations
 
 import functools
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A worker forgets its encoded pieces beyond this number.
-MEMORY = 200_000
+#: Beyond this number of encoded pieces, a worker forgets those it has not met lately.
+MEMORY = 150_000
 #: Text bytes handled at a time, which bounds a task's memory whatever the batch size.
 SLICE_BYTES = 2 << 20
 #: Stands between pieces; a text that holds it is encoded whole.
@@ -27,9 +29,13 @@ BLANK = r"\s\x0b\x1c-\x1f\x85\p{Z}"
 
 @functools.lru_cache(maxsize=2)
 def load(path: str):
-    """The tokenizer in a JSON file; strings of special tokens count as ordinary text."""
+    """The tokenizer in a JSON file; strings of special tokens count as ordinary text.
+
+    It runs in the task's own thread: every core has a task already.
+    """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return tokenizer
@@ -71,14 +77,17 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = load(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > MEMORY:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, np.int32).tobytes()
-        return [self.known[p] for p in pieces]
+        self.known.update((p, self.older[p]) for p in new if p in self.older)
+        new = [p for p in new if p not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (array("i", x.ids).tobytes() for x in found)))
+        return list(map(self.known.__getitem__, pieces))
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Characters and ids of every piece in a row, and how many pieces each text has.
