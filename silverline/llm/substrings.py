@@ -121,7 +121,8 @@ def _candidates(length: int):
             local = starts - bounds[text[found]]
             rows: list[tuple] = []
             sure = split == 0
-            rows.extend(zip(docs[sure].tolist(), anchor[sure].tolist(), (0 * split[sure]).tolist(), local[sure].tolist(),
+            # They need no comparison, so any task may have them: a common anchor is dealt out.
+            rows.extend(zip(docs[sure].tolist(), anchor[sure].tolist(), (docs[sure] % 4096).tolist(), local[sure].tolist(),
                             counts[sure].tolist(), [None] * int(sure.sum()), [None] * int(sure.sum())))
             if not sure.all():
                 compare = hashers(data)[1]
