@@ -6,13 +6,15 @@ straight from the bronze feeds as one plan (see ``silverline.plans.silver``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.config import Bronze
 from silverline.functions import mailbox, normalize_country, parse_date_dmy, parse_date_mdy
 from silverline.functions.dates import batch_date
+from silverline.functions.money import price_to_usd, rate_as_double
 from silverline.operators.aggregates import approx_distinct, top_k, total_rows, with_share
+from silverline.operators.history import as_of_join
 from silverline.plans import silver as S
 from silverline.sources.messages import unpack_messages
 
@@ -204,3 +206,36 @@ def late_orders_report(spark: SparkSession, bronze_dir: str, days: int = 7) -> D
                     F.datediff(batch_date("batch"), parse_date_mdy("order_date")).alias("lag_days"))
     return rows.where(F.col("lag_days") > days).select(
         "order_number", "order_date", "batch", F.col("lag_days").cast("int").alias("lag_days"))
+
+def rates_in_force_for_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The exchange rate behind every delivered order record, to reconcile US-dollar prices.
+
+    ``rate_batch`` is the delivery that brought the rate (NULL for US dollars). Records
+    whose currency has no rate yet are kept, with ``has_rate`` false.
+    """
+    b = Bronze(spark, bronze_dir)
+    records = b.store_order_feed.select("order_number", "batch", "currency", "sale_price")
+    rates = S.rate_versions(b.rate_feed).withColumn("rate_batch", F.nullif("valid_from", F.lit("")))
+    return as_of_join(records, rates, ["currency"], ["currency_name"], how="left").select(
+        "order_number", "batch", "currency", "sale_price",
+        F.col("currency_name").isNotNull().alias("has_rate"),
+        F.col("rate").alias("currency_value"), "rate_batch",
+        price_to_usd("currency", rate_as_double("rate"), "sale_price").alias("sale_price_usd"))
+
+def customer_retention_cohorts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Customers by month of their first order: how many order again in later months.
+
+    Orders are summed per customer and month first, so a reseller's many orders are a
+    row a month before its first month is looked up.
+    """
+    o = _orders(Bronze(spark, bronze_dir)).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    active = o.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), _usd_sum().alias("revenue_usd"))
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+        F.sum("revenue_usd").alias("revenue_usd"))
+    # Every customer orders in the first month of their cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))

@@ -6,7 +6,9 @@ from silverline.plans.oracle_sql import (
     SILVER_PRODUCTS_SQL,
     SILVER_STORE_CUSTOMERS_SQL,
     SILVER_STORE_ORDERS_SQL,
+    _RATES_CTE,
     _country,
+    _usd,
 )
 
 _O = f"o AS ({SILVER_STORE_ORDERS_SQL})"
@@ -155,3 +157,32 @@ WITH t AS (
 SELECT order_number, order_date, batch, CAST(bd - order_date AS INTEGER) AS lag_days
 FROM t WHERE order_date IS NOT NULL AND bd - order_date > 7
 """
+
+RATES_IN_FORCE_FOR_ORDERS_SQL = f"""
+WITH {_RATES_CTE},
+found AS (
+  SELECT o.order_number, o.batch, o.currency, o.sale_price, r.rb AS rate_batch,
+    r.code IS NOT NULL OR coalesce(o.currency = 'USD', false) AS has_rate,
+    CASE WHEN o.currency = 'USD' THEN CAST(1 AS FLOAT) ELSE r.rate END AS rate
+  FROM store_order_feed o ASOF LEFT JOIN rc r ON o.currency = r.code AND o.batch >= r.rb
+)
+SELECT order_number, batch, currency, sale_price, has_rate, rate AS currency_value, rate_batch,
+       {_usd()} AS sale_price_usd
+FROM found
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH {_O},
+firsts AS (
+  SELECT customer_id, date_trunc('month', min(order_date)) AS cohort_month
+  FROM o WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT CAST(cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort_month, date_trunc('month', order_date)) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS customers, count(*) AS orders,
+       sum(CAST(sale_price_usd AS DOUBLE)) AS revenue_usd, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention
+FROM o JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month)
+WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -23,6 +23,8 @@ CASES = [
     (R.email_domain_summary, Q.EMAIL_DOMAIN_SUMMARY_SQL),
     (R.order_change_audit, Q.ORDER_CHANGE_AUDIT_SQL),
     (R.late_orders_report, Q.LATE_ORDERS_REPORT_SQL),
+    (R.rates_in_force_for_orders, Q.RATES_IN_FORCE_FOR_ORDERS_SQL),
+    (R.customer_retention_cohorts, Q.CUSTOMER_RETENTION_COHORTS_SQL),
 ]
 
 
