@@ -47,20 +47,26 @@ def _customer_country(b: Bronze) -> DataFrame:
 def sales_by_country_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """US-dollar revenue per curated customer country and calendar month of the order."""
     b = Bronze(spark, bronze_dir)
-    o = _orders(b).join(_customer_country(b), "customer_id", "left")
-    return o.groupBy("country", F.trunc("order_date", "month").alias("month")).agg(
+    # A reseller's orders are a row a month before the join.
+    per_customer = _orders(b).groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), _usd_sum().alias("revenue_usd"))
+    return per_customer.join(_customer_country(b), "customer_id", "left").groupBy("country", "month").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue_usd").alias("revenue_usd"))
 
 def revenue_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """US-dollar revenue and units per product category of the current products."""
     b = Bronze(spark, bronze_dir)
     p = S.products_state(b.product_feed).select("product_id", "product_category")
-    o = _orders(b).join(p, "product_id", "left")
-    return o.groupBy("product_category").agg(
+    per_product = _orders(b).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("units").cast("bigint").alias("units"),
         _usd_sum().alias("revenue_usd"),
-        F.count_distinct("product_id").alias("products"),
+    )
+    return per_product.join(p, "product_id", "left").groupBy("product_category").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("revenue_usd").alias("revenue_usd"),
+        F.count("product_id").alias("products"),
     )
 
 def top_customers_by_revenue(spark: SparkSession, bronze_dir: str, k: int = 100) -> DataFrame:
