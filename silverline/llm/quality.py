@@ -3,13 +3,17 @@
 Base rules reject texts that are too short or mostly repeat themselves. The rest
 are scored by how much more likely their words are in trusted text than in the
 corpus at large: the log-likelihood ratio of two multinomials over hashed 1- and
-2-word runs, averaged over the runs of a document. Everything is a native column
-expression on the document's own row, so nothing but bucket counts is shuffled.
+2-word runs, averaged over the runs of a document. How low the score of good text may
+be depends on how much trusted text there is, so each fit measures it: every trusted
+document is scored as if it were unknown, with its own words taken out of the trusted
+counts. Everything is a native column expression on the document's own row, so nothing
+but bucket counts is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +24,13 @@ from silverline.llm.text import fresh, run_hashes, split_words, word_hashes
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log-likelihood ratios per hash bucket, in millionths so that sums are exact."""
+    """Log-likelihood ratios per hash bucket, in millionths so that sums are exact.
+
+    ``min_score`` is the least score of a good document.
+    """
 
     weights: tuple[int, ...]
+    min_score: float = -math.inf
 
     @property
     def buckets(self) -> int:
@@ -35,14 +43,46 @@ def _runs(hashes: Column, buckets: int) -> Column:
                        lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
+def _constants(values: Iterable[int], kind: str) -> Column:
+    """An array column that is folded to a constant."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _left_out_scores(hashes: DataFrame, raw: list[int], trusted: list[int], smoothing: float,
+                     min_words: int) -> list[float]:
+    """Scores of trusted documents, each without its own words in the trusted counts, in order."""
+    buckets = len(raw)
+    in_raw, in_trusted = _constants(raw, "long"), _constants(trusted, "long")
+
+    def step(acc: Column, bucket: Column) -> Column:
+        """Equal buckets follow each other; their ratio is added when the next one comes."""
+        at, own = acc["at"], acc["own"]
+        ratio = F.log(F.get(in_trusted, at) - own + smoothing) - F.log(F.get(in_raw, at) + smoothing)
+        return F.when(at == bucket, F.struct(acc["total"].alias("total"), at.alias("at"), (own + 1).alias("own"))).otherwise(
+            F.struct((acc["total"] + own * F.round(1e6 * ratio).cast("long")).alias("total"), bucket.alias("at"),
+                     F.lit(1).cast("long").alias("own")))
+
+    start = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("own"))
+    runs = F.concat(F.sort_array(_runs(F.col("hashes"), buckets)), F.array(F.lit(-1)))
+    sums = hashes.where(F.size("hashes") >= max(min_words, 1)).select(
+        (2 * F.size("hashes") - 1).alias("n"), F.aggregate(runs, start, step, lambda acc: acc["total"]).alias("total"))
+    n_raw, n_trusted = sum(raw) + smoothing * buckets, sum(trusted) + smoothing * buckets
+    return sorted(r.total / (1e6 * r.n) + math.log(n_raw / (n_trusted - r.n)) for r in sums.collect())
+
+
 def fit(docs: DataFrame, trusted_ids: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-        buckets: int = 1 << 16, max_trusted: int = 20_000, smoothing: float = 1.0) -> QualityModel:
+        buckets: int = 1 << 16, max_trusted: int = 20_000, smoothing: float = 1.0,
+        min_words: int = 50, lost_percent: float = 1.0) -> QualityModel:
     """Count word runs over all documents and over the trusted ones.
 
     ``trusted_ids`` has one column with ids of trusted documents; of more than
     ``max_trusted`` distinct ids, those with the least hashes are used (that bounds
     what is broadcast). The raw counts cover every document. The driver receives
-    one row per bucket. Without trusted text every weight is 0.
+    one row per bucket and one per trusted document. Without trusted text every weight is 0.
+
+    ``min_score`` is set so that of the trusted documents with ``min_words`` or more, at
+    most ``lost_percent`` would fail if they were unknown. Without such documents no
+    score is too low.
     """
     ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).dropna().distinct()
     ids = ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
@@ -60,9 +100,14 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, *, id_col: str = "doc_id", text
     n_raw, n_trusted = sum(raw) + smoothing * buckets, sum(trusted) + smoothing * buckets
     if not any(trusted):
         return QualityModel((0,) * buckets)
-    return QualityModel(tuple(
+    weights = tuple(
         round(1e6 * (math.log((t + smoothing) / n_trusted) - math.log((r + smoothing) / n_raw)))
-        for t, r in zip(trusted, raw)))
+        for t, r in zip(trusted, raw))
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left_semi")
+    scores = _left_out_scores(known.select(word_hashes(split_words(F.col("text"))).alias("hashes")),
+                              raw, trusted, smoothing, min_words)
+    return QualityModel(weights, scores[int(len(scores) * lost_percent / 100)] if scores else -math.inf)
 
 
 def _in_hash_order(runs: Column) -> Column:
@@ -84,13 +129,14 @@ def _repeated_words(runs: Column) -> Column:
 
 
 def assess(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out: str = "quality",
-           min_words: int = 50, max_repeat_percent: int = 50, min_score: float = -0.15) -> DataFrame:
+           min_words: int = 50, max_repeat_percent: int = 50, min_score: float | None = None) -> DataFrame:
     """Every row of ``docs`` with a struct column ``out`` of its measures and verdict.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``score`` (mean log-likelihood ratio per word
     run; null without words) and ``kept``. A null text counts as empty and fails the
-    word minimum. Equal texts get equal verdicts wherever they are computed.
+    word minimum. Equal texts get equal verdicts wherever they are computed. Scores below
+    ``min_score`` fail, the model's own if none is given.
     ``out`` must not be a column of ``docs``.
     """
     if out in docs.columns:
@@ -103,7 +149,7 @@ def assess(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out:
                          F.char_length(F.array_join(words, "")).cast("long").alias(chars))
     table = table.select("*", run_hashes(F.col(hashes), 3).alias(runs))
     table = table.withColumn(runs, _in_hash_order(F.col(runs)))
-    ratios = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<int>")  # folded to a constant
+    ratios = _constants(model.weights, "int")
     total = F.aggregate(_runs(F.col(hashes), model.buckets), F.lit(0).cast("long"),
                         lambda acc, b: acc + F.get(ratios, b))
     n_words = F.size(hashes).cast("long")
@@ -120,7 +166,8 @@ def assess(docs: DataFrame, model: QualityModel, *, text_col: str = "text", out:
     # Always true, but it keeps the optimiser from moving a filter on the verdict below
     # the steps that store the arrays, where it would compute them once per word.
     stored = F.spark_partition_id() >= 0
-    kept = ~base_failed & F.coalesce(got["score"] >= min_score, F.lit(False)) & stored
+    least = model.min_score if min_score is None else min_score
+    kept = ~base_failed & F.coalesce(got["score"] >= least, F.lit(False)) & stored
     return table.withColumn(out, F.struct(
         got["n_words"].alias("n_words"), got["word_chars"].alias("word_chars"),
         got["n_symbols"].alias("n_symbols"), got["n_dup_lines"].alias("n_dup_lines"),
