@@ -1,13 +1,13 @@
 """Finding licence notices in documents, also when words were changed.
 
-The templates' word triples are winnowed: of each few neighbours only the one with the
-least hash goes into an inverted index. Documents that hold an indexed triple are
+All word triples of the templates are in an inverted index. Documents that hold one are
 candidates at that place, and an alignment within a narrow diagonal band counts the
-template's words there.
+template's words there, unless too few of them occur nearby.
 """
 
 from __future__ import annotations
 
+import collections
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -33,15 +33,7 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
 }
-RUN, WINNOW = 3, 3
-
-
-def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Places of the least hash of every ``window`` neighbours."""
-    if len(hashes) <= window:
-        return np.array([int(np.argmin(hashes))]) if len(hashes) else np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    return np.unique(np.argmin(views, axis=1) + np.arange(len(views)))
+RUN = 3
 
 
 def align(template: list[int], words: list[int], diagonal: int, band: int) -> tuple[int, int, int]:
@@ -62,37 +54,58 @@ def align(template: list[int], words: list[int], diagonal: int, band: int) -> tu
     return top
 
 
+def _within_band(template: np.ndarray, text: np.ndarray, start: int, slack: int) -> int:
+    """How many template words occur near their diagonal: no alignment there has more."""
+    seen = np.zeros(len(template), bool)
+    for at in range(start - slack, start + slack + 1):
+        a, b = max(0, -at), min(len(template), len(text) - at)
+        if a < b:
+            seen[a:b] |= template[a:b] == text[at + a:at + b]
+    return int(seen.sum())
+
+
 def _scan(templates: Mapping[str, str], min_coverage: float, band: int):
     names = list(templates)
     hashed, bounds = word_hashes(pa.array([templates[n] for n in names]), ALPHANUMERIC)
     words = [hashed[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    entries = sorted((int(run_hashes(w, RUN)[at]), t, int(at))
-                     for t, w in enumerate(words) for at in winnow(run_hashes(w, RUN), WINNOW))
+    entries = sorted((run, t, at) for t, w in enumerate(words) for at, run in enumerate(run_hashes(w, RUN).tolist()))
     keys = np.array([e[0] for e in entries], np.uint64)
 
     def matches(text: np.ndarray, places: np.ndarray, runs: np.ndarray) -> list[tuple]:
-        tried: set[tuple[int, int]] = set()
-        found: dict[int, list[tuple]] = {}
+        starts = collections.Counter()
         for place in places.tolist():
             for e in range(*np.searchsorted(keys, (runs[place], runs[place] + np.uint64(1))).tolist()):
-                _, t, at = entries[e]
-                start, slack = place - at, min(band, len(words[t]) // 3)  # short notices may stand close together
-                if any((t, start + d) in tried for d in range(-slack, slack + 1)):
-                    continue
-                tried.add((t, start))
-                low = max(0, start - slack)
-                near = text[low:start + len(words[t]) + slack].tolist()
-                n, a, b = align(words[t].tolist(), near, start - low, slack)
-                if n >= min_coverage * len(words[t]):
-                    found.setdefault(t, []).append((a + low, b + low, n))
-        rows = []
-        for t, spans in found.items():
-            end = -1
-            for a, b, n in sorted(spans):
-                if a >= end:
-                    rows.append((names[t], len(words[t]), n, a, b))
-                    end = b
-        return sorted(rows, key=lambda r: r[3])
+                starts[entries[e][1], place - entries[e][2]] += 1
+        known: dict[int, np.ndarray] = {}
+        found: dict[int, list[tuple]] = {}
+        tops: dict[int, list[tuple[int, int]]] = {}
+        for (t, start), _ in starts.most_common():
+            size = len(words[t])
+            slack = min(band, size // 3)  # short notices may stand close together
+            low, high = max(0, start - slack), min(len(text), start + size + slack)
+            if high - low < min_coverage * size:
+                continue
+            if t not in known:
+                known[t] = np.concatenate([[0], np.cumsum(np.isin(text, words[t]))])
+            # The same place again, unless a slightly shifted band could hold more words.
+            near = [n for at, n in tops.get(t, ()) if abs(start - at) < size - slack and (
+                n == size or abs(start - at) > slack)]
+            if near or known[t][high] - known[t][low] < min_coverage * size:
+                continue
+            least = max([min_coverage * size, *(n + 1 for at, n in tops.get(t, ()) if abs(start - at) <= slack)])
+            if _within_band(words[t], text, start, slack) < least:
+                continue
+            n, a, b = align(words[t].tolist(), text[low:high].tolist(), start - low, slack)
+            if n >= min_coverage * size:
+                found.setdefault(t, []).append((a + low, b + low, n))
+                tops.setdefault(t, []).append((start, n))
+        best: list[tuple] = []
+        # Of templates that match nearly the same words, the one that explains most of them counts.
+        for n, _, a, b, t in sorted(((n, len(words[t]), a, b, t) for t, spans in found.items() for a, b, n in spans),
+                                    key=lambda r: (-r[0], r[1], r[3] - r[2], r[2])):
+            if not any(min(b, d) - max(a, c) > (0 if t == u else min_coverage * max(b - a, d - c)) for c, d, u, _ in best):
+                best.append((a, b, t, n))
+        return sorted(((names[t], len(words[t]), n, a, b) for a, b, t, n in best), key=lambda r: (r[3], r[0]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -118,6 +131,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, *, id
                   text_col: str = "text", min_coverage: float = 0.8, band: int = 8) -> DataFrame:
     """Every place where at least ``min_coverage`` of a template's words stand in order.
 
+    A match must keep three neighbouring words. Of templates that match nearly the same words, only the one with
+    the most of them is listed; a notice within a longer text is listed beside it.
+
     Returns ``id``, ``license``, ``n_words`` (of the template), ``n_matched``,
     ``coverage`` and the matched span, ``start_word`` to ``end_word`` (exclusive), counted
     in runs of letters and digits. Up to ``band`` words, and a third of the template's, may be
