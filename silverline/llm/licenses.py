@@ -8,7 +8,9 @@ template's words there, unless too few of them occur nearby.
 from __future__ import annotations
 
 import collections
+import functools
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,20 @@ from pyspark.sql import functions as F
 from silverline.llm.hashing import ALPHANUMERIC, run_hashes, word_hashes
 from silverline.llm.tokens import slices
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 #: Notices as projects publish them.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -32,10 +48,53 @@ NOTICES = {
     "ISC (grant)": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "Apache-2.0 (header)": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+        "required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+        "an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    "MPL-2.0 (header)": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    "BSD (reference)": (
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": (
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        f"endorse or promote products derived from this software without specific prior written permission. {_BSD_DISCLAIMER}"),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+        "software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+        "execute, and transmit the Software, and to prepare derivative works of the Software"),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means."),
+} | {
+    f"{name} (header)": (
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+        f"License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+        "option) any later version.")
+    for name, work, kind, version in (
+        ("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"),
+        ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"),
+        ("AGPL-3.0", "program", "Affero General", "3"))
 }
 RUN = 3
 
 
+@functools.cache
+def standard_templates() -> dict[str, str]:
+    """The notices above and the full texts of common licences."""
+    texts = {f"{x.name.removesuffix('.txt')} (text)": x.read_text("utf-8")
+             for x in files("silverline.llm").joinpath("license_texts").iterdir() if x.name.endswith(".txt")}
+    return NOTICES | dict(sorted(texts.items()))
+
+
 def align(template: list[int], words: list[int], diagonal: int, band: int) -> tuple[int, int, int]:
     """Most template words found in order near a diagonal, with their first and last place + 1."""
     best: dict[int, tuple[int, int, int]] = {}
@@ -127,11 +186,12 @@ def _scan(templates: Mapping[str, str], min_coverage: float, band: int):
     return run
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, *, id_col: str = "doc_id",
+def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, *, id_col: str = "doc_id",
                   text_col: str = "text", min_coverage: float = 0.8, band: int = 8) -> DataFrame:
     """Every place where at least ``min_coverage`` of a template's words stand in order.
 
-    A match must keep three neighbouring words. Of templates that match nearly the same words, only the one with
+    The templates are ``standard_templates()`` if none are given. A match must keep three
+    neighbouring words. Of templates that match nearly the same words, only the one with
     the most of them is listed; a notice within a longer text is listed beside it.
 
     Returns ``id``, ``license``, ``n_words`` (of the template), ``n_matched``,
@@ -143,6 +203,6 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, *, id
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(_scan(templates, min_coverage, band), f"id {kind}, license string, n_words bigint, "
+    found = rows.mapInArrow(_scan(standard_templates() if templates is None else templates, min_coverage, band), f"id {kind}, license string, n_words bigint, "
                             "n_matched bigint, start_word bigint, end_word bigint")
     return found.withColumn("coverage", F.col("n_matched") / F.col("n_words"))
