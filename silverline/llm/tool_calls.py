@@ -20,20 +20,45 @@ from silverline.config import scratch_root
 _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "object": dict, "array": list}
 
 
-def problem(arguments: object, schema: Mapping) -> str | None:
-    """Why the arguments don't fit a JSON schema (types, properties, required), or None."""
-    if isinstance(arguments, dict) and "$ref" in arguments:
+def _comparable(value: object) -> object:
+    """In Python ``True == 1``, in JSON it isn't."""
+    if isinstance(value, list):
+        return [_comparable(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _comparable(v) for k, v in value.items()}
+    return isinstance(value, bool), value
+
+
+def problem(arguments: object, schema: Mapping | bool) -> str | None:
+    """Why the arguments don't fit a JSON schema, or None.
+
+    Checked are ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``
+    and ``items``. The schema ``False`` allows nothing, ``True`` everything.
+    """
+    if isinstance(schema, bool):
+        return None if schema else "not allowed"
+    if isinstance(arguments, dict) and arguments.keys() == {"$ref"} and isinstance(arguments["$ref"], str):
         return None  # its value is known only after the other call
     kind = schema.get("type")
     if kind and (not isinstance(arguments, _TYPES[kind]) or isinstance(arguments, bool) and kind != "boolean"):
         return f"not of type {kind}"
+    if "enum" in schema and _comparable(arguments) not in map(_comparable, schema["enum"]):
+        return "not one of the allowed values"
+    if isinstance(arguments, list):
+        for i, item in enumerate(arguments):
+            if found := problem(item, schema.get("items", True)):
+                return f"{i}: {found}"
     if isinstance(arguments, dict):
         for name in schema.get("required", ()):
             if name not in arguments:
                 return f"{name}: missing"
-        for name, inner in schema.get("properties", {}).items():
+        properties = schema.get("properties", {})
+        for name, inner in properties.items():
             if name in arguments and (found := problem(arguments[name], inner)):
                 return f"{name}: {found}"
+        for name in sorted(arguments.keys() - properties.keys()) if "additionalProperties" in schema else ():
+            if found := problem(arguments[name], schema["additionalProperties"]):
+                return f"{name}: {found}"
     return None
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from silverline.llm.tool_calls import link_tool_calls
+from silverline.llm.tool_calls import link_tool_calls, problem
 
 SCHEMAS = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "number"}}}}
 
@@ -33,3 +33,13 @@ def test_empty_tables(spark):
     calls = spark.createDataFrame([], "conv_id long, turn long, call_id string, name string, arguments string")
     results = spark.createDataFrame([], "conv_id long, turn long, call_id string, result string")
     assert link_tool_calls(calls, results, SCHEMAS).count() == 0
+
+
+def test_items_enum_and_additional_properties():
+    schema = {"type": "object", "additionalProperties": False, "properties": {
+        "unit": {"enum": ["C", 1]}, "days": {"type": "array", "items": {"type": "integer"}}}}
+    assert problem({"unit": "C", "days": [1, {"$ref": "a"}]}, schema) is None
+    assert problem({"unit": "K"}, schema) == problem({"unit": True}, schema) == "unit: not one of the allowed values"
+    assert problem({"days": [1, "2"]}, schema) == "days: 1: not of type integer"
+    assert problem({"more": {"$ref": "a"}}, schema) == "more: not allowed"
+    assert problem({"$ref": "a", "unit": "C"}, schema) == "$ref: not allowed"
