@@ -48,12 +48,8 @@ NOT_BLANK = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
-def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in a row, and where each text's words start (with the end).
-
-    Words are runs of the bytes that ``inner`` marks; A-Z are lower-cased.
-    """
-    data, bounds = text_bytes(texts)
+def word_bounds(data: np.ndarray, bounds: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end: runs of the bytes that ``inner`` marks."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = inner[data]
     starts = inside[:-1].copy()
@@ -63,7 +59,16 @@ def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndar
     ends = inside[:-1] & ~inside[1:]
     last = bounds[1:][np.diff(bounds) > 0] - 1
     ends[last] = inside[last]
-    first, final = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in a row, and where each text's words start (with the end).
+
+    Words are runs of the bytes that ``inner`` marks; A-Z are lower-cased.
+    """
+    data, bounds = text_bytes(texts)
+    first, final = word_bounds(data, bounds, inner)
     table = BYTE_VALUES.copy()
     table[65:91] = table[97:123]
     sums = np.zeros(len(data) + 1, np.uint64)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import new_workspace
-from silverline.llm import decontaminate, licenses, mixing, passages, quality, substrings, token_counts
+from silverline.llm import (
+    decontaminate, divergence, fill_middle, licenses, mixing, passages, quality, substrings, token_counts, url_filter)
 from silverline.llm import near_duplicates as near_duplicates_
 from silverline.llm import token_files as token_files_
 
@@ -16,6 +17,11 @@ from silverline.llm import token_files as token_files_
 SOURCE_WEIGHTS = (5, 2, 1)
 #: The token id that ends each document.
 END_ID = 2
+#: Hosts and paths of the crawl that people decided on: whole domains, and language sections.
+URL_RULES = (
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +95,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     found = passages.find_passages(_read(spark, folder, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return divergence.audit_sources(_read(spark, folder, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document rearranged for infilling, with a check that it can be undone."""
+    docs = fill_middle.fill_in_middle(_read(spark, folder, "documents"))
+    return docs.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page is allowed, by rule or by its words."""
+    return url_filter.judge_urls(_read(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
