@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,9 @@ def _summaries(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             text, anchor, content, _, _ = cells(*text_bytes(part.column("text")), length)
+            anchor, content = anchor.view(np.int64), content.view(np.int64)  # signed, as Spark compares them
             order = np.lexsort((content, anchor, text))
-            text, anchor, content = text[order], anchor[order].view(np.int64), content[order].view(np.int64)
+            text, anchor, content = text[order], anchor[order], content[order]
             first = np.ones(len(text), bool)
             first[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
             at = np.flatnonzero(first)
@@ -100,7 +102,11 @@ def _summaries(length: int):
 
 
 def _candidates(length: int):
-    """Runs of windows that are surely repeated, and hashes of those still to compare."""
+    """Runs of windows that are surely repeated, and hashes of those still to compare.
+
+    Windows that a task meets twice are repeated as well. One of them stays as a witness for
+    other tasks, so a common passage costs a row per task and not one per document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -115,32 +121,43 @@ def _candidates(length: int):
             order = np.argsort(wanted)
             place = np.minimum(np.searchsorted(wanted, key, sorter=order), max(len(wanted) - 1, 0))
             found = np.flatnonzero(wanted[order[place]] == key)
-            split = parts[order[place[found]]]
-            docs = part.column("doc").to_numpy()[text[found]]
-            anchor, starts, counts = anchor[found].view(np.int64), starts[found], counts[found]
-            local = starts - bounds[text[found]]
-            rows: list[tuple] = []
-            sure = split == 0
-            # They need no comparison, so any task may have them: a common anchor is dealt out.
-            rows.extend(zip(docs[sure].tolist(), anchor[sure].tolist(), (docs[sure] % 4096).tolist(), local[sure].tolist(),
-                            counts[sure].tolist(), [None] * int(sure.sum()), [None] * int(sure.sum())))
-            if not sure.all():
-                compare = hashers(data)[1]
-            for i in np.flatnonzero(~sure).tolist():
-                windows = np.arange(starts[i], starts[i] + counts[i])
-                hashes, offsets = compare(windows, windows + length), np.arange(counts[i], dtype=np.uint32)
-                if split[i] == 1:  # all windows in a row need no offsets
-                    rows.append((int(docs[i]), int(anchor[i]), 0, int(local[i]), int(counts[i]), hashes.tobytes(), None))
-                    continue
-                share = hashes % np.uint64(split[i])
-                for k in range(split[i]):
-                    if (mine := share == k).any():
-                        rows.append((int(docs[i]), int(anchor[i]), k, int(local[i]), int(counts[i]),
-                                     hashes[mine].tobytes(), offsets[mine].tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            columns = zip(*rows) if rows else [[]] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc", "anchor", "part", "start", "n", "hashes", "offsets"])
+            split, starts, counts = parts[order[place[found]]].astype(np.int64), starts[found], counts[found]
+            text, anchor = text[found], anchor[found].view(np.int64)
+
+            repeated = np.zeros(len(data) + 1, np.int64)
+            np.add.at(repeated, starts[split == 0], 1)
+            np.add.at(repeated, (starts + counts)[split == 0], -1)
+            repeated = np.cumsum(repeated) > 0
+            open_ = np.flatnonzero(split)
+            cell = np.repeat(open_, counts[open_])
+            offset = np.arange(len(cell)) - np.repeat(np.cumsum(counts[open_]) - counts[open_], counts[open_])
+            window = starts[cell] + offset
+            hashes = hashers(data)[1](window, window + length) if len(cell) else np.zeros(0, np.uint64)
+            _, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            repeated[window[times[which] > 1]] = True
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
+            at, n = edges[::2], edges[1::2] - edges[::2]
+            row = np.searchsorted(bounds, at, side="right") - 1
+            docs = part.column("doc").to_numpy()
+
+            # The witnesses, a row for each cell and task that compares them.
+            first = np.sort(first)
+            cell, offset, hashes = cell[first], offset[first], hashes[first]
+            share = (hashes % split[cell].astype(np.uint64)).astype(np.int64)
+            order = np.lexsort((offset, share, cell))
+            cell, offset, hashes, share = cell[order], offset[order], hashes[order], share[order]
+            new = np.flatnonzero((np.diff(cell, prepend=-1) != 0) | (np.diff(share, prepend=-1) != 0))
+            cuts, which = np.append(new, len(cell)), cell[new]
+            packed = [pa.Array.from_buffers(pa.large_binary(), len(new), [
+                None, pa.py_buffer(cuts * x.itemsize), pa.py_buffer(x)]).cast(pa.binary())
+                for x in (hashes, offset.astype(np.uint16))]
+            none = pa.nulls(len(at), pa.binary())
+            join = lambda one, two: pa.array(np.concatenate([one, two]).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [join(docs[row], docs[text[which]]), join(docs[row], anchor[which]), join(np.zeros(len(at)), share[new]),
+                 join(at - bounds[row], (starts - bounds[text])[which]), join(n, np.zeros(len(new))),
+                 *(pa.concat_arrays([none, x]) for x in packed)],
+                ["doc", "anchor", "part", "start", "n", "hashes", "offsets"])
 
     return run
 
@@ -150,13 +167,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in groups(batches, "anchor", "part", rows=2000):
         docs, starts, counts = (table.column(c).to_numpy() for c in ("doc", "start", "n"))
         sure = table.column("hashes").is_null().to_numpy()
-        open_ = np.flatnonzero(~sure)
-        packed = table.column("hashes").drop_null().to_pylist()
-        hashes = np.frombuffer(b"".join(packed), np.uint64)
-        given = [x for x, known in zip(table.column("offsets").to_pylist(), sure) if not known]
-        offsets = np.frombuffer(b"".join(
-            np.arange(len(h) // 8, dtype=np.uint32).tobytes() if x is None else x for h, x in zip(packed, given)), np.uint32)
-        row = np.repeat(open_, [len(x) // 8 for x in packed])
+        hashes = np.frombuffer(b"".join(table.column("hashes").drop_null().to_pylist()), np.uint64)
+        offsets = np.frombuffer(b"".join(table.column("offsets").drop_null().to_pylist()), np.uint16)
+        sizes = pc.fill_null(pc.binary_length(table.column("hashes")), 0).to_numpy() // 8
+        row = np.repeat(np.arange(len(sizes)), sizes)
         keyed = hashes + mix(table.column("anchor").to_numpy().view(np.uint64), 4)[row]
         _, which, times = np.unique(keyed, return_inverse=True, return_counts=True)
         again = times[which] > 1
@@ -187,7 +201,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         F.collect_set(F.struct("anchor", "parts")).alias("anchors"))
     return (
         docs.join(wanted, "doc").select("id", "doc", "text", "anchors")
-        .mapInArrow(_candidates(length), "doc bigint, anchor bigint, part int, start bigint, n bigint, "
+        .mapInArrow(_candidates(length), "doc bigint, anchor bigint, part bigint, start bigint, n bigint, "
                                          "hashes binary, offsets binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
         .mapInArrow(_repeated, "doc bigint, start bigint, n bigint")
