@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,8 @@ class Bronze:
 
     By default each feed is one Parquet table ``<root>/<feed>.parquet`` with a
     ``batch`` column. Feeds given a ``FolderLayout`` are read from their delivery
-    folders instead, with ``batch`` taken from the folder of each file.
+    folders instead, with ``batch`` taken from the folder of each file. ``within`` can
+    name the only delivery folders that count.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -82,18 +84,18 @@ class Bronze:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layouts = dict(layouts or {})
+        self.within: set[str] | None = None
+        #: Feeds that lie elsewhere than under the root, by name.
+        self.folders: dict[str, str] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return self.folders.get(name) or (f"{self.root}/{name}" if name in self.layouts else f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        layout = self.layouts.get(name)
-        if layout is None:
-            return self.spark.read.parquet(self.path(name))
-        from silverline.sources.files import read_delivery_folders
-
-        return read_delivery_folders(self.spark, f"{self.root}/{name}", layout.fmt, layout.ddl,
-                                     layout.header, layout.tag, dict(layout.options))
+        if name in self.layouts:
+            return self.only(name, self.batches(name))
+        rows = self.spark.read.parquet(self.path(name))
+        return rows if self.within is None else rows.where(rows["batch"].isin(sorted(self.within)))
 
     def batches(self, name: str) -> list[str]:
         """The delivery folders a feed has rows in, in order."""
@@ -103,29 +105,28 @@ class Bronze:
             return sorted(r[0] for r in rows)
         from silverline.sources.files import list_delivery_folders
 
-        return list_delivery_folders(self.spark, f"{self.root}/{name}", tag=layout.tag is not None)
+        found = list_delivery_folders(self.spark, self.path(name), tag=layout.tag is not None)
+        return [b for b in found if self.within is None or b in self.within]
 
-    def pending(self, name: str, lo: str | None, hi: str) -> DataFrame:
-        """The feed's rows of the batches after ``lo`` (None: from the start) up to ``hi``.
+    def only(self, name: str, batches: Sequence[str]) -> DataFrame:
+        """The feed's rows of the given delivery folders.
 
         Folder-laid feeds read only those folders; table feeds filter on ``batch``
         (pushed down to the Parquet scan).
         """
-        from pyspark.sql import functions as F
-
         layout = self.layouts.get(name)
         if layout is None:
-            cond = F.col("batch") <= F.lit(hi)
-            if lo is not None:
-                cond = cond & (F.col("batch") > F.lit(lo))
-            return self.table(name).where(cond)
+            rows = self.spark.read.parquet(self.path(name))
+            return rows.where(rows["batch"].isin(list(batches)))
+        from silverline.schemas import struct_type
         from silverline.sources.files import read_delivery_folders
 
-        wanted = [b for b in self.batches(name) if (lo is None or b > lo) and b <= hi]
-        if not wanted:
-            return self.table(name).limit(0)
-        return read_delivery_folders(self.spark, f"{self.root}/{name}", layout.fmt, layout.ddl,
-                                     layout.header, layout.tag, dict(layout.options), wanted)
+        if not batches and layout.ddl:
+            columns = [layout.ddl, "batch STRING", *([f"{layout.tag} STRING"] if layout.tag else [])]
+            return self.spark.createDataFrame([], struct_type(", ".join(columns)))
+
+        return read_delivery_folders(self.spark, self.path(name), layout.fmt, layout.ddl, layout.header,
+                                     layout.tag, dict(layout.options), list(batches))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:

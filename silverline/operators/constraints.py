@@ -4,12 +4,13 @@ checked on DataFrames, rejecting a whole batch on any violation.
 Rules that look only inside a batch (NULLs, lengths, repeats) are evaluated for
 all batches at once with grouped aggregates. Rules against the table (a key or
 email already present) depend on which earlier batches were accepted, so they are
-reduced to "batch x conflicts with earlier batch y" pairs in one distributed
-self-join; the accept/reject walk then runs over those few pairs per batch.
+reduced to pairs "batch x shares a value with earlier batch y"; the accept/reject
+walk then runs over those few pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -73,44 +74,50 @@ def append_constrained(target: DataFrame, batch: DataFrame, c: Constraints) -> t
     return target.unionByName(batch.select(*target.columns)), None
 
 
-def replay_constrained_appends(rows: DataFrame, c: Constraints, batch_col: str = "batch"
+def clashing_batches(rows: DataFrame, c: Constraints, batch_col: str = "batch") -> DataFrame:
+    """Pairs of batches that share a key or unique value: ``batch``, ``earlier``, ``rule``.
+
+    Values are first reduced to the sets of batches they occur in. Few sets differ, so a
+    value that every batch repeats costs no more than any other.
+    """
+    pairs = None
+    for col in (c.key, *c.unique):
+        sets = rows.where(F.col(col).isNotNull()).groupBy(col).agg(
+            F.array_sort(F.collect_set(batch_col)).alias("held")).where(F.size("held") > 1).select("held").distinct()
+        found = sets.select("held", F.explode("held").alias("batch")).select(
+            "batch", F.explode(F.filter("held", lambda b: b < F.col("batch"))).alias("earlier")).distinct()
+        found = found.withColumn("rule", F.lit(f"existing_{col}"))
+        pairs = found if pairs is None else pairs.union(found)
+    return pairs
+
+
+def replay_constrained_appends(rows: DataFrame, c: Constraints, batch_col: str = "batch", held: Collection[str] = ()
                                ) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """The table after applying every batch in folder order to an empty table.
+    """The table after applying every batch in folder order.
 
-    Returns the accepted rows (batch column kept) and ``(batch, rule)`` for each
-    rejected batch. Batch-local rules come from one aggregate over all batches. A
-    batch can clash with the table only if it carries a key or unique value first
-    delivered in an earlier batch; only those batches are checked, in order, each
-    with a semi join against the rows of the batches accepted before it.
+    Batches in ``held`` are in the table already. Returns the accepted rows (batch column
+    kept) and ``(batch, rule)`` for each rejected batch. One job finds the rules that
+    batches break by themselves and the clashes between batches; which batch is accepted
+    then follows from these few pairs.
     """
-    local = row_violations(rows, c, batch_col).groupBy(batch_col).agg(F.min("rule").alias("rule"))
-    local_bad = {r[batch_col]: r["rule"] for r in local.collect()}
-    cols = (c.key, *c.unique)
-    suspects: set[str] = set()
-    for col in cols:
-        vals = rows.where(F.col(col).isNotNull()).select(batch_col, col).distinct()
-        first = vals.groupBy(col).agg(F.min(batch_col).alias("_first"))
-        later = vals.join(first, col).where(F.col(batch_col) > F.col("_first"))
-        suspects.update(r[0] for r in later.select(batch_col).distinct().collect())
-    batches = sorted(r[0] for r in rows.select(batch_col).distinct().collect())
-    accepted: list[str] = []
-    rejected: list[tuple[str, str]] = []
-    for b in batches:
-        if b in local_bad:
-            rejected.append((b, local_bad[b]))
-            continue
-        if b in suspects and accepted:
-            mine = rows.where(F.col(batch_col) == F.lit(b))
-            table = rows.where(F.col(batch_col).isin(accepted))
-            rule = None
-            for col in cols:
-                hit = mine.select(col).join(table.select(col), col, "left_semi").limit(1).count()
-                if hit:
-                    rule = f"existing_{col}"
-                    break
-            if rule is not None:
-                rejected.append((b, rule))
-                continue
-        accepted.append(b)
-    kept = rows.where(F.col(batch_col).isin(accepted)) if accepted else rows.limit(0)
-    return kept, rejected
+    local = row_violations(rows.where(~F.col(batch_col).isin(list(held))), c, batch_col).groupBy(
+        F.col(batch_col).alias("batch")).agg(F.min("rule").alias("rule"))
+    every = rows.select(F.col(batch_col).alias("batch")).distinct()
+    none = F.lit(None).cast("string")
+    facts = every.select("batch", none.alias("earlier"), none.alias("rule")).union(
+        local.select("batch", none, "rule")).union(clashing_batches(rows, c, batch_col)).collect()
+    broken = {r.batch: r.rule for r in facts if r.rule and r.earlier is None}
+    clashes: dict[str, dict[str, set[str]]] = {}
+    for r in facts:
+        if r.earlier is not None:
+            clashes.setdefault(r.batch, {}).setdefault(r.rule, set()).add(r.earlier)
+    accepted, rejected = set(held), []
+    for batch in sorted({r.batch for r in facts} - accepted):
+        found = clashes.get(batch, {})
+        existing = (f"existing_{col}" for col in (c.key, *c.unique))
+        rule = broken.get(batch) or next((x for x in existing if found.get(x, set()) & accepted), None)
+        if rule:
+            rejected.append((batch, rule))
+        else:
+            accepted.add(batch)
+    return rows.where(F.col(batch_col).isin(sorted(accepted))), rejected

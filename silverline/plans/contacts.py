@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.config import Bronze
+from silverline.config import Bronze, new_workspace
 from silverline.functions import batch_time
 from silverline.operators.constraints import (
     Constraints,
-    append_constrained,
     replay_constrained_appends,
     with_repeat_counts,
 )
 from silverline.schemas import CONTACTS
-from silverline.sinks.tables import TableStore
+from silverline.sinks.changes import ChangeTables
 
 CONTACT_RULES = Constraints(
     key="id",
@@ -35,44 +34,45 @@ def with_defaults(rows: DataFrame) -> DataFrame:
         "updated", F.coalesce("updated", t))
 
 
-CONTACTS_TABLE = "contacts"
+def load_contacts(tables: ChangeTables, feed: DataFrame) -> None:
+    """Appends every new batch of the feed that breaks no rule to the table ``contacts``.
 
-
-def load_contacts_batch(store: TableStore, rows: DataFrame, batch: str) -> str | None:
-    """The daily load: appends one delivery to the contacts table if it breaks no rule.
-
-    The batch is checked against its own rows and the table, then appended as one
-    all-or-nothing commit; a rejected batch leaves the table as it was. Returns the
-    rule broken, or None when the batch was appended. A batch the table already
-    holds is not applied again.
+    Batches are judged in folder order against their own rows and the table. The accepted
+    ones are written and recorded in one step, all or nothing; rejected ones are listed in
+    the table ``contacts_rejected`` with the first rule they broke. A batch that was judged
+    before is not applied again.
     """
-    if store.head(CONTACTS_TABLE) is None:
-        store.bootstrap(CONTACTS_TABLE, CONTACTS, append=True)
-    held = store.last_batch(CONTACTS_TABLE)
-    if held is not None and held >= batch:
-        return None
-    current = store.read(CONTACTS_TABLE, CONTACTS)
-    typed = with_defaults(rows).select(*current.columns)
-    _, rule = append_constrained(current, typed, CONTACT_RULES)
-    if rule is None:
-        store.append(CONTACTS_TABLE, typed, batch, CONTACTS)
-    else:
-        store.advance(CONTACTS_TABLE, batch, rejected=rule)
-    return rule
+    record = tables.record("contacts")
+    judged = record.get("folders", [])
+    new = with_defaults(feed).where(~F.col("batch").isin(judged))
+    held = tables.read("contacts", CONTACTS)
+    kept, rejected = replay_constrained_appends(
+        held.unionByName(new.select(*held.columns)), CONTACT_RULES, held=record.get("filled", ()))
+    arrived = sorted(r[0] for r in new.select("batch").distinct().collect())
+    refused = {b for b, _ in rejected}
+    accepted = [b for b in arrived if b not in refused]
+    if rejected:
+        rows = tables.spark.createDataFrame(rejected, "batch STRING, rule STRING")
+        tables.write("contacts_rejected", rows.coalesce(1), sorted(refused))
+    if arrived:
+        rows = kept.where(F.col("batch").isin(accepted))
+        tables.write("contacts", rows, accepted, folders=sorted({*judged, *arrived}))
+
+
+def _loaded(spark: SparkSession, bronze_dir: str) -> ChangeTables:
+    tables = ChangeTables(spark, new_workspace(spark, "contacts"))
+    load_contacts(tables, Bronze(spark, bronze_dir).crm_contacts)
+    return tables
 
 
 def contacts_constrained_append(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The contacts table after appending every batch that breaks no rule."""
-    rows = with_defaults(Bronze(spark, bronze_dir).crm_contacts)
-    kept, _ = replay_constrained_appends(rows, CONTACT_RULES)
-    return kept.select("id", "first_name", "last_name", "email", "created", "updated")
+    return _loaded(spark, bronze_dir).read("contacts", CONTACTS).drop("batch")
 
 
 def contacts_rejected_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Each rejected contact batch with the (first) rule it broke."""
-    rows = with_defaults(Bronze(spark, bronze_dir).crm_contacts)
-    _, rejected = replay_constrained_appends(rows, CONTACT_RULES)
-    return spark.createDataFrame(rejected, "batch STRING, rule STRING")
+    """Each rejected contact batch with the (first) rule it broke, as the load reported it."""
+    return _loaded(spark, bronze_dir).read("contacts_rejected", "rule STRING").select("batch", "rule")
 
 
 def contacts_violation_report(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ from silverline.plans.jobs import STEP_ORDER, SilverJobs, StopRequested
 from silverline.sources.messages import quarantined_messages
 
 
-def _jobs(spark: SparkSession, bronze_dir: str, lake_root: str | None = None) -> SilverJobs:
-    """Jobs over a lakehouse of their own, catalogued in a database named after it."""
+def open_lakehouse(spark: SparkSession, bronze_dir: str, lake_root: str | None = None) -> SilverJobs:
+    """Jobs over a lakehouse of their own (a new one by default), catalogued in a database
+    named after it."""
     root = lake_root or new_workspace(spark, "lake")
     return SilverJobs(spark, bronze_dir, root, database=_database_for(root))
 
@@ -29,7 +30,7 @@ def _database_for(root: str) -> str:
 
 
 def _catch_up(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
-    jobs = _jobs(spark, bronze_dir)
+    jobs = open_lakehouse(spark, bronze_dir)
     jobs.catch_up([table])
     return jobs.read(table)
 
@@ -76,14 +77,14 @@ def silver_ecommerce_by_order(spark: SparkSession, bronze_dir: str) -> DataFrame
 
 def orphan_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Current store orders whose product id is NOT IN the current product ids."""
-    jobs = _jobs(spark, bronze_dir)
+    jobs = open_lakehouse(spark, bronze_dir)
     jobs.catch_up(["store_orders", "products", "orphan_orders"])
     return jobs.read("orphan_orders")
 
 
 def silver_refresh_all(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every batch applied to every silver table in order; row count per table."""
-    jobs = _jobs(spark, bronze_dir)
+    jobs = open_lakehouse(spark, bronze_dir)
     return jobs.refresh()
 
 
@@ -113,6 +114,21 @@ def silver_resume_after_stop(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return refresh_with_restart(spark, bronze_dir, None, STEP_ORDER[3])
 
 
+def late_folder_backfill(spark: SparkSession, bronze_dir: str, folder: str = "2024/02/15/09") -> DataFrame:
+    """One delivery folder applied after all others, and the rows it added and removed per table."""
+    jobs = open_lakehouse(spark, bronze_dir)
+    jobs.catch_up(STEP_ORDER, within=[b for b in jobs.batches() if b != folder])
+    return jobs.apply_folder(folder)
+
+
+def silver_merge_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Keys that every delivery inserted, updated and deleted in each merged table."""
+    tables = [t for t in STEP_ORDER if t != "orphan_orders"]
+    jobs = open_lakehouse(spark, bronze_dir)
+    jobs.catch_up(tables)
+    return jobs.merge_history(tables)
+
+
 def store_orders_as_of(spark: SparkSession, bronze_dir: str, as_of: str = "2024/02/15/09") -> DataFrame:
     """Store orders as they stood right after the batch folder ``as_of``."""
     b = Bronze(spark, bronze_dir)

@@ -15,6 +15,7 @@ from silverline.functions import COUNTRY_ALIASES, normalize_email, parse_date_md
 from silverline.functions.dates import batch_date
 from silverline.operators.history import as_of_join
 from silverline.plans import silver as S
+from silverline.sources.messages import field_types
 
 BATCHED_FEEDS = (
     "store_customer_feed", "store_order_feed", "product_feed", "rate_feed", "ip_range_feed",
@@ -189,3 +190,36 @@ def ip_range_compaction(spark: SparkSession, bronze_dir: str) -> DataFrame:
         F.min("ip1").alias("run_start"), F.max("ip2").alias("run_end"),
         F.count(F.lit(1)).alias("ranges"),
     ).drop("_run")
+
+
+def ecomm_schema_drift(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Which fields e-commerce messages carry, and as which JSON type."""
+    return field_types(Bronze(spark, bronze_dir).ecomm_message)
+
+
+def order_feed_reconciliation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """What became of every delivered store order record, counted per batch and outcome.
+
+    ``no_rate`` (its currency has no rate), ``tombstone``, ``deleted`` (the order no longer
+    exists), ``current`` (it is the order's row; one of equal records counts) or
+    ``replaced``. Records are counted per order and batch first, so no single record
+    must be followed through the merge.
+    """
+    b = Bronze(spark, bronze_dir)
+    records = b.store_order_feed.select("order_number", "currency", "order_mode", "batch")
+    rated = as_of_join(records, S.rate_versions(b.rate_feed), ["currency"], ["currency_name"], "batch", how="left")
+    has_rate, is_tombstone = F.col("currency_name").isNotNull(), F.coalesce(F.col("order_mode") == S.TOMBSTONE, F.lit(False))
+    per_order = rated.groupBy("order_number", "batch").agg(
+        F.count_if(~has_rate).alias("no_rate"), F.count_if(has_rate & is_tombstone).alias("tombstone"),
+        F.count_if(has_rate & ~is_tombstone).alias("sales"))
+    # An order's last batch with a rate decides; within it a tombstone comes last.
+    orders = Window.partitionBy("order_number")
+    last = F.max(F.when(F.col("tombstone") + F.col("sales") > 0, F.struct("batch", (F.col("tombstone") > 0).alias("gone")))).over(orders)
+    known, exists = F.col("order_number").isNotNull(), ~F.col("last.gone")
+    current = F.when(~known, F.col("sales")).when(exists & (F.col("last.batch") == F.col("batch")), 1).otherwise(0)
+    deleted = F.when(known & ~exists, F.col("sales")).otherwise(0)
+    counts = per_order.withColumn("last", last).withColumns({"current": current, "deleted": deleted}).withColumn(
+        "replaced", F.col("sales") - F.col("current") - F.col("deleted"))
+    outcomes = ("no_rate", "tombstone", "deleted", "current", "replaced")
+    return counts.groupBy("batch").agg(*(F.sum(o).alias(o) for o in outcomes)).unpivot(
+        "batch", list(outcomes), "outcome", "records").where("records > 0")

@@ -1,6 +1,10 @@
 """Reference SQL (DuckDB dialect) for the feed quality reports."""
 
-from silverline.plans.oracle_sql import SILVER_GEOLOCATION_SQL
+from silverline.plans.oracle_sql import (
+    ORDERS_REJECTED_UNKNOWN_CURRENCY_SQL,
+    SILVER_GEOLOCATION_SQL,
+    SILVER_STORE_ORDERS_SQL,
+)
 
 _FEEDS = ("store_customer_feed", "store_order_feed", "product_feed", "rate_feed", "ip_range_feed",
           "web_log_feed", "ecomm_message", "crm_contacts")
@@ -112,3 +116,42 @@ s AS (
 SELECT country_code, min(ip1) AS run_start, max(ip2) AS run_end, count(*) AS ranges
 FROM r GROUP BY country_code, run
 """
+
+ECOMM_SCHEMA_DRIFT_SQL = """
+WITH m AS (
+  SELECT batch, CAST(decode(body) AS JSON) AS j FROM ecomm_message
+  WHERE json_valid(decode(body)) AND json_type(decode(body)) = 'OBJECT' AND json_type(decode(body), '$.data') = 'OBJECT'
+), x AS (
+  SELECT unnest(['customer_name', 'address', 'city', 'country', 'currency', 'email', 'order_date', 'order_mode',
+    'order_number', 'phone', 'postalcode', 'product_name', 'sale_price']) AS field
+), k AS (SELECT batch, j, unnest(list_distinct(json_keys(j, '$.data'))) AS field FROM m),
+t AS (
+  SELECT field, batch, CASE json_type(j->'data'->field) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type FROM k
+  UNION ALL
+  SELECT field, batch, 'absent' FROM m, x WHERE NOT list_contains(json_keys(j, '$.data'), field)
+)
+SELECT field, json_type, field IN (FROM x) AS expected, count(*) AS messages, min(batch) AS first_batch, max(batch) AS last_batch
+FROM t GROUP BY ALL
+"""
+
+ORDER_FEED_RECONCILIATION_SQL = f"""
+WITH o AS ({SILVER_STORE_ORDERS_SQL}), r AS ({ORDERS_REJECTED_UNKNOWN_CURRENCY_SQL}),
+all_rows AS (SELECT batch, count(*) AS n FROM store_order_feed GROUP BY batch),
+no_rate AS (SELECT batch, count(*) AS n FROM r GROUP BY batch),
+rated AS (
+  SELECT f.* FROM store_order_feed f
+  WHERE f.currency = 'USD' OR EXISTS (SELECT 1 FROM rate_feed x WHERE x.folder_code = f.currency AND x.batch <= f.batch)
+),
+parts AS (
+  SELECT batch, 'no_rate' AS outcome, n AS records FROM no_rate
+  UNION ALL SELECT batch, 'tombstone', count(*) FROM rated WHERE order_mode = 'DELETE' GROUP BY batch
+  UNION ALL SELECT batch, 'deleted', count(*) FROM rated
+    WHERE order_mode IS DISTINCT FROM 'DELETE' AND order_number NOT IN (SELECT order_number FROM o) GROUP BY batch
+  UNION ALL SELECT strftime(updated_at, '%Y/%m/%d/%H'), 'current', count(*) FROM o GROUP BY 1
+)
+SELECT * FROM parts
+UNION ALL
+SELECT a.batch, 'replaced', a.n - coalesce(sum(p.records), 0)::BIGINT AS records
+FROM all_rows a LEFT JOIN parts p ON a.batch = p.batch GROUP BY a.batch, a.n HAVING records > 0
+"""

@@ -1,29 +1,31 @@
-"""The silver curation jobs: apply bronze batches to the silver tables.
-
-``SilverJobs`` owns one lakehouse: a ``TableStore`` of silver tables and an
-exceptions folder. Each step brings one table from the batch it holds (``lo``) to
-a later batch (``hi``) in a single plan and a single all-or-nothing write:
-
-* ``refresh`` applies the batches in folder order to every table. Orders, logs
-  and e-commerce use the rates and ranges in force at their batch, which are the
-  currency and geolocation tables as of that batch, taken from one validity-
-  interval copy per run; so each table's chain of batches depends only on itself,
-  the chains run side by side, and the orphan orders of a batch wait for that
-  batch's orders and products. A table that already holds a batch is skipped,
-  so a stopped run restarts where it stopped without applying any batch twice.
-* ``catch_up`` brings tables straight to the newest batch with one write each;
-  the result is the same table (merges replace whole rows), at a fraction of the
-  cost, which is what a backfill wants.
+"""The silver curation jobs: apply delivered folders to the silver tables.
+
+``SilverJobs`` owns one lakehouse. Each silver table is a ``ChangeTables`` table: the
+curated rows of every delivery, one partition each, from which reading takes the last row
+per key. So a step curates the rows of the folders it applies and writes those partitions,
+whatever the size of the table:
+
+* ``refresh`` applies the folders in order, one write per table and folder. Orders, logs
+  and e-commerce use the rates and ranges in force at their own folder, so each table's
+  chain depends only on the feeds and the chains run side by side.
+* ``catch_up`` applies all new folders of a table in one write: a backfill.
+* ``apply_folder`` applies one named folder, late or corrected, and reports what changed.
+
+Each table records the folders of every feed it was built from. A folder that arrives after
+later ones replaces or adds its own partition; where later rows depend on it (sales on
+rates, log rows on ranges and on addresses seen before), their partitions are written
+again as well. A stopped run repeats only the write it was in.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.config import Bronze
@@ -40,72 +42,83 @@ from silverline.schemas import (
     SILVER_PRODUCTS,
     column_names,
 )
-from silverline.sinks.tables import TableStore
+from silverline.sinks.changes import ChangeTables
 from silverline.sources.messages import quarantined_messages
 
+
+@dataclass(frozen=True)
+class SilverTable:
+    """A silver table: its columns, and how its current rows follow from the changes.
+
+    The last change per ``key`` counts: the latest folder, then the greatest ``order``.
+    Rows without a key are all kept, and so are all rows of a table without one. ``extra``
+    columns are stored only for the order. ``feeds`` names the feed whose rows the table
+    holds, then those that the rows depend on.
+    """
+
+    ddl: str
+    feeds: tuple[str, ...]
+    key: str | None = None
+    order: tuple[str, ...] = ()
+    extra: str | None = None
+    tombstones: bool = False
+
+    @property
+    def stored(self) -> str:
+        return f"{self.ddl}, {self.extra}" if self.extra else self.ddl
+
+
+_MODE_ORDER = f"CASE order_mode WHEN 'NEW' THEN 0 WHEN '{S.TOMBSTONE}' THEN 2 ELSE 1 END"
+_SALES = {"extra": "sequence_number BIGINT", "order": ("sequence_number",)}
+
+TABLES = {
+    "currency": SilverTable(SILVER_CURRENCY, ("rate_feed",), "currency_name"),
+    "geolocation": SilverTable(SILVER_GEOLOCATION, ("ip_range_feed",), "ip1"),
+    "store_customers": SilverTable(SILVER_CUSTOMERS, ("store_customer_feed",), "email",
+                                   ("source_updated_at", "customer_id"), "source_updated_at TIMESTAMP"),
+    "products": SilverTable(SILVER_PRODUCTS, ("product_feed",), "product_id",
+                            ("source_updated_at", "product_name", "product_category"), "source_updated_at TIMESTAMP"),
+    "store_orders": SilverTable(SILVER_ORDERS, ("store_order_feed", "rate_feed"), "order_number", (_MODE_ORDER,),
+                                tombstones=True),
+    "logs": SilverTable(SILVER_LOGS, ("web_log_feed", "ip_range_feed")),
+    "ecommerce": SilverTable(SILVER_ECOMMERCE, ("ecomm_message", "rate_feed"), "email", **_SALES),
+    "ecommerce_by_order_number": SilverTable(SILVER_ECOMMERCE, ("ecomm_message", "rate_feed"), "order_number",
+                                             tombstones=True, **_SALES),
+    "orphan_orders": SilverTable(SILVER_ORDERS, ("store_order_feed", "rate_feed", "product_feed")),
+}
+
 STEP_ORDER = (
     "currency", "geolocation", "store_customers", "products",
     "store_orders", "logs", "ecommerce", "orphan_orders",
 )
-
 EXTRA_TABLES = ("ecommerce_by_order_number",)
 
-# Insert-only tables grow by appended folders instead of being rewritten.
-APPEND_ONLY = ("logs",)
-
-# The feed whose deliveries change each table; a batch without rows in it leaves
-# the table as it is (orphan orders are written for every batch).
-CHANGED_BY = {
-    "currency": "rate_feed",
-    "geolocation": "ip_range_feed",
-    "store_customers": "store_customer_feed",
-    "products": "product_feed",
-    "store_orders": "store_order_feed",
-    "logs": "web_log_feed",
-    "ecommerce": "ecomm_message",
-    "ecommerce_by_order_number": "ecomm_message",
-}
-
-FEEDS_OF = {
-    "ecommerce_by_order_number": ("ecomm_message", "rate_feed"),
-    "currency": ("rate_feed",),
-    "geolocation": ("ip_range_feed",),
-    "store_customers": ("store_customer_feed",),
-    "products": ("product_feed",),
-    "store_orders": ("store_order_feed", "rate_feed"),
-    "logs": ("web_log_feed", "ip_range_feed"),
-    "ecommerce": ("ecomm_message", "rate_feed"),
-    "orphan_orders": ("store_order_feed", "rate_feed", "product_feed"),
-}
-
 
 class StopRequested(RuntimeError):
     """Raised by a stop hook to interrupt a refresh at a chosen point."""
 
 
-def _tag(df: DataFrame, **cols) -> DataFrame:
-    for name, col in cols.items():
-        df = df.withColumn(name, col)
-    return df
-
-
 class SilverJobs:
     def __init__(self, spark: SparkSession, bronze_dir: str, lake_root: str,
                  database: str | None = None,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 layouts: dict | None = None, compact_after: int = 64):
+                 layouts: dict | None = None):
         self.spark = spark
         self.bronze = Bronze(spark, bronze_dir, layouts)
         self.root = lake_root.rstrip("/")
-        self.store = TableStore(spark, f"{self.root}/silver", database)
-        self.exceptions = f"{self.root}/exceptions"
+        self.tables = ChangeTables(spark, f"{self.root}/silver")
+        self.exceptions = ChangeTables(spark, f"{self.root}/exceptions")
+        self.database = database
         self.max_broadcast_rows = max_broadcast_rows
-        self.compact_after = compact_after
-        self._reference: dict[str, tuple[DataFrame, bool]] = {}
         self._lock = threading.RLock()
-        self.persist_reference = True
+        self._start()
+
+    def _start(self, within: Collection[str] | None = None, keep_reference: bool = True) -> None:
+        """Forgets what an earlier run knew about the feeds: new folders may have arrived."""
+        self.bronze.within = None if within is None else set(within)
+        self._reference: dict[str, tuple[DataFrame, bool]] = {}
         self._deliveries: dict[str, list[str]] = {}
-        self._rebuilding: set[str] = set()
+        self._keep_reference = keep_reference
 
     # ------------------------------------------------------------ reference data
     def reference(self, item: str) -> tuple[DataFrame, bool]:
@@ -117,211 +130,144 @@ class SilverJobs:
         once and skips writing them.
         """
         with self._lock:
-            return self._reference_locked(item)
-
-    def _reference_locked(self, item: str) -> tuple[DataFrame, bool]:
-        if item not in self._reference:
-            path = f"{self.root}/_reference/{item}-{uuid.uuid4().hex[:12]}"
-            if item == "rates":
-                df = S.rate_versions(self.bronze.rate_feed)
-                if self.persist_reference:
-                    df.write.parquet(path)
-                    df = self.spark.read.parquet(path)
-                small = df.count() <= self.max_broadcast_rows
-            else:
-                df = S.range_versions(self.bronze.ip_range_feed)
-                if self.persist_reference:
+            if item not in self._reference:
+                df = S.rate_versions(self.bronze.rate_feed) if item == "rates" else S.range_versions(self.bronze.ip_range_feed)
+                if self._keep_reference:
+                    path = f"{self.root}/_reference/{item}-{uuid.uuid4().hex[:12]}"
                     df.write.parquet(path)
                     df = self.spark.read.parquet(path)
-                bits = 20
-                valid = df.where(F.col("ip1").isNotNull() & F.col("ip2").isNotNull()
-                                 & (F.col("ip1") <= F.col("ip2")))
-                exploded = valid.agg(F.sum(
-                    F.shiftright("ip2", bits) - F.shiftright("ip1", bits) + 1)).first()[0] or 0
-                small = exploded <= self.max_broadcast_rows
-            self._reference[item] = (df, small)
-        return self._reference[item]
+                if item == "rates":
+                    size = df.count()
+                else:  # a range counts once for each of the blocks that a range join splits it into
+                    blocks = F.shiftright("ip2", 20) - F.shiftright("ip1", 20) + 1
+                    size = df.where("ip1 <= ip2").agg(F.sum(blocks)).first()[0] or 0
+                self._reference[item] = (df, size <= self.max_broadcast_rows)
+            return self._reference[item]
 
     def deliveries(self, feed: str) -> list[str]:
-        """The batch folders a feed has rows in (one aggregate per feed and run)."""
+        """The batch folders a feed has rows in (looked up once per feed and run)."""
         with self._lock:
             if feed not in self._deliveries:
                 self._deliveries[feed] = self.bronze.batches(feed)
             return self._deliveries[feed]
 
     # ------------------------------------------------------------ steps
-    def step_currency(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self._current("currency", SILVER_CURRENCY), batch=F.lit(""))
-        pending = S.currency_changes(self.bronze.pending("rate_feed", lo, hi)).withColumn(
-            "updated_at", S.batch_time("batch"))
-        state = latest_per_key(cur.unionByName(pending), ["currency_name"], [F.col("batch")])
-        return state.select(*column_names(SILVER_CURRENCY))
+    # Each returns the rows that the given folders bring to its table, with their batch.
+    def step_currency(self, batches: list[str]) -> DataFrame:
+        return S.currency_changes(self.bronze.only("rate_feed", batches)).withColumn("updated_at", S.batch_time("batch"))
 
-    def step_geolocation(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self._current("geolocation", SILVER_GEOLOCATION), batch=F.lit(""))
-        pending = S.geolocation_changes(self.bronze.pending("ip_range_feed", lo, hi)).withColumn(
+    def step_geolocation(self, batches: list[str]) -> DataFrame:
+        return S.geolocation_changes(self.bronze.only("ip_range_feed", batches)).withColumn(
             "updated_at", S.batch_time("batch"))
-        state = latest_per_key(cur.unionByName(pending), ["ip1"], [F.col("batch")])
-        return state.select(*column_names(SILVER_GEOLOCATION))
-
-    def step_store_customers(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self._current("store_customers", SILVER_CUSTOMERS), batch=F.lit(""),
-                   source_updated_at=F.lit(None).cast("timestamp"))
-        pending = S.curate_customers(self.bronze.pending("store_customer_feed", lo, hi))
-        state = latest_per_key(
-            cur.unionByName(pending), ["email"],
-            [F.col("batch"), F.col("source_updated_at"), F.col("customer_id")],
-        )
-        return state.select(*column_names(SILVER_CUSTOMERS))
-
-    def step_products(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self._current("products", SILVER_PRODUCTS), batch=F.lit(""),
-                   source_updated_at=F.lit(None).cast("timestamp"))
-        pending = self.bronze.pending("product_feed", lo, hi).select(
-            "product_id", "product_name", "product_category",
-            S.batch_time("batch").alias("updated_at"), "batch",
-            F.col("updated_at").alias("source_updated_at"),
-        )
-        state = latest_per_key(
-            cur.unionByName(pending), ["product_id"],
-            [F.col("batch"), F.col("source_updated_at"), F.col("product_name"),
-             F.col("product_category")],
-        )
-        return state.select(*column_names(SILVER_PRODUCTS))
-
-    def step_store_orders(self, lo: str | None, hi: str) -> DataFrame:
-        cur = _tag(self._current("store_orders", SILVER_ORDERS), batch=F.lit(""))
+
+    def step_store_customers(self, batches: list[str]) -> DataFrame:
+        return S.curate_customers(self.bronze.only("store_customer_feed", batches))
+
+    def step_products(self, batches: list[str]) -> DataFrame:
+        return self.bronze.only("product_feed", batches).select(
+            "product_id", "product_name", "product_category", S.batch_time("batch").alias("updated_at"), "batch",
+            F.col("updated_at").alias("source_updated_at"))
+
+    def step_store_orders(self, batches: list[str]) -> DataFrame:
+        """Order records in US dollars; those without a rate go to the exceptions."""
         rates, small = self.reference("rates")
-        pending = self.bronze.pending("store_order_feed", lo, hi)
-        rejected = S.orders_rejected_for_currency(pending, None, rates, small)
-        rejected.write.mode("overwrite").parquet(
-            f"{self.exceptions}/orders_unknown_currency/{hi}")
-        changes = S.order_changes(pending, None, rates, small)
-        state = S.apply_order_changes(cur.unionByName(changes))
-        return state.select(*column_names(SILVER_ORDERS))
-
-    def step_logs(self, lo: str | None, hi: str) -> DataFrame:
-        """The rows to append: requests of addresses the table does not hold yet."""
-        cur = self._current("logs", SILVER_LOGS)
+        feed = self.bronze.only("store_order_feed", batches)
+        self.exceptions.write("orders_unknown_currency", S.orders_rejected_for_currency(feed, None, rates, small), batches)
+        return S.order_changes(feed, None, rates, small)
+
+    def step_logs(self, batches: list[str]) -> DataFrame:
+        """Requests of addresses that no earlier folder brought."""
         ranges, small = self.reference("ranges")
-        new = S.logs_state(self.bronze.pending("web_log_feed", lo, hi), None,
-                           ranges=ranges, broadcast=small)
-        # Only addresses of this delivery are looked up in the (large) table, so the
-        # table's address column is filtered by a semi join instead of aggregated whole.
-        arriving = new.select("remote_ip").distinct()
-        known = cur.select("remote_ip").join(arriving, "remote_ip", "left_semi")
+        feed = self.bronze.only("web_log_feed", batches)
+        new = S.log_changes(feed, ranges, small)
+        earlier = self.changes("logs").where(F.col("batch") < min(batches)).select("remote_ip")
+        if not any(b < min(batches) for b in self.tables.record("logs").get("filled", ())):
+            return new
+        # Only arriving addresses are looked up in the (large) table.
+        known = earlier.join(feed.select("remote_ip").distinct(), "remote_ip", "left_semi")
         return new.join(known, "remote_ip", "left_anti")
 
-    def step_ecommerce(self, lo: str | None, hi: str, key: str = "email",
-                       remove_tombstones: bool = False) -> DataFrame:
-        table = "ecommerce" if key == "email" else f"ecommerce_by_{key}"
-        cur = _tag(self._current(table, SILVER_ECOMMERCE), batch=F.lit(""),
-                   sequence_number=F.lit(None).cast("long"))
-        pending = self.bronze.pending("ecomm_message", lo, hi)
-        quarantined_messages(pending).write.mode("overwrite").parquet(
-            f"{self.exceptions}/ecommerce_quarantine/{hi}")
+    def step_ecommerce(self, batches: list[str]) -> DataFrame:
+        """Sales messages in US dollars; those that can't be read go to the exceptions."""
+        feed = self.bronze.only("ecomm_message", batches)
+        self.exceptions.write("ecommerce_quarantine", quarantined_messages(feed), batches)
+        return self.step_ecommerce_by_order_number(batches)
+
+    def step_ecommerce_by_order_number(self, batches: list[str]) -> DataFrame:
         rates, small = self.reference("rates")
-        changes = S.ecommerce_changes(pending, None, rates, small)
-        state = latest_per_key(cur.unionByName(changes.select(*cur.columns)), [key],
-                               [F.col("batch"), F.col("sequence_number")])
-        if remove_tombstones:
-            state = state.where(F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True)))
-        return state.select(*column_names(SILVER_ECOMMERCE))
-
-    def step_orphan_orders(self, lo: str | None, hi: str) -> DataFrame:
-        orders = self.store.read("store_orders", SILVER_ORDERS)
-        products = self.store.read("products", SILVER_PRODUCTS)
-        orphans = not_in(orders, products, "product_id", "product_id")
-        path = f"{self.exceptions}/orphan_orders/{hi}"
-        orphans.write.mode("overwrite").option("compression", "snappy").parquet(path)
-        return self.spark.read.schema(orphans.schema).parquet(path)
-
-    def step_ecommerce_by_order_number(self, lo: str | None, hi: str) -> DataFrame:
-        return self.step_ecommerce(lo, hi, key="order_number", remove_tombstones=True)
-
-    def step(self, table: str) -> Callable[[str | None, str], DataFrame]:
-        return getattr(self, f"step_{table}")
-
-    # ------------------------------------------------------------ drivers
+        return S.ecommerce_changes(self.bronze.only("ecomm_message", batches), None, rates, small)
+
+    # ------------------------------------------------------------ writing
     def batches(self, tables: Sequence[str] = STEP_ORDER) -> list[str]:
         """All delivery folders of the feeds the tables read, in order (one row per day)."""
-        feeds = sorted({f for t in tables for f in FEEDS_OF[t]})
-        return sorted({b for f in feeds for b in self.deliveries(f)})
-
-    def _delivered(self, table: str, hi: str) -> list[str]:
-        """What a table is built from up to ``hi``: its feed's folders, or those its source tables hold."""
-        feed = CHANGED_BY.get(table)
-        if feed is not None:
-            return [b for b in self.deliveries(feed) if b <= hi]
-        heads = {t: self.store.head(t) or {} for t in ("store_orders", "products")}
-        return [f"{t}:{b}" for t, head in heads.items() for b in head.get("applied", ())]
-
-    def _current(self, table: str, ddl: str) -> DataFrame:
-        """The table that a step changes; empty while it is built anew."""
-        held = self.store.read(table, ddl)
-        return held.where(F.lit(False)) if table in self._rebuilding else held
-
-    def apply(self, table: str, hi: str, again: str | None = None) -> None:
-        """Brings one table to batch ``hi`` in one commit.
-
-        Each commit lists the folders it holds. New folders are merged into the table. A
-        folder that arrives after later ones were applied, or that is named by ``again``
-        because its files were corrected, can't be merged in order any more, so the table
-        is built anew from all its folders. When nothing was delivered the commit only
-        records ``hi``; the data is not rewritten.
+        return sorted({b for t in tables for f in TABLES[t].feeds for b in self.deliveries(f)})
+
+    def _stale(self, table: str, delivered: dict[str, list[str]], again: str | None) -> list[str]:
+        """The folders of a table's own feed whose rows must be written (again)."""
+        held = self.tables.record(table).get("folders", {})
+        new = {feed: [b for b in found if b == again or b not in set(held.get(feed, ()))]
+               for feed, found in delivered.items()}
+        own, *others = TABLES[table].feeds
+        # Rates and ranges hold for all later folders, and logs depend on all earlier ones.
+        depends = [b for feed in (TABLES[table].feeds if table == "logs" else others) for b in new[feed]]
+        after = min(depends) if depends else None
+        return [b for b in delivered[own] if b in set(new[own]) or (after is not None and b >= after)]
+
+    def apply(self, table: str, hi: str, again: str | None = None, keep_old: str | None = None) -> list[str]:
+        """Brings one table to folder ``hi``; returns the folders whose rows were written.
+
+        ``again`` names a folder whose files were corrected. With ``keep_old`` the rows that
+        the write replaces are copied to that path first.
         """
-        ddl = S.TABLE_SCHEMAS[table]
-        append = table in APPEND_ONLY
-        if self.store.head(table) is None:
-            self.store.bootstrap(table, ddl, append=append)
-        held = self.store.last_batch(table)
-        hi = max(hi, held or hi)
-        applied = set(self.store.head(table).get("applied", ())) - {again}
-        delivered = self._delivered(table, hi)
-        pending = sorted(set(delivered) - applied)
-        if not pending:
-            if held != hi:
-                self.store.advance(table, hi, applied=delivered)
-            return
-        lo = max(applied, default=None)
-        rebuild = lo is not None and table in CHANGED_BY and (pending[0] < lo or again in pending)
-        if rebuild:
-            lo = None
-            self._rebuilding.add(table)
-        try:
-            changed = self.step(table)(lo, hi)
-            if append and not rebuild:
-                entry = self.store.append(table, changed, hi, ddl, applied=delivered)
-                if len(entry["locations"]) > self.compact_after:
-                    self.store.compact(table, ddl)
-            else:
-                self.store.commit(table, changed, hi, ddl, applied=delivered, append_only=append)
-        finally:
-            self._rebuilding.discard(table)
-
-    def reapply(self, batch: str, tables: Sequence[str] = STEP_ORDER) -> None:
-        """Applies one delivery folder again whose files were corrected."""
-        for table in STEP_ORDER:
-            if table in tables:
-                self.apply(table, batch, again=batch)
-        self.publish(tables)
-
-    def catch_up(self, tables: Sequence[str], hi: str | None = None) -> None:
-        """Brings the tables to batch ``hi`` (the newest by default), one write each."""
+        if table == "orphan_orders":
+            return self._apply_orphans(hi, keep_old)
+        record = self.tables.record(table)
+        hi = max(hi, record.get("batch") or hi)
+        delivered = {feed: [b for b in self.deliveries(feed) if b <= hi] for feed in TABLES[table].feeds}
+        stale = self._stale(table, delivered, again)
+        if keep_old and stale:
+            self.changes(table).where(F.col("batch").isin(stale)).write.parquet(keep_old)
+        if stale:
+            columns = [*column_names(TABLES[table].stored), "batch"]
+            rows = getattr(self, f"step_{table}")(stale).select(*columns)
+            self.tables.write(table, rows, stale, folders=delivered, batch=hi,
+                              written=record.get("written", 0) + len(stale))
+        elif record.get("folders") != delivered or record.get("batch") != hi:
+            self.tables.save_record(table, folders=delivered, batch=hi)
+        return stale
+
+    def _apply_orphans(self, hi: str, keep_old: str | None = None) -> list[str]:
+        """Writes the orders without a product, as of folder ``hi``, as that folder's exception set."""
+        record = self.tables.record("orphan_orders")
+        hi = max(hi, record.get("batch") or hi)
+        sources = ("store_orders", "products")
+        # Rows written for later folders don't matter here, but a late folder counts.
+        state = {t: [self.tables.record(t).get("written", 0), sum(b <= hi for b in self.tables.record(t).get("filled", ()))]
+                 for t in sources}
+        if record.get("sources") == state:
+            if record["batch"] != hi:
+                self.tables.save_record("orphan_orders", batch=hi)
+            return []
+        if keep_old:
+            self.changes("orphan_orders").where(F.col("batch") == record.get("at")).write.parquet(keep_old)
+        orders, products = (self.read(t, upto=hi) for t in sources)
+        orphans = not_in(orders, products, "product_id", "product_id").withColumn("batch", F.lit(hi))
+        self.tables.write("orphan_orders", orphans, [hi], batch=hi, at=hi, sources=state)
+        return [hi]
+
+    def catch_up(self, tables: Sequence[str], hi: str | None = None, within: Collection[str] | None = None) -> None:
+        """Brings the tables to batch ``hi`` (the newest by default), one write each.
+
+        ``within`` can name the only folders to take.
+        """
+        self._start(within, keep_reference=False)
         if hi is None:
             hi = self.batches(tables)[-1]
-        if not self._reference:
-            self.persist_reference = False
         for table in (*STEP_ORDER, *EXTRA_TABLES):
             if table in tables:
                 self.apply(table, hi)
         self.publish(tables)
 
-    def publish(self, tables: Sequence[str]) -> None:
-        """Points each catalog table at its newest version."""
-        for table in tables:
-            self.store.publish(table, S.TABLE_SCHEMAS[table])
-
     def refresh(self, tables: Sequence[str] = STEP_ORDER,
                 stop: Callable[[str, str], None] | None = None) -> DataFrame:
         """Applies every batch, in order, to every table; returns the row counts.
@@ -329,9 +275,10 @@ class SilverJobs:
         Each table walks the batches in order on its own thread; the orphan orders
         of a batch start once the orders and products hold it, and then the batch is
         recorded as fully applied. ``stop(batch, table)`` is called after each
-        table's commit (a hook to interrupt a run, for tests of restarts). The first
+        table's write (a hook to interrupt a run, for tests of restarts). The first
         step error stops every chain and is raised.
         """
+        self._start()
         batches = self.batches(tables)
         chains = [t for t in STEP_ORDER if t in tables and t != "orphan_orders"]
         done = {t: -1 for t in chains}
@@ -339,59 +286,111 @@ class SilverJobs:
         failed = threading.Event()
 
         def chain(table: str) -> None:
-            try:
-                for i, b in enumerate(batches):
-                    if failed.is_set():
-                        return
-                    self.apply(table, b)
-                    if stop is not None:
-                        stop(b, table)
-                    with cond:
-                        done[table] = i
-                        cond.notify_all()
-            except BaseException:
-                failed.set()
+            for i, b in enumerate(batches):
+                if failed.is_set():
+                    return
+                self.apply(table, b)
+                if stop is not None:
+                    stop(b, table)
                 with cond:
+                    done[table] = i
                     cond.notify_all()
-                raise
 
         def orphans() -> None:
-            deps = [t for t in ("store_orders", "products") if t in done]
-            try:
-                for i, b in enumerate(batches):
+            sources = [t for t in ("store_orders", "products") if t in done]
+            for i, b in enumerate(batches):
+                for needed in (sources, chains):
                     with cond:
-                        cond.wait_for(lambda: failed.is_set() or all(done[d] >= i for d in deps))
+                        cond.wait_for(lambda: failed.is_set() or all(done[t] >= i for t in needed))
                     if failed.is_set():
                         return
-                    self.apply("orphan_orders", b)
-                    if stop is not None:
-                        stop(b, "orphan_orders")
-                    with cond:
-                        cond.wait_for(lambda: failed.is_set() or all(v >= i for v in done.values()))
-                    if failed.is_set():
-                        return
-                    if (self.last_complete_batch() or "") < b:
-                        self.store.record("_refresh", b)
+                    if needed is sources:
+                        self.apply("orphan_orders", b)
+                        if stop is not None:
+                            stop(b, "orphan_orders")
+                if (self.last_complete_batch() or "") < b:
+                    self.tables.save_record("_refresh", batch=b)
+
+        def guarded(work: Callable, *args) -> None:
+            try:
+                work(*args)
             except BaseException:
                 failed.set()
                 with cond:
                     cond.notify_all()
                 raise
 
-        workers = [(chain, t) for t in chains]
-        if "orphan_orders" in tables:
-            workers.append((orphans, None))
+        workers = [(chain, t) for t in chains] + ([(orphans,)] if "orphan_orders" in tables else [])
         with ThreadPoolExecutor(max_workers=len(workers)) as pool:
-            futures = [pool.submit(fn, t) if t is not None else pool.submit(fn) for fn, t in workers]
-        errors = [f.exception() for f in futures if f.exception() is not None]
-        if errors:
-            raise errors[0]
+            futures = [pool.submit(guarded, *w) for w in workers]
+        for error in [f.exception() for f in futures]:
+            if error is not None:
+                raise error
         self.publish(tables)
         return self.row_counts(tables)
 
+    def apply_folder(self, folder: str, tables: Sequence[str] = STEP_ORDER) -> DataFrame:
+        """Applies one delivery folder, whether it is new, late or corrected, and no other.
+
+        Every table then equals that of a run with all folders in order. Returns
+        ``table_name``, ``row_count`` afterwards, and how many rows were ``added`` and
+        ``removed`` (equal rows counted, all columns compared).
+        """
+        held = {b for t in tables for found in self.tables.record(t).get("folders", {}).values() for b in found}
+        self._start(within={*held, folder})
+        report = []
+        for table in (*STEP_ORDER, *EXTRA_TABLES):
+            if table in tables:
+                old = f"{self.root}/_replaced/{uuid.uuid4().hex}"
+                delivered = any(folder in self.deliveries(f) for f in TABLES[table].feeds)
+                stale = self.apply(table, folder, again=folder, keep_old=old) if delivered else []
+                added, removed = self._difference(table, old, stale) if stale else (0, 0)
+                report.append((table, self.read(table).count(), added, removed))
+        self.publish(tables)
+        return self.spark.createDataFrame(report, "table_name STRING, row_count BIGINT, added BIGINT, removed BIGINT")
+
+    def _difference(self, table: str, old_path: str, written: list[str]) -> tuple[int, int]:
+        """Current rows that a write of the folders ``written`` added and removed."""
+        spec, rows = TABLES[table], self.changes(table)
+        old = self.spark.read.schema(rows.schema).parquet(old_path)
+        new = rows.where(F.col("batch").isin(written))
+        before, after = old, new
+        if spec.key:  # only keys in the written folders can differ
+            touched = old.select(spec.key).union(new.select(spec.key)).where(F.col(spec.key).isNotNull()).distinct()
+            rest = rows.where(~F.col("batch").isin(written)).join(touched, spec.key, "left_semi").select(*rows.columns)
+            before, after = (self._current(table, rest.union(part)) for part in (old, new))
+        columns = column_names(spec.ddl)
+        change = before.select(*columns, F.lit(-1).alias("_n")).union(after.select(*columns, F.lit(1).alias("_n")))
+        total = F.col("_n")
+        found = change.groupBy(*columns).agg(F.sum("_n").alias("_n")).agg(
+            F.sum(F.greatest(total, F.lit(0))), F.sum(F.greatest(-total, F.lit(0)))).first()
+        return found[0] or 0, found[1] or 0
+
+    # ------------------------------------------------------------ reading
+    def changes(self, table: str) -> DataFrame:
+        """Every row that any delivery brought to the table, with its ``batch``."""
+        return self.tables.read(table, TABLES[table].stored)
+
+    def _current(self, table: str, rows: DataFrame) -> DataFrame:
+        spec = TABLES[table]
+        if spec.key:
+            rows = latest_per_key(rows, [spec.key], [F.col("batch"), *map(F.expr, spec.order)])
+        if spec.tombstones:
+            rows = rows.where(F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True)))
+        return rows.select(*column_names(spec.ddl))
+
+    def read(self, table: str, upto: str | None = None) -> DataFrame:
+        """The table's current rows, or those right after the folder ``upto``."""
+        rows = self.changes(table)
+        if table == "orphan_orders":  # each folder has a whole set of its own
+            rows = rows.where(F.col("batch") == F.lit(upto or self.tables.record(table).get("at")))
+        elif upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+        return self._current(table, rows)
+
     def last_complete_batch(self) -> str | None:
         """The last batch that every table of the last refresh fully holds."""
-        return self.store.last_batch("_refresh")
+        return self.tables.record("_refresh").get("batch")
 
     def row_counts(self, tables: Sequence[str] = STEP_ORDER) -> DataFrame:
         """One row per table with its number of rows (0 for an empty table)."""
@@ -405,5 +404,76 @@ class SilverJobs:
             union = union.unionByName(p)
         return union
 
-    def read(self, table: str) -> DataFrame:
-        return self.store.read(table, S.TABLE_SCHEMAS[table])
+    def rows_by_update(self, tables: Sequence[str] = STEP_ORDER) -> DataFrame:
+        """How many rows of each table carry which ``updated_at``."""
+        whole = None
+        for table in tables:
+            counts = self.read(table).groupBy(F.lit(table).alias("table_name"), "updated_at").agg(
+                F.count(F.lit(1)).alias("row_count"))
+            whole = counts if whole is None else whole.union(counts)
+        return whole
+
+    def merge_history(self, tables: Sequence[str] = STEP_ORDER) -> DataFrame:
+        """What each delivery did to every merged table; kept beside the tables.
+
+        One row per table and folder of its own feed: keys ``inserted``, ``updated`` (written
+        again, even with equal values) and ``deleted``, and ``row_count`` afterwards. Rows
+        without a key, and all web log rows, count as inserted.
+        """
+        parts = []
+        for table in tables:
+            if table == "orphan_orders":
+                continue
+            spec, rows = TABLES[table], self.changes(table)
+            alive = F.coalesce(F.col("order_mode") != S.TOMBSTONE, F.lit(True)) if spec.tombstones else F.lit(True)
+            if spec.key:
+                single = rows.where(F.col(spec.key).isNull()).select("batch", alive.alias("alive"), F.lit(False).alias("known"))
+                last = F.max_by(alive, F.struct(*map(F.expr, spec.order), F.lit(0)))
+                per_key = Window.partitionBy(spec.key).orderBy("batch")
+                keyed = rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key, "batch").agg(last.alias("alive"))
+                events = keyed.select("batch", "alive", F.lag("alive", 1, False).over(per_key).alias("known")).union(single)
+            else:
+                events = rows.select("batch", alive.alias("alive"), F.lit(False).alias("known"))
+            counts = events.groupBy("batch").agg(
+                F.count_if(F.expr("alive AND NOT known")).alias("inserted"), F.count_if(F.expr("alive AND known")).alias("updated"),
+                F.count_if(F.expr("known AND NOT alive")).alias("deleted"))
+            folders = self.tables.record(table).get("folders", {}).get(spec.feeds[0], [])
+            days = self.spark.createDataFrame([(b,) for b in folders], "batch STRING")
+            parts.append(days.join(counts, "batch", "left").na.fill(0).select(F.lit(table).alias("table_name"), "*"))
+        whole = parts[0]
+        for part in parts[1:]:
+            whole = whole.union(part)
+        so_far = Window.partitionBy("table_name").orderBy("batch")  # a row per folder
+        path = f"{self.root}/merge_history"
+        whole.withColumn("row_count", F.sum(F.col("inserted") - F.col("deleted")).over(so_far)).write.mode(
+            "overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    # ------------------------------------------------------------ catalog
+    def publish(self, tables: Sequence[str]) -> None:
+        """Shows each table in the catalog: its changes, and a view of its current rows."""
+        if not self.database:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
+        for table in tables:
+            name, spec = f"{self.database}.{table}", TABLES[table]
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_changes ({spec.stored}, batch STRING) USING parquet "
+                           f"PARTITIONED BY (batch) LOCATION '{self.tables.rows_path(table)}'")
+            self.spark.sql(f"MSCK REPAIR TABLE {name}_changes")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._view(table)}")
+
+    def _view(self, table: str) -> str:
+        """SQL for the current rows, over the recorded partitions of the table's changes."""
+        spec, record = TABLES[table], self.tables.record(table)
+        listed = [record.get("at")] if table == "orphan_orders" else record.get("filled", [])
+        source = f"{self.database}.{table}_changes WHERE batch IN ({', '.join(repr(b) for b in listed if b) or 'NULL'})"
+        columns = column_names(spec.ddl)
+        if not spec.key:
+            return f"SELECT {', '.join(columns)} FROM {source}"
+        values = [c for c in (*column_names(spec.stored), "batch") if c != spec.key]
+        best = ", ".join(["batch AS o0", *(f"{o} AS o{i}" for i, o in enumerate(spec.order, 1)), f"struct({', '.join(values)}) AS r"])
+        own = f"CASE WHEN {spec.key} IS NULL THEN monotonically_increasing_id() END"
+        picked = ", ".join(c if c == spec.key else f"best.r.{c} AS {c}" for c in columns)
+        alive = f" WHERE best.r.order_mode IS DISTINCT FROM '{S.TOMBSTONE}'" if spec.tombstones else ""
+        return (f"SELECT {picked} FROM (SELECT {spec.key}, max(struct({best})) AS best FROM {source} "
+                f"GROUP BY {spec.key}, {own}){alive}")

@@ -15,6 +15,7 @@ from silverline.config import Bronze, new_workspace
 from silverline.functions import epoch_to_timestamp, plain_decimal
 from silverline.operators.aggregates import global_row_number, top_k, total_rows, with_share
 from silverline.sinks.files import overwrite_table, write_csv_single_file, write_jdbc
+from silverline.sources.files import read_csv_header_strings, read_csv_typed
 from silverline.sources.jdbc import read_jdbc
 
 MIN_RATING, MAX_RATING = 0.5, 5.0
@@ -65,8 +66,8 @@ def load_ratings(spark: SparkSession, movies_csv: str, ratings_csv: str,
                  store: RatingsStore) -> DataFrame:
     """Reads both CSV files by header with every value as text, types the ratings and
     overwrites the relational ``movies`` and ``ratings`` tables. Returns typed ratings."""
-    movies = spark.read.option("header", True).csv(movies_csv)
-    ratings = spark.read.option("header", True).csv(ratings_csv)
+    movies = read_csv_header_strings(spark, movies_csv, multi_line=True)
+    ratings = read_csv_header_strings(spark, ratings_csv)
     store.overwrite("movies", movies.select("movie_id", "title", "genres"))
     store.overwrite("ratings", type_ratings(ratings))
     return store.read("ratings")
@@ -102,8 +103,7 @@ def most_rated_titles(spark: SparkSession, bronze_dir: str, url: str | None = No
     report = most_rated_titles_report(store.read("ratings"), store.read("movies"))
     path = f"{root}/reports/most_rated_titles"
     write_csv_single_file(report, path)
-    return spark.read.schema("title STRING, qty_ratings BIGINT, avg_rating DOUBLE").option(
-        "header", True).csv(path)
+    return read_csv_typed(spark, path, "title STRING, qty_ratings BIGINT, avg_rating DOUBLE", header=True, multi_line=True)
 
 
 def _rated_in_catalogue(b: Bronze) -> DataFrame:

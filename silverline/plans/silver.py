@@ -309,18 +309,21 @@ def log_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def logs_state(log_feed: DataFrame, range_feed: DataFrame | None, upto: str | None = None,
-               ranges: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
-    """The silver web log table after the batches up to ``upto`` (insert only on remote_ip).
+def logs_state(log_feed: DataFrame, range_feed: DataFrame, upto: str | None = None) -> DataFrame:
+    """The silver web log table after the batches up to ``upto`` (insert only on remote_ip)."""
+    changes = log_changes(upto_batch(log_feed, upto), range_versions(upto_batch(range_feed, upto)))
+    return changes.select(*column_names(SILVER_LOGS))
+
+
+def log_changes(log_feed: DataFrame, ranges: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """The requests that the deliveries of ``log_feed`` insert, with their batch.
 
     Each address is geolocated with the ranges in force at its batch; rows of an
     address are inserted only from the first batch in which it resolves, so later
     requests of a known address are dropped. Addresses are resolved once per
     (address, batch), not once per request.
     """
-    rows = log_rows(upto_batch(log_feed, upto))
-    if ranges is None:
-        ranges = range_versions(upto_batch(range_feed, upto))
+    rows = log_rows(log_feed)
     pairs = rows.where(F.col("ip_number").isNotNull()).select(
         "remote_ip", "batch", "ip_number"
     ).distinct()
@@ -332,7 +335,7 @@ def logs_state(log_feed: DataFrame, range_feed: DataFrame | None, upto: str | No
     joined = rows.join(kept, ["remote_ip", "batch"], "inner")
     return joined.select(
         normalize_log_time("time").alias("time"), "remote_ip", "country_name", "ip_number",
-        "request", "response", "agent", batch_time("batch").alias("updated_at"),
+        "request", "response", "agent", batch_time("batch").alias("updated_at"), "batch",
     )
 
 
@@ -374,16 +377,3 @@ def ecommerce_state(messages: DataFrame, rate_feed: DataFrame, upto: str | None
     if remove_tombstones:
         last = last.where(F.coalesce(F.col("order_mode") != F.lit(TOMBSTONE), F.lit(True)))
     return last.select(*column_names(SILVER_ECOMMERCE))
-
-
-TABLE_SCHEMAS = {
-    "currency": SILVER_CURRENCY,
-    "geolocation": SILVER_GEOLOCATION,
-    "store_customers": SILVER_CUSTOMERS,
-    "products": SILVER_PRODUCTS,
-    "store_orders": SILVER_ORDERS,
-    "logs": SILVER_LOGS,
-    "ecommerce": SILVER_ECOMMERCE,
-    "ecommerce_by_order_number": SILVER_ECOMMERCE,
-    "orphan_orders": SILVER_ORDERS,
-}

@@ -9,7 +9,8 @@ rerun succeeds.
 
 from __future__ import annotations
 
-from datetime import datetime
+import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from silverline.functions import (
     stamp_updated_at,
 )
 from silverline.sinks.files import overwrite_table, write_csv, write_csv_single_file, write_parquet
+from silverline.sources.files import read_csv_typed
 
 RUN_TIME = datetime(2024, 4, 1, 9, 0, 30)
 
@@ -53,15 +55,15 @@ def curate_product_snapshot(feed: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def publish(df: DataFrame, root: str, table: str) -> DataFrame:
-    """Writes Parquet, then CSV and a catalog table from that Parquet; returns the Parquet copy."""
+def publish(df: DataFrame, root: str, table: str, catalog_name: str | None = None) -> DataFrame:
+    """Writes Parquet, then CSV and a catalog table from that Parquet; returns the table."""
     spark = df.sparkSession
     parquet_path = f"{root}/parquet/{table}"
     write_parquet(df, parquet_path, mode="overwrite")
     published = spark.read.parquet(parquet_path)
     write_csv(published, f"{root}/csv/{table}", mode="overwrite")
-    overwrite_table(published, table, f"{root}/table/{table}")
-    return spark.table(table)
+    overwrite_table(published, catalog_name or table, f"{root}/table/{table}")
+    return spark.table(catalog_name or table)
 
 
 def snapshot_customers(spark: SparkSession, bronze_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -85,6 +87,34 @@ def snapshot_products(spark: SparkSession, bronze_dir: str, run_time: datetime =
                    "snapshot_products")
 
 
+def snapshot_publish_all(spark: SparkSession, bronze_dir: str, target: str | None = None,
+                         run_time: datetime | None = None, database: str | None = None) -> DataFrame:
+    """Publishes all three snapshots under one folder and measures what was published.
+
+    Each run replaces the nine outputs at ``target`` (a new folder by default) and leaves
+    other targets alone; the catalog tables are in a database of the target's own.
+    ``run_time`` (UTC) is the start of the run by default. Returns ``table_name``, ``form``
+    (csv, parquet, table), ``row_count``, ``distinct_rows`` and ``updated_at``.
+    """
+    run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    target = (target or new_workspace(spark, "publication")).rstrip("/")
+    database = database or f"snapshots_{hashlib.sha256(target.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target}/_database'")
+    b, measured = Bronze(spark, bronze_dir), None
+    for name, rows in (("customers", curate_customer_snapshot(b.store_customer_feed, run_time)),
+                       ("orders", curate_order_snapshot(b.store_order_feed, run_time)),
+                       ("products", curate_product_snapshot(b.product_feed, run_time))):
+        table = publish(rows, target, name, f"{database}.{name}")
+        csv = read_csv_typed(spark, f"{target}/csv/{name}", table.schema, header=True, multi_line=True)
+        for form, copy in (("csv", csv), ("parquet", spark.read.parquet(f"{target}/parquet/{name}")), ("table", table)):
+            counts = copy.groupBy(*copy.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
+                F.max("updated_at").alias("updated_at"))
+            counts = counts.select(F.lit(name).alias("table_name"), F.lit(form).alias("form"), "*")
+            measured = counts if measured is None else measured.union(counts)
+    return measured
+
+
 def country_customer_extract(spark: SparkSession, bronze_dir: str, country: str = "United Kingdom",
                              n: int = 100) -> DataFrame:
     """The first n raw customer records of one exact country, by customer id then batch,

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from silverline.config import FolderLayout
+
 STORE_CUSTOMER_FEED = (
     "customer_id BIGINT, customer_name STRING, address STRING, city STRING, postalcode STRING, "
     "country STRING, phone STRING, email STRING, credit_card STRING, updated_at TIMESTAMP"
@@ -21,6 +23,7 @@ WEB_LOG_FEED = (
     "time STRING, remote_ip STRING, request STRING, response STRING, agent STRING, "
     "bytes STRING, referrer STRING"
 )
+ECOMM_MESSAGE = "sequence_number BIGINT, enqueued_at TIMESTAMP, body BINARY"
 ECOMM_FIELDS = (
     "customer_name", "address", "city", "country", "currency", "email", "order_date",
     "order_mode", "order_number", "phone", "postalcode", "product_name", "sale_price",
@@ -58,6 +61,19 @@ CONTACTS = (
 TYPED_RATINGS = "user_id STRING, movie_id STRING, rating DOUBLE, timestamp TIMESTAMP"
 
 
+#: The feeds as their sources deliver them: CSV without a header, columns in this order,
+#: with rates in a folder per currency; JSON lines; Avro messages.
+DELIVERED_FILES = {
+    "store_customer_feed": FolderLayout("csv", STORE_CUSTOMER_FEED),
+    "store_order_feed": FolderLayout("csv", STORE_ORDER_FEED),
+    "product_feed": FolderLayout("csv", PRODUCT_FEED),
+    "rate_feed": FolderLayout("csv", RATE_FEED, tag="folder_code"),
+    "ip_range_feed": FolderLayout("csv", IP_RANGE_FEED),
+    "web_log_feed": FolderLayout("json", WEB_LOG_FEED),
+    "ecomm_message": FolderLayout("avro", ECOMM_MESSAGE),
+}
+
+
 def struct_type(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 

@@ -1 +1 @@
-"""Writers: files, catalog tables and the versioned silver table store."""
+"""Writers: files, catalog tables and tables kept as changes per delivery."""

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from silverline.schemas import struct_type
 
@@ -22,18 +23,26 @@ CSV_VALUES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+#: How CSV files are read everywhere: values as they were written, and an empty field is
+#: NULL while a quoted empty one is empty text (no field holds the character U+0000).
+CSV_READING = {
+    "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\0",
+    "mode": "PERMISSIVE",
+}
+
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
-def read_csv_typed(spark: SparkSession, path: str | Sequence[str], ddl: str,
-                   header: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | Sequence[str], ddl: str | StructType,
+                   header: bool = False, multi_line: bool = False) -> DataFrame:
     """Headerless CSV bound to the declared columns by position.
 
     Short rows leave the missing fields NULL and unparsable values become NULL; a
     stray header line is an ordinary (mostly NULL) row unless ``header`` is set.
+    ``multi_line`` is needed if values hold line breaks; each file is then one task.
     """
-    return (spark.read.schema(struct_type(ddl)).option("header", header)
-            .option("mode", "PERMISSIVE").option("escape", CSV_VALUES["escape"]).csv(path))
+    schema = struct_type(ddl) if isinstance(ddl, str) else ddl
+    return spark.read.schema(schema).options(**CSV_READING).csv(path, header=header, multiLine=multi_line)
 
 
 def read_csv_header_typed(spark: SparkSession, path: str | Sequence[str], ddl: str) -> DataFrame:
@@ -41,9 +50,9 @@ def read_csv_header_typed(spark: SparkSession, path: str | Sequence[str], ddl: s
     return read_csv_typed(spark, path, ddl, header=True)
 
 
-def read_csv_header_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_csv_header_strings(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """CSV with column names from the header and every value as text."""
-    return spark.read.option("header", True).option("inferSchema", False).option("escape", CSV_VALUES["escape"]).csv(path)
+    return spark.read.options(**CSV_READING).csv(path, header=True, inferSchema=False, multiLine=multi_line)
 
 
 def read_json_typed(spark: SparkSession, path: str | Sequence[str], ddl: str) -> DataFrame:
@@ -119,7 +128,7 @@ def read_tagged_folders(spark: SparkSession, root: str, codes: Sequence[str], ba
     if not paths:
         empty = spark.createDataFrame([], struct_type(ddl))
         return empty.withColumn(tag, F.lit("")).withColumn("batch", F.lit(batch))
-    df = reader.csv(paths) if fmt == "csv" else reader.format(fmt).load(paths)
+    df = reader.options(**CSV_READING).csv(paths) if fmt == "csv" else reader.format(fmt).load(paths)
     folder = F.regexp_extract(F.col("_metadata.file_path"), TAG_OF_FILE, 1)
     return df.withColumn(tag, F.url_decode(folder)).withColumn("batch", F.lit(batch))
 
@@ -164,8 +173,8 @@ def read_delivery_folders(spark: SparkSession, root: str, fmt: str, ddl: str | N
         path = [f"{base}/*/{b}" if tag else f"{base}/{b}" for b in batches]
     opts = dict(options or {})
     if fmt == "csv":
-        df = (spark.read.schema(struct_type(ddl)).option("header", header).option("multiLine", True)
-              .option("mode", "PERMISSIVE").options(**opts).csv(path))
+        df = spark.read.schema(struct_type(ddl)).options(**{
+            "header": header, "multiLine": True, **CSV_READING, **opts}).csv(path)
     elif fmt == "json":
         df = spark.read.schema(struct_type(ddl)).option("mode", "PERMISSIVE").options(**opts).json(path)
     elif fmt == "avro":

@@ -26,6 +26,16 @@ def body_variant(body: Column) -> Column:
     return F.when(second.isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
+def parse_bodies(messages: DataFrame, *keep: str | Column) -> DataFrame:
+    """The ``keep`` columns and each body's JSON value as ``_v``.
+
+    A name that an object repeats holds its last value. Spark rejects such objects unless
+    its session setting for them is on, so it is switched on here.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return messages.select(*keep, body_variant(F.col("body")).alias("_v"))
+
+
 def data_field(v: Column, field: str) -> Column:
     """A field of the message's ``data`` object as text (NULL when absent or null)."""
     return F.try_variant_get(v, f"$.data.{field}", "string")
@@ -51,8 +61,7 @@ def unpack_messages(messages: DataFrame, keep: tuple[str, ...] = ("sequence_numb
     A message is valid when its body parses as a JSON object whose ``data`` is an
     object. Absent or null fields give NULL; extra fields are ignored.
     """
-    v = body_variant(F.col("body"))
-    parsed = messages.select(*keep, v.alias("_v"))
+    parsed = parse_bodies(messages, *keep)
     return parsed.where(has_data_object(F.col("_v"))).select(
         *keep, *[data_field(F.col("_v"), f).alias(f) for f in ECOMM_FIELDS]
     )
@@ -60,11 +69,33 @@ def unpack_messages(messages: DataFrame, keep: tuple[str, ...] = ("sequence_numb
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages whose body cannot be unpacked into a sale, with the reason and decoded text."""
-    text = F.col("body").cast("string")
-    parsed = messages.select("sequence_number", "batch", text.alias("body_text"),
-                             body_variant(F.col("body")).alias("_v"))
+    parsed = parse_bodies(messages, "sequence_number", "batch", F.col("body").cast("string").alias("body_text"))
     return (
         parsed.select("sequence_number", "batch", quarantine_reason(F.col("_v")).alias("reason"),
                       "body_text")
         .where(F.col("reason").isNotNull())
     )
+
+
+def field_types(messages: DataFrame) -> DataFrame:
+    """Which fields arrive in the ``data`` of sale messages, and as which JSON type.
+
+    One row per ``field`` and ``json_type`` (string, number, boolean, null, object, array;
+    ``absent`` for messages that lack an expected field): whether it is ``expected``, the
+    ``messages`` with it, and the first and last ``batch``. Messages without an object
+    ``data`` don't count.
+    """
+    fields = F.try_variant_get(F.col("_v"), "$.data", "map<string,variant>")
+    parsed = parse_bodies(messages, "batch").where(has_data_object(F.col("_v"))).select("batch", fields.alias("fields"))
+    kind = lambda v: F.coalesce(F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0), F.lit("VOID"))
+    expected = F.array(*map(F.lit, ECOMM_FIELDS))
+    found = F.transform(F.map_entries("fields"), lambda e: F.struct(e.key.alias("field"), kind(e.value).alias("kind")))
+    absent = F.transform(F.array_except(expected, F.map_keys("fields")),
+                         lambda f: F.struct(f.alias("field"), F.lit("absent").alias("kind")))
+    counts = parsed.select("batch", F.inline(F.concat(found, absent))).groupBy("field", "kind", "batch").agg(
+        F.count(F.lit(1)).alias("n"))
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array", "absent": "absent"}
+    named = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    return counts.groupBy("field", F.coalesce(F.try_element_at(named, "kind"), F.lit("number")).alias("json_type")).agg(
+        F.first(F.array_contains(expected, F.col("field"))).alias("expected"), F.sum("n").alias("messages"),
+        F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))

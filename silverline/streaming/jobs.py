@@ -1,11 +1,10 @@
 """Streaming curation jobs and web log metrics.
 
 Each ``start_*`` function starts a streaming query and returns it; the silver
-table it maintains is read with ``read_*``. Upsert streams append curated change
-rows to a changelog, with hidden columns (the delivery folder, tie-break fields)
-so that the current table, the last change per key, is exact however folders are
-split across micro-batches; the changelog is compacted to one row per key when it
-grows. The insert-only log stream appends the rows it keeps.
+table it maintains is read with ``read_*``. Upsert streams keep curated change
+rows, with hidden columns (the delivery folder, tie-break fields), so that the
+current table, the last change per key, is exact however folders are split across
+micro-batches. The insert-only log stream adds the rows it keeps.
 """
 
 from __future__ import annotations
@@ -14,14 +13,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from silverline.config import Bronze
 from silverline.functions import parse_log_time
 from silverline.operators.merge import latest_per_key
 from silverline.plans import silver as S
 from silverline.schemas import (
-
+    ECOMM_MESSAGE,
     SILVER_CUSTOMERS,
     SILVER_ECOMMERCE,
     SILVER_LOGS,
@@ -31,79 +30,38 @@ from silverline.schemas import (
     WEB_LOG_FEED,
     column_names,
 )
-from silverline.sinks.tables import TableStore
 from silverline.sources.messages import quarantined_messages
-from silverline.streaming.sources import END_OF_FEED, read_deliveries
-
-ECOMM_MESSAGE = "sequence_number BIGINT, enqueued_at TIMESTAMP, body BINARY"
+from silverline.streaming.micro_batches import MicroBatchTable
+from silverline.streaming.sources import read_deliveries
 
 
 class StreamingSilver:
-    """Streaming silver tables in one lakehouse, with static reference feeds (rates, ranges)."""
+    """Streaming silver tables in one lakehouse, with static reference feeds (rates, ranges).
+
+    With ``interval`` (for instance ``"1 minute"``) the queries run on and take files as
+    they arrive; without it they stop once all present files are read.
+    """
 
     def __init__(self, spark: SparkSession, lake_root: str, reference_dir: str,
-                 compact_after: int = 64):
+                 compact_after: int = 64, interval: str | None = None):
         self.spark = spark
         self.compact_after = compact_after
+        self.interval = interval
         self.root = lake_root.rstrip("/")
-        self.store = TableStore(spark, f"{self.root}/stream-silver")
         self.reference = Bronze(spark, reference_dir)
 
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
-
-    def _upsert_stream(self, name: str, source: DataFrame, ddl: str,
-                       step: Callable[[DataFrame, DataFrame, int], DataFrame],
-                       trigger_once: bool = True, append: bool = False) -> StreamingQuery:
-        """Starts a query whose micro-batches rewrite table ``name`` as
-        ``step(current, rows, batch_id)`` (or, with ``append``, add the rows ``step``
-        returns); a micro-batch already committed is skipped."""
-        store = self.store
-
-        def apply(micro: DataFrame, batch_id: int) -> None:
-            if store.head(name) is None:
-                store.bootstrap(name, ddl, append=append, register=False)
-            head = store.head(name)
-            if head.get("stream_batch", -1) >= batch_id:
-                return
-            current = store.read(name, ddl)
-            out = step(current, micro, batch_id)
-            if append:
-                store.append(name, out, None, ddl, stream_batch=batch_id)
-            else:
-                store.commit(name, out, None, ddl, stream_batch=batch_id)
-
-        writer = source.writeStream.foreachBatch(apply).option(
-            "checkpointLocation", self._checkpoint(name))
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        return writer.start()
-
-    def _changelog_stream(self, name: str, source: DataFrame, ddl: str,
-                          changes: Callable[[DataFrame, int], DataFrame],
-                          compact: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        """Starts a query that appends each micro-batch's curated change rows to the
-        changelog ``name``; the current table is ``compact(changelog)``.
-
-        A micro-batch costs what its own rows cost, never a rewrite of the table.
-        Past ``compact_after`` appended folders the changelog is replaced by its
-        compacted form in one commit. A micro-batch already committed is skipped.
-        """
-        store = self.store
-        limit = self.compact_after
-
-        def apply(micro: DataFrame, batch_id: int) -> None:
-            if store.head(name) is None:
-                store.bootstrap(name, ddl, append=True, register=False)
-            if store.head(name).get("stream_batch", -1) >= batch_id:
-                return
-            entry = store.append(name, changes(micro, batch_id), None, ddl, stream_batch=batch_id)
-            if len(entry["locations"]) > limit:
-                store.commit(name, compact(store.read(name, ddl)), None, ddl,
-                             append_only=True, stream_batch=batch_id)
-
-        return (source.writeStream.foreachBatch(apply)
-                .option("checkpointLocation", self._checkpoint(name))
-                .trigger(availableNow=True).start())
+    def _table(self, name: str, ddl: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> MicroBatchTable:
+        return MicroBatchTable(self.spark, f"{self.root}/stream-silver/{name}", ddl, fold, self.compact_after)
+
+    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        writer = rows.writeStream.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
+        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+
+    def _start(self, name: str, source: DataFrame, table: MicroBatchTable,
+               changes: Callable[[DataFrame, int], DataFrame]) -> StreamingQuery:
+        """Starts a query that adds ``changes(rows, batch id)`` of each micro-batch to the table."""
+        return self._writer(source, name).foreachBatch(
+            lambda micro, batch_id: table.add(changes(micro, batch_id), batch_id)).start()
 
     # ------------------------------------------------------------ store orders
     ORDERS_STATE = SILVER_ORDERS + ", batch STRING"
@@ -114,15 +72,16 @@ class StreamingSilver:
         return latest_per_key(changelog, ["order_number"],
                               [F.col("batch"), S.mode_rank(F.col("order_mode"))])
 
+    def _orders(self) -> MicroBatchTable:
+        return self._table("store_orders", self.ORDERS_STATE, self._latest_orders)
+
     def start_orders(self, landing: str, max_files: int | None = None) -> StreamingQuery:
         rates = self.reference.rate_feed
         src = read_deliveries(self.spark, landing, STORE_ORDER_FEED, max_files)
-        return self._changelog_stream(
-            "store_orders", src, self.ORDERS_STATE,
-            lambda micro, _: S.order_changes(micro, rates), self._latest_orders)
+        return self._start("store_orders", src, self._orders(), lambda micro, _: S.order_changes(micro, rates))
 
     def read_orders(self) -> DataFrame:
-        last = self._latest_orders(self.store.read("store_orders", self.ORDERS_STATE))
+        last = self._latest_orders(self._orders().read())
         alive = F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True))
         return last.where(alive).select(*column_names(SILVER_ORDERS))
 
@@ -134,15 +93,15 @@ class StreamingSilver:
         return latest_per_key(changelog, ["email"],
                               [F.col("batch"), F.col("source_updated_at"), F.col("customer_id")])
 
+    def _customers(self) -> MicroBatchTable:
+        return self._table("store_customers", self.CUSTOMERS_STATE, self._latest_customers)
+
     def start_customers(self, landing: str, max_files: int | None = None) -> StreamingQuery:
         src = read_deliveries(self.spark, landing, STORE_CUSTOMER_FEED, max_files)
-        return self._changelog_stream(
-            "store_customers", src, self.CUSTOMERS_STATE,
-            lambda micro, _: S.curate_customers(micro), self._latest_customers)
+        return self._start("store_customers", src, self._customers(), lambda micro, _: S.curate_customers(micro))
 
     def read_customers(self) -> DataFrame:
-        t = self.store.read("store_customers", self.CUSTOMERS_STATE)
-        return self._latest_customers(t).select(*column_names(SILVER_CUSTOMERS))
+        return self._latest_customers(self._customers().read()).select(*column_names(SILVER_CUSTOMERS))
 
     # ------------------------------------------------------------ e-commerce
     ECOMM_STATE = SILVER_ECOMMERCE + ", batch STRING, sequence_number BIGINT"
@@ -151,6 +110,9 @@ class StreamingSilver:
     def _latest_sales(changelog: DataFrame) -> DataFrame:
         return latest_per_key(changelog, ["email"], [F.col("batch"), F.col("sequence_number")])
 
+    def _sales(self) -> MicroBatchTable:
+        return self._table("ecommerce", self.ECOMM_STATE, self._latest_sales)
+
     def start_ecommerce(self, landing: str, max_files: int | None = None) -> StreamingQuery:
         rates = self.reference.rate_feed
         quarantine = f"{self.root}/quarantine/ecommerce"
@@ -162,8 +124,7 @@ class StreamingSilver:
             return S.ecommerce_changes(micro, rates).select(*columns)
 
         src = read_deliveries(self.spark, landing, ECOMM_MESSAGE, max_files)
-        return self._changelog_stream("ecommerce", src, self.ECOMM_STATE, changes,
-                                      self._latest_sales)
+        return self._start("ecommerce", src, self._sales(), changes)
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.schema(
@@ -171,22 +132,23 @@ class StreamingSilver:
             f"{self.root}/quarantine/ecommerce")
 
     def read_ecommerce(self) -> DataFrame:
-        t = self.store.read("ecommerce", self.ECOMM_STATE)
-        return self._latest_sales(t).select(*column_names(SILVER_ECOMMERCE))
+        return self._latest_sales(self._sales().read()).select(*column_names(SILVER_ECOMMERCE))
 
     # ------------------------------------------------------------ web logs
     LOGS_STATE = SILVER_LOGS + ", batch STRING"
 
     def start_logs(self, landing: str, max_files: int | None = None) -> StreamingQuery:
-        ranges = S.range_versions(self.reference.ip_range_feed)
+        ranges, table = S.range_versions(self.reference.ip_range_feed), self._table("logs", self.LOGS_STATE)
 
-        def step(current: DataFrame, micro: DataFrame, batch_id: int) -> DataFrame:
+        def new_rows(micro: DataFrame, batch_id: int) -> DataFrame:
             rows = S.log_rows(micro)
             pairs = rows.where(F.col("ip_number").isNotNull()).select(
                 "remote_ip", "batch", "ip_number").distinct()
             located = S.geolocate_as_of(pairs, ranges).select(
                 "remote_ip", "batch", F.col("_country_name").alias("country_name"))
-            seen = current.select("remote_ip", "batch").distinct()
+            # Only arriving addresses are looked up in the (large) table.
+            seen = table.read(before=batch_id).select("remote_ip", "batch").join(
+                rows.select("remote_ip").distinct(), "remote_ip", "left_semi").distinct()
             first = located.select("remote_ip", "batch").unionByName(seen).groupBy(
                 "remote_ip").agg(F.min("batch").alias("batch"))
             kept = located.join(first, ["remote_ip", "batch"], "left_semi")
@@ -196,17 +158,16 @@ class StreamingSilver:
                 S.batch_time("batch").alias("updated_at"), "batch")
 
         src = read_deliveries(self.spark, landing, WEB_LOG_FEED, max_files)
-        return self._upsert_stream("logs", src, self.LOGS_STATE, step, append=True)
+        return self._start("logs", src, table, new_rows)
 
     def read_logs(self) -> DataFrame:
-        return self.store.read("logs", self.LOGS_STATE).select(*column_names(SILVER_LOGS))
+        return self._table("logs", self.LOGS_STATE).read().select(*column_names(SILVER_LOGS))
 
     # ------------------------------------------------------------ live metrics
     def _events(self, landing: str, max_files: int | None, lateness: str) -> DataFrame:
         src = read_deliveries(self.spark, landing, WEB_LOG_FEED, max_files)
         events = src.withColumn("ts", parse_log_time("time")).where(F.col("ts").isNotNull())
-        return events.withWatermark("ts", lateness).withColumn(
-            "_real", F.coalesce(F.col("request") != F.lit(END_OF_FEED), F.lit(True)))
+        return events.withWatermark("ts", lateness)
 
     def _start_with_state_partitions(self, writer, state_partitions: int | None) -> StreamingQuery:
         """Starts a stateful query with its own number of state partitions.
@@ -230,17 +191,12 @@ class StreamingSilver:
         """Requests and server errors per event-time minute, each window emitted once final."""
         events = self._events(landing, max_files, lateness)
         is_error = (F.length("response") == 3) & F.col("response").startswith("5")
-        # The end-of-feed row moves the watermark but counts nowhere: its window has
-        # no real rows and is never emitted.
         per_minute = events.groupBy(F.window("ts", "1 minute")).agg(
-            F.count_if(F.col("_real")).alias("requests"),
-            F.count_if(F.col("_real") & is_error).alias("errors"))
-        out = per_minute.where(F.col("requests") > 0).select(F.col("window.start").alias("window_start"),
+            F.count(F.lit(1)).alias("requests"), F.count_if(is_error).alias("errors"))
+        out = per_minute.select(F.col("window.start").alias("window_start"),
                                 F.col("window.end").alias("window_end"), "requests", "errors")
-        writer = (out.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{self.root}/metrics/requests_per_minute")
-                  .option("checkpointLocation", self._checkpoint("requests_per_minute"))
-                  .trigger(availableNow=True))
+        writer = self._writer(out, "requests_per_minute").outputMode("append").format("parquet").option(
+            "path", f"{self.root}/metrics/requests_per_minute")
         return self._start_with_state_partitions(writer, state_partitions)
 
     def read_requests_per_minute(self) -> DataFrame:
@@ -252,16 +208,13 @@ class StreamingSilver:
                              lateness: str = "7 days",
                              state_partitions: int | None = None) -> StreamingQuery:
         """One alert per (five-minute window, address) with at least ``threshold`` requests."""
-        events = self._events(landing, max_files, lateness).where(
-            F.col("remote_ip").isNotNull() | ~F.col("_real"))
-        counts = events.groupBy(F.window("ts", "5 minutes"), "remote_ip").agg(
-            F.count_if(F.col("_real")).alias("requests"))
+        # The watermark follows all rows, also those without an address.
+        events = self._events(landing, max_files, lateness).where(F.col("remote_ip").isNotNull())
+        counts = events.groupBy(F.window("ts", "5 minutes"), "remote_ip").agg(F.count(F.lit(1)).alias("requests"))
         alerts = counts.where(F.col("requests") >= threshold).select(
             F.col("window.start").alias("window_start"), "remote_ip", "requests")
-        writer = (alerts.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{self.root}/alerts/crawlers")
-                  .option("checkpointLocation", self._checkpoint("crawler_alerts"))
-                  .trigger(availableNow=True))
+        writer = self._writer(alerts, "crawler_alerts").outputMode("append").format("parquet").option(
+            "path", f"{self.root}/alerts/crawlers")
         return self._start_with_state_partitions(writer, state_partitions)
 
     def read_crawler_alerts(self) -> DataFrame:

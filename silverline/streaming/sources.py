@@ -9,11 +9,6 @@ from silverline.schemas import struct_type
 
 FOLDER_OF_FILE = r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$"
 
-# A delivery system closes a log feed by dropping a file with one marker row whose
-# request is this text and whose time lies past the lateness allowance. Its time
-# moves the event-time watermark past every open window; the row itself is discarded.
-END_OF_FEED = "#end-of-feed"
-
 
 def read_deliveries(spark: SparkSession, landing: str, ddl: str, max_files: int | None = None,
                     fmt: str = "parquet") -> DataFrame:

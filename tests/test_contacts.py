@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from silverline.config import Bronze
+from silverline.config import Bronze, new_workspace
 from silverline.plans import contacts as K
 from silverline.plans import contacts_sql as Q
+from silverline.schemas import CONTACTS
+from silverline.sinks.changes import ChangeTables
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -63,23 +66,15 @@ def test_rejected_batches_are_the_complement(spark, scale):
     assert {r["rule"] for r in rejected} <= allowed
 
 
-def test_daily_loads_equal_the_replay(spark):
-    from pyspark.sql import functions as F
-
-    from silverline.config import new_workspace
-    from silverline.operators.constraints import replay_constrained_appends
-    from silverline.sinks.tables import TableStore
-
+@pytest.mark.parametrize("days", [1, 5])
+def test_loads_in_parts_equal_one_load(spark, days):
     feed = Bronze(spark, data_dir("odd")).crm_contacts
     batches = sorted(r[0] for r in feed.select("batch").distinct().collect())[:12]
-    store = TableStore(spark, new_workspace(spark, "contacts"))
-    rules = {b: K.load_contacts_batch(store, feed.where(F.col("batch") == b), b) for b in batches}
-    # Loading a batch twice changes nothing.
-    assert K.load_contacts_batch(store, feed.where(F.col("batch") == batches[-1]), batches[-1]) is None
-    part = K.with_defaults(feed.where(F.col("batch").isin(batches)))
-    kept, rejected = replay_constrained_appends(part, K.CONTACT_RULES)
-    want = kept.select("id", "first_name", "last_name", "email", "created", "updated")
-    got = store.read("contacts", "id BIGINT, first_name STRING, last_name STRING, email STRING, "
-                                 "created TIMESTAMP, updated TIMESTAMP")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert {b for b, r in rules.items() if r} == {b for b, _ in rejected}
+    whole, parts = (ChangeTables(spark, new_workspace(spark, "contacts")) for _ in range(2))
+    K.load_contacts(whole, feed.where(F.col("batch").isin(batches)))
+    for i in range(0, len(batches), days):
+        K.load_contacts(parts, feed.where(F.col("batch").isin(batches[:i + days])))
+    K.load_contacts(parts, feed.where(F.col("batch") == batches[-1]))  # a batch counts once
+    rows = lambda tables, t, ddl: sorted(map(str, tables.read(t, ddl).collect()))
+    for table, ddl in (("contacts", CONTACTS), ("contacts_rejected", "rule STRING")):
+        assert rows(whole, table, ddl) == rows(parts, table, ddl) != []

@@ -10,29 +10,11 @@ from pyspark.sql import functions as F
 
 from silverline.config import FolderLayout, new_workspace
 from silverline.plans.jobs import STEP_ORDER, SilverJobs
-from silverline.schemas import (
-    IP_RANGE_FEED,
-    PRODUCT_FEED,
-    RATE_FEED,
-    STORE_CUSTOMER_FEED,
-    STORE_ORDER_FEED,
-    WEB_LOG_FEED,
-)
-from silverline.sources.files import write_avro
+from silverline.schemas import DELIVERED_FILES
+from silverline.sources.files import CSV_VALUES, write_avro
 from tests.conftest import data_dir
 
-# CSV files mark NULL as \N so that empty text survives the round trip.
-NULL_MARK = (("nullValue", "\\N"),)
-
-LAYOUTS = {
-    "store_order_feed": FolderLayout("csv", STORE_ORDER_FEED, options=NULL_MARK),
-    "store_customer_feed": FolderLayout("csv", STORE_CUSTOMER_FEED, options=NULL_MARK),
-    "product_feed": FolderLayout("csv", PRODUCT_FEED, options=NULL_MARK),
-    "rate_feed": FolderLayout("csv", RATE_FEED, tag="folder_code", options=NULL_MARK),
-    "ip_range_feed": FolderLayout("csv", IP_RANGE_FEED, options=NULL_MARK),
-    "web_log_feed": FolderLayout("json", WEB_LOG_FEED),
-    "ecomm_message": FolderLayout("avro"),
-}
+LAYOUTS = DELIVERED_FILES
 
 
 def _local(path: str) -> str:
@@ -50,9 +32,7 @@ def _deliver(spark, src: str, feed: str, root: str, layout: FolderLayout) -> Non
             write_avro(df.where(F.col("_folder") == row[0]).drop("_folder"),
                        f"{stage}/_folder={row[0]}")
     else:
-        (df.write.partitionBy(*parts).format(layout.fmt).options(**dict(layout.options))
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .save(stage))
+        df.write.partitionBy(*parts).format(layout.fmt).options(**CSV_VALUES).save(stage)
     base = _local(stage)
     for dirpath, dirnames, _ in os.walk(base):
         name = os.path.basename(dirpath)
@@ -69,8 +49,15 @@ def _deliver(spark, src: str, feed: str, root: str, layout: FolderLayout) -> Non
 
 @pytest.fixture(scope="module")
 def delivered(spark):
-    src = data_dir("odd")
+    src = new_workspace(spark, "tables")
     root = new_workspace(spark, "folders")
+    for feed in LAYOUTS:
+        rows = spark.read.parquet(f"{data_dir('odd')}/{feed}.parquet")
+        if feed == "product_feed":  # made-up names that are hard for CSV
+            names = ['Say "hi", you', " outer ", "", "two\nlines", "cr\r\nlf", "slash\\", '"', ",", "\\N", "null"]
+            odd = spark.createDataFrame([(900_000 + i, n, n, None, "2024/01/05/09") for i, n in enumerate(names)], rows.schema)
+            rows = rows.union(odd)
+        rows.write.parquet(f"{src}/{feed}.parquet")
     for feed, layout in LAYOUTS.items():
         _deliver(spark, src, feed, root, layout)
     return src, root
@@ -103,7 +90,7 @@ def test_two_step_catch_up_reads_only_pending_folders(spark, delivered):
     whole = SilverJobs(spark, src, new_workspace(spark, "lake"))
     tables = list(STEP_ORDER)
     middle = staged.batches(tables)[40]
-    pending = staged.bronze.pending("web_log_feed", middle, staged.batches(tables)[45])
+    pending = staged.bronze.only("web_log_feed", staged.batches(tables)[41:46])
     assert pending.select("batch").distinct().count() == 5
     staged.catch_up(tables, hi=middle)
     staged.catch_up(tables)

@@ -2,50 +2,68 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from silverline.functions.dates import epoch_to_timestamp
 from silverline.functions.network import ipv4_to_number
 from silverline.operators.aggregates import approx_distinct, global_row_number
-from silverline.plans.jobs import SilverJobs
+from silverline.plans.jobs import STEP_ORDER, SilverJobs
 from silverline.sinks.files import write_csv
 from silverline.sources.files import read_csv_header_strings, read_tagged_folders
-from silverline.sources.messages import quarantined_messages
+from silverline.sources.messages import quarantined_messages, unpack_messages
 from tests.conftest import data_dir
 
-FEEDS = ("store_order_feed", "rate_feed", "product_feed")
-TABLES = ("products", "store_orders", "orphan_orders")
+FEEDS = ("store_customer_feed", "store_order_feed", "product_feed", "rate_feed", "ip_range_feed", "web_log_feed", "ecomm_message")
 DAYS = ("2024/01/01/09", "2024/01/02/09", "2024/01/03/09", "2024/01/04/09")
 
 
-def test_late_folder_gives_the_tables_of_a_clean_run(spark, tmp_path):
-    def bronze(name, late):
-        for feed in FEEDS:
-            rows = spark.read.parquet(f"{data_dir('odd')}/{feed}.parquet").where(F.col("batch").isin(*DAYS))
-            if late and feed == "store_order_feed":
-                rows = rows.where(F.col("batch") != late)
-            rows.write.mode("overwrite").parquet(f"{tmp_path}/{name}/{feed}.parquet")
-        return f"{tmp_path}/{name}"
-
-    rows = lambda jobs, t: sorted(map(str, jobs.read(t).drop("updated_at").collect()))
-    clean = SilverJobs(spark, bronze("clean", None), f"{tmp_path}/clean-lake")
-    clean.refresh(TABLES)
-    for late in (DAYS[1], DAYS[3]):  # between applied folders, and the newest one
-        lake = f"{tmp_path}/lake-{late[8:10]}"
-        first = SilverJobs(spark, bronze(f"early-{late[8:10]}", late), lake)
-        first.refresh(TABLES)
-        assert rows(first, "store_orders") != rows(clean, "store_orders")
-        again = SilverJobs(spark, f"{tmp_path}/clean", lake)
-        again.refresh(TABLES)
-        for table in TABLES:
-            assert rows(again, table) == rows(clean, table), table
-        marker = again.store.head("_refresh")
-        SilverJobs(spark, f"{tmp_path}/clean", lake).refresh(TABLES)
-        assert SilverJobs(spark, f"{tmp_path}/clean", lake).store.head("_refresh") == marker
-    again.reapply(DAYS[1], TABLES)
-    assert rows(again, "store_orders") == rows(clean, "store_orders")
+@pytest.fixture(scope="module")
+def four_days(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("bronze"))
+    for feed in FEEDS:
+        spark.read.parquet(f"{data_dir('odd')}/{feed}.parquet").where(F.col("batch").isin(*DAYS)).write.parquet(
+            f"{root}/{feed}.parquet")
+    clean = SilverJobs(spark, root, f"{root}/clean-lake")
+    clean.refresh()
+    return root, {t: Counter(map(str, clean.read(t).collect())) for t in STEP_ORDER}
+
+
+@pytest.mark.parametrize("late", [DAYS[0], DAYS[1], DAYS[3]])
+def test_a_late_folder_gives_the_tables_of_a_clean_run(spark, four_days, tmp_path, late):
+    root, clean = four_days
+    rows = lambda jobs: {t: Counter(map(str, jobs.read(t).collect())) for t in STEP_ORDER}
+    jobs = SilverJobs(spark, root, str(tmp_path))
+    jobs.catch_up(STEP_ORDER, within=[d for d in DAYS if d != late])
+    before = rows(jobs)
+    assert before["store_orders"] != clean["store_orders"]
+    report = {r.table_name: r for r in jobs.apply_folder(late).collect()}
+    assert rows(jobs) == clean
+    for t in STEP_ORDER:
+        assert report[t].row_count == clean[t].total()
+        assert report[t].added == (clean[t] - before[t]).total() and report[t].removed == (before[t] - clean[t]).total()
+    for folder in (late, "2024/01/02/10"):  # a second time, and a folder that no feed has
+        assert all(r.added == r.removed == 0 for r in jobs.apply_folder(folder).collect())
+
+
+def test_new_and_late_folders_reach_a_running_job(spark, four_days, tmp_path):
+    """One object, refreshed again after a late folder of each feed arrived."""
+    root, clean = four_days
+    for feed in FEEDS:
+        spark.read.parquet(f"{root}/{feed}.parquet").where(F.col("batch") != DAYS[1]).write.parquet(f"{tmp_path}/{feed}.parquet")
+    jobs = SilverJobs(spark, str(tmp_path), f"{tmp_path}/lake")
+    jobs.refresh()
+    for feed in FEEDS:
+        spark.read.parquet(f"{root}/{feed}.parquet").where(F.col("batch") == DAYS[1]).write.mode("append").parquet(
+            f"{tmp_path}/{feed}.parquet")
+    jobs.refresh()
+    assert {t: Counter(map(str, jobs.read(t).collect())) for t in STEP_ORDER} == clean
+    records = {t: jobs.tables.record(t) for t in (*STEP_ORDER, "_refresh")}
+    jobs.refresh()
+    assert {t: jobs.tables.record(t) for t in records} == records
 
 
 def test_csv_keeps_values(spark, tmp_path):
@@ -68,11 +86,13 @@ def test_values_at_the_edge(spark):
     assert one.select(epoch_to_timestamp(F.lit("1704067200000000"))).first()[0] is None
     values = spark.createDataFrame([("",), ("a",), (None,)], "v string")
     assert values.select(approx_distinct("v")).first()[0] == 2
-    bodies = ['{"data": {"order_number": 1}} trailing', '{"data": {"order_number": 1}}', "{", '{"data": 1}']
+    repeated = '{"data": {"order_number": "x", "order_number": 2}}'  # the last value counts
+    bodies = ['{"data": {"order_number": 1}} trailing', '{"data": {"order_number": 1}}', "{", '{"data": 1}', repeated]
     messages = spark.createDataFrame([(i, "b", b.encode()) for i, b in enumerate(bodies)],
                                      "sequence_number long, batch string, body binary")
     assert {r.sequence_number: r.reason for r in quarantined_messages(messages).collect()} == {
         0: "invalid_json", 2: "invalid_json", 3: "no_data"}
+    assert unpack_messages(messages.where("sequence_number = 4")).first().order_number == "2"
 
 
 def test_global_numbers_have_no_gaps(spark):

@@ -18,6 +18,8 @@ CASES = [
     (R.rate_history_daily, Q.RATE_HISTORY_DAILY_SQL),
     (R.ip_range_quality, Q.IP_RANGE_QUALITY_SQL),
     (R.ip_range_compaction, Q.IP_RANGE_COMPACTION_SQL),
+    (R.ecomm_schema_drift, Q.ECOMM_SCHEMA_DRIFT_SQL),
+    (R.order_feed_reconciliation, Q.ORDER_FEED_RECONCILIATION_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from silverline.config import Bronze
 from silverline.plans import ratings as R
 from silverline.plans import ratings_sql as Q
+from silverline.sinks.files import write_csv
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -89,3 +90,18 @@ def test_recommendations_are_the_best_unrated_films(spark):
     for user in users:
         want = [m for _, m in films if m not in rated.get(user, set())][:10]
         assert [m for _, m in sorted(got[user])] == want, user
+
+
+def test_titles_survive_the_load(spark, tmp_path):
+    """Made-up titles with quotes, commas, line breaks and outer spaces."""
+    titles = ['"Great" Cats, The', "Two\nLines", " Spaces ", 'Ends with "', "Back\\slash"]
+    movies = spark.createDataFrame([(str(i), t, "Drama") for i, t in enumerate(titles)], "movie_id string, title string, genres string")
+    ratings = spark.createDataFrame([("u", str(i), "4.0", "1704067200") for i in range(len(titles))],
+                                    "user_id string, movie_id string, rating string, timestamp string")
+    for name, rows in (("movies", movies), ("ratings", ratings)):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+        write_csv(rows, f"{tmp_path}/csv/{name}")
+    store = R.RatingsStore(spark, f"{tmp_path}/store")
+    R.load_ratings(spark, f"{tmp_path}/csv/movies", f"{tmp_path}/csv/ratings", store)
+    assert sorted(r.title for r in store.read("movies").collect()) == sorted(titles)
+    assert sorted(map(tuple, R.most_rated_titles(spark, str(tmp_path)).collect())) == sorted((t, 1, 4.0) for t in titles)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from silverline.config import new_workspace
 from silverline.plans import curation
 from silverline.plans.jobs import STEP_ORDER, SilverJobs
-from silverline.schemas import SILVER_LOGS as S_LOGS
+from silverline.plans.jobs import TABLES as TABLE_SPECS
 from tests.conftest import data_dir
 
 FEEDS = ("store_customer_feed", "store_order_feed", "product_feed", "rate_feed", "ip_range_feed",
@@ -55,9 +55,7 @@ def test_catalog_tables_show_committed_versions(spark, mini_bronze):
     jobs = SilverJobs(spark, folder, root, database="catalog_probe_" + uuid.uuid4().hex[:8])
     jobs.refresh()
     for t in STEP_ORDER:
-        catalogued = spark.table(jobs.store.table_name(t))
-        if "_part" in catalogued.columns:
-            catalogued = catalogued.drop("_part")
+        catalogued = spark.table(f"{jobs.database}.{t}")
         assert _same(catalogued, jobs.read(t)), t
 
 
@@ -73,36 +71,39 @@ def test_resume_after_stop_matches_uninterrupted(spark, mini_bronze, stop_table)
     for t in STEP_ORDER:
         assert _same(resumed.read(t), clean.read(t)), t
     assert resumed.last_complete_batch() == batches[-1]
-    # Every table took each batch once and in folder order.
+    # Every table took each of its folders once.
     for t in TABLES:
-        log = [resumed.store._read_json(f"{resumed.store._commit_dir(t)}/{c}")["batch"]
-               for c in resumed.store._commits(t)]
-        held = [b for b in log if b is not None]
-        assert held == sorted(set(held)) == batches, (t, held)
+        record = resumed.tables.record(t)
+        assert record["written"] == len(record["folders"][TABLE_SPECS[t].feeds[0]]), t
 
 
-def test_compacting_the_log_table_keeps_rows_and_files(spark, mini_bronze):
-    import os
+def test_a_day_writes_only_its_own_rows(spark, mini_bronze):
+    folder, batches = mini_bronze
+    root = new_workspace(spark, "lake")
+    jobs = SilverJobs(spark, folder, root)
+    jobs.catch_up(TABLES, hi=batches[3])
+    files = lambda: {f for t in TABLES for f in jobs.changes(t).inputFiles()}
+    before = files()
+    jobs.refresh()
+    after = files()
+    assert before < after and all(f"batch={batches[4].replace('/', '%252F')}" in f or batches[4].replace("/", "%2F") in f
+                                  for f in after - before)
 
-    folder, _ = mini_bronze
-    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"),
-                      database="compact_probe_" + uuid.uuid4().hex[:8])
-    jobs.refresh(["logs"])
-    before = jobs.read("logs")
-    old = jobs.store.head("logs")["locations"]
-    assert len(old) > 1
-    entry = jobs.store.compact("logs", S_LOGS, files=2)
-    assert len(entry["locations"]) == 1 and entry["batch"] == jobs.store.last_batch("logs")
-    assert _same(jobs.read("logs"), before)
-    assert _same(spark.table(jobs.store.table_name("logs")).drop("_part"), before)
-    assert all(os.path.exists(p[len("file:"):] if p.startswith("file:") else p) for p in old)
-
-
-def test_appended_table_compacts_itself(spark, mini_bronze):
-    folder, _ = mini_bronze
-    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"), compact_after=2)
-    jobs.refresh(["logs"])
-    assert len(jobs.store.head("logs")["locations"]) <= 3
-    fused = SilverJobs(spark, folder, new_workspace(spark, "lake"))
-    fused.catch_up(["logs"])
-    assert _same(jobs.read("logs"), fused.read("logs"))
+
+def test_merge_history_follows_the_tables(spark, mini_bronze):
+    folder, batches = mini_bronze
+    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"))
+    jobs.catch_up(TABLES)
+    history = {(r.table_name, r.batch): r for r in jobs.merge_history().collect()}
+    for t in TABLES:
+        key, before = TABLE_SPECS[t].key, {}
+        for b in [x for x in batches if (t, x) in history]:
+            rows, r = jobs.read(t, upto=b).collect(), history[t, b]
+            keys = {x[key] for x in rows if key and x[key] is not None}
+            written = {x[key] for x in rows if key and x.updated_at.strftime("%Y/%m/%d/%H") == b} - {None}
+            loose = len(rows) - len(keys)
+            assert r.row_count == len(rows), (t, b)
+            assert r.deleted == len(before.get("keys", set()) - keys), (t, b)
+            assert r.inserted == len(keys - before.get("keys", set())) + loose - before.get("loose", 0), (t, b)
+            assert r.updated == len(written & before.get("keys", set())), (t, b)
+            before = {"keys": keys, "loose": loose}

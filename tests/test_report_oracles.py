@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from silverline.plans import gold, gold_sql
 from silverline.plans import sales_reports as R
 from silverline.plans import sales_reports_sql as Q
 from tests.conftest import assert_same_rows, data_dir
@@ -25,6 +26,7 @@ CASES = [
     (R.late_orders_report, Q.LATE_ORDERS_REPORT_SQL),
     (R.rates_in_force_for_orders, Q.RATES_IN_FORCE_FOR_ORDERS_SQL),
     (R.customer_retention_cohorts, Q.CUSTOMER_RETENTION_COHORTS_SQL),
+    (gold.gold_sales, gold_sql.GOLD_SALES_SQL),
 ]
 
 

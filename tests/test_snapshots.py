@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from silverline.config import Bronze
@@ -40,3 +42,22 @@ def test_text_lines_split_on_every_break(spark):
         "doc_id BIGINT, text STRING")
     row = P.count_lines_containing(docs, ("a", "b")).first()
     assert (row["lines_with_a"], row["lines_with_b"]) == (3, 4)
+
+
+def test_publications_replace_only_their_own_target(spark, tmp_path):
+    """Made-up products whose text is hard for CSV."""
+    names = ['say "hi", you', " outer ", "", None, "two\nlines", "cr\r\nlf", "back\\slash\\", "über 中文", "same", "same"]
+    for feed in ("store_customer_feed", "store_order_feed", "product_feed"):
+        rows = spark.read.parquet(f"{data_dir('odd')}/{feed}.parquet").limit(50)
+        if feed == "product_feed":
+            rows = spark.createDataFrame([(1, n, n, None, "b") for n in names], rows.schema)
+        rows.write.parquet(f"{tmp_path}/{feed}.parquet")
+    run = lambda target, minute: {(r.table_name, r.form): r[2:] for r in P.snapshot_publish_all(
+        spark, str(tmp_path), f"{tmp_path}/{target}", datetime(2024, 1, 1, 0, minute, 30)).collect()}
+    one, two, again = run("a", 1), run("b", 2), run("a", 3)
+    assert one["products", "csv"][:2] == (10, 9) and {k[1] for k in one} == {"csv", "parquet", "table"}
+    for table in ("customers", "orders", "products"):
+        for target, minute, found in (("a", 3, again), ("b", 2, two)):
+            assert len({found[table, form] for form in ("csv", "parquet", "table")}) == 1
+            stamps = spark.read.parquet(f"{tmp_path}/{target}/parquet/{table}").select("updated_at").distinct().collect()
+            assert [r[0].minute for r in stamps] == [minute]
