@@ -1,13 +1,19 @@
 """Tool call linking on conversations made up for the test."""
 
 import json
+import random
 
+import pytest
+
+from silverline.llm import tool_calls
 from silverline.llm.tool_calls import link_tool_calls, problem
 
 SCHEMAS = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "number"}}}}
 
 
-def test_links_order_and_validation(spark):
+@pytest.mark.parametrize("per_task", [200_000, 1])
+def test_links_order_and_validation(spark, monkeypatch, per_task):
+    monkeypatch.setattr(tool_calls, "REFS_PER_TASK", per_task)
     ref = lambda i: json.dumps({"x": {"$ref": i}})
     calls = [
         (1, 1, "a", "add", '{"x": 1}'), (1, 3, "b", "add", ref("c")), (1, 5, "c", "add", ref("a")),
@@ -43,3 +49,37 @@ def test_items_enum_and_additional_properties():
     assert problem({"days": [1, "2"]}, schema) == "days: 1: not of type integer"
     assert problem({"more": {"$ref": "a"}}, schema) == "more: not allowed"
     assert problem({"$ref": "a", "unit": "C"}, schema) == "$ref: not allowed"
+
+
+CALLS = "conv_id long, turn long, call_id string, name string, arguments string"
+RESULTS = "conv_id long, turn long, call_id string, result string"
+
+
+def test_arguments_that_cannot_be_written(spark):
+    schemas = {"f": {"properties": {"x": {"type": ["string", "null"]}, "n": {"type": "null"}}}}
+    cases = {
+        '{"x": null, "n": null}': "ok", '{"x": 1}': "x: not of type string or null", '{"n": 0}': "n: not of type null",
+        '{"x": "\\ud83d"}': "a text holds half of a character", '{"y": 1e999}': "a number is too large",
+        '{"y": NaN}': "arguments are not JSON", '{"y": ' + "[" * 100_000 + "]" * 100_000 + "}": "arguments are nested too deeply"}
+    calls = spark.createDataFrame([(1, i, str(i), "f", a) for i, a in enumerate(cases)], CALLS)
+    results = spark.createDataFrame([(1, 99, str(i), "r") for i in range(len(cases))], RESULTS)
+    got = {int(r.call_id): r.status for r in link_tool_calls(calls, results, schemas).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_depths_against_plain_version(spark, seed):
+    """Random references, and a chain of a thousand calls."""
+    rng, refs = random.Random(seed), {}
+    for conv in range(30):
+        for i in range(rng.randint(1, 12)):
+            refs[conv, str(i)] = [str(rng.randint(0, 13)) for _ in range(rng.choice([0, 0, 1, 2]))]
+    refs |= {(99, str(i)): [str(i - 1)] if i else [] for i in range(1000)}
+    depth, changed = {call: 0 for call, needed in refs.items() if not needed}, True
+    while changed:
+        new = {(c, i): 1 + max(depth[c, r] for r in needed) for (c, i), needed in refs.items()
+               if (c, i) not in depth and all((c, r) in depth for r in needed)}
+        depth, changed = depth | new, bool(new)
+    calls = [(c, 1, i, "f", json.dumps([{"$ref": r} for r in needed])) for (c, i), needed in refs.items()]
+    got = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), {"f": {}})
+    assert {(r.conv_id, r.call_id): r.depth for r in got.collect()} == {call: depth.get(call) for call in refs}
