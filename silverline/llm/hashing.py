@@ -62,6 +62,13 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, inner: np.ndarray) -> tupl
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def span_hashes(data: np.ndarray, first: np.ndarray, final: np.ndarray, table: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hashes of the byte strings from ``first`` to ``final``, in constant time each."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(table[data] * powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[final] - sums[first]) * powers(_INVERSE, len(data) + 1)[first])
+
+
 def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in a row, and where each text's words start (with the end).
 
@@ -71,11 +78,7 @@ def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndar
     first, final = word_bounds(data, bounds, inner)
     table = BYTE_VALUES.copy()
     table[65:91] = table[97:123]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * powers(_BASE, len(data)), out=sums[1:])
-    back = powers(_INVERSE, len(data) + 1)[first]
-    hashes = mix((sums[final] - sums[first]) * back)
-    return hashes, np.searchsorted(first, bounds)
+    return span_hashes(data, first, final, table), np.searchsorted(first, bounds)
 
 
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:

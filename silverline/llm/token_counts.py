@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from silverline.llm.tokens import encoder, slices
 
-#: Pieces of text per leaf.
+#: Stretches of text per leaf.
 LEAF = 16
 EDITS = "array<struct<start:int,end:int,text:string>>"
 #: Personal data that is masked before training, and what replaces it.
@@ -100,12 +100,10 @@ def count_trees(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text
             chars, ids, counts = encode.measure(part.column("text"))
             bounds, trees, at = [], [], 0
             for n in counts.tolist():
-                cuts = np.arange(at, at + n, LEAF)
-                sizes = np.add.reduceat(chars, cuts)[:len(cuts)] if n else chars[:0]
-                if n:  # the last leaf ends with its text
-                    sizes[-1] = chars[cuts[-1]:at + n].sum()
-                    leaves = np.add.reduceat(ids, cuts)
-                    leaves[-1] = ids[cuts[-1]:at + n].sum()
+                leaves, sizes = np.zeros(1, np.int64), np.zeros(1, np.int64)  # an empty text has one empty leaf
+                if n:
+                    cuts = np.arange(0, n, LEAF)
+                    leaves, sizes = (np.add.reduceat(x[at:at + n], cuts) for x in (ids, chars))
                 bounds.append(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
                 trees.append(build(leaves).astype(np.int32))
                 at += n

@@ -29,7 +29,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
     ordered by their texts' hashes; null ids come first. ``tokenizer`` is the path of a
     byte-level BPE tokenizer that every executor can read; ``path`` must not exist yet.
     Columns: ``doc_id``, ``token_ids``, ``n_tokens`` and ``offset`` (tokens before the
-    document in its file).
+    document among those of its task).
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +60,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of token files with ``start``, the number of ids in all before them."""
-    rows = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_name"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
-    starts = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("file_start"))
-    return rows.join(F.broadcast(starts), "file").select(
-        "doc_id", (F.col("file_start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
+    # The tasks that wrote the files are numbered in id order; one may have written several.
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    rows = spark.read.parquet(path).withColumn("task", task)
+    tasks = rows.groupBy("task").agg(F.sum("n_tokens").alias("size"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # a row per task
+    starts = tasks.select("task", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("task_start"))
+    return rows.join(F.broadcast(starts), "task").select(
+        "doc_id", (F.col("task_start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
