@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.tokens import encoder, slices
+from silverline.llm.tokens import ENCODED_BYTES, encoder, slices
 
 #: Stretches of text per leaf.
 LEAF = 16
@@ -96,7 +96,7 @@ def count_trees(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", ENCODED_BYTES)):
             chars, ids, counts = encode.measure(part.column("text"))
             bounds, trees, at = [], [], 0
             for n in counts.tolist():
@@ -128,7 +128,7 @@ def count_after_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", ENCODED_BYTES)):
             trees, regions, places = [], [], []
             edits = part.column("edits").to_pylist()
             before, encoded = [], [0] * len(edits)

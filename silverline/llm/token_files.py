@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silverline.llm.tokens import encoder, slices
+from silverline.llm.tokens import ENCODED_BYTES, encoder, slices
 
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts, offset = encoder(tokenizer), 0
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", ENCODED_BYTES)):
             ids, ends = encode_texts(part.column("text"))
             ids = np.insert(ids, ends, end_id)
             ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])

@@ -21,7 +21,11 @@ import pyarrow.compute as pc
 from silverline.llm.hashing import NOT_BLANK, span_hashes, text_bytes
 
 #: Bytes of remembered pieces and ids; beyond it a worker forgets all but the latest.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 32 << 20
+#: Text that is encoded at a time; a smaller part than elsewhere, as its pieces take memory too.
+ENCODED_BYTES = 1 << 20
+#: The tokenizer's results take far more memory than the ids they hold.
+ENCODED_AT_ONCE = 4096
 #: Longer pieces are seldom met twice and are not remembered.
 LONGEST_REMEMBERED = 64
 #: Text bytes handled at a time, which bounds a task's memory whatever the batch size.
@@ -108,7 +112,8 @@ class Encoder:
         if len(new):
             raw = data.tobytes()
             pieces = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            found = [x.ids for i in range(0, len(pieces), ENCODED_AT_ONCE) for x in self.tokenizer.encode_batch_fast(
+                pieces[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
             size[new] = np.fromiter(map(len, found), np.int64, len(found))
             begin[new] = len(table) + np.cumsum(size[new]) - size[new]
             table = np.concatenate([table, np.fromiter(itertools.chain.from_iterable(found), np.int32, int(size[new].sum()))])
