@@ -62,11 +62,16 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, inner: np.ndarray) -> tupl
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def value_hashes(values: np.ndarray, first: np.ndarray, final: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of 64-bit ``values`` from ``first`` to ``final``, in constant time each."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[final] - sums[first]) * powers(_INVERSE, len(values) + 1)[first])
+
+
 def span_hashes(data: np.ndarray, first: np.ndarray, final: np.ndarray, table: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """Hashes of the byte strings from ``first`` to ``final``, in constant time each."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[final] - sums[first]) * powers(_INVERSE, len(data) + 1)[first])
+    """Hashes of the byte strings from ``first`` to ``final``."""
+    return value_hashes(table[data], first, final)
 
 
 def word_hashes(texts: pa.Array, inner: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
