@@ -24,42 +24,31 @@ def session_summaries(events: DataFrame, client: Sequence[str], ts: str, item: s
     (distinct values of ``item``).
 
     ``client`` columns may be NULL (NULL is a client value of its own); equal times
-    never split a session. The counts come from per-bucket partial sessions and distinct (partial session,
-    item) pairs, so events are shuffled once for the local windows and never joined
-    back.
+    never split a session. Buckets are no longer than the gap, so a session never ends
+    inside one: events are only counted, never sorted or kept side by side.
     """
     client = list(client)
     gap_us = gap_seconds * 1_000_000
-    ev = events.withColumn("_us", F.unix_micros(F.col(ts))).withColumn(
-        "_bucket", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
-    local_w = Window.partitionBy(*client, "_bucket").orderBy("_us")
-    prev = F.lag("_us").over(local_w)
-    ev = ev.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), 1).otherwise(0))
-    ev = ev.withColumn("_local", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
-    keys = [*client, "_bucket", "_local"]
-
-    local = ev.groupBy(*keys).agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
-                                  F.count(F.lit(1)).alias("_n"))
-    stitch_w = Window.partitionBy(*client).orderBy("_first", "_bucket", "_local")
-    prev_last = F.lag("_last").over(stitch_w)
-    local = local.withColumn(
-        "_cont", F.when(prev_last.isNotNull() & (F.col("_first") - prev_last <= gap_us), 0).otherwise(1))
-    local = local.withColumn(
-        "_global", F.sum("_cont").over(stitch_w.rowsBetween(Window.unboundedPreceding, 0)))
-    # The start of a global session is the first time of its first partial session.
-    local = local.withColumn(
-        "_start", F.min("_first").over(Window.partitionBy(*client, "_global")))
-
-    sessions = local.groupBy(*client, "_start").agg(
-        F.max("_last").alias("_end"), F.sum("_n").alias("events"))
-    items = ev.select(*keys, item).distinct()
-    mapped = null_safe_join(items, local.select(*keys, "_start"), keys)
-    per_items = mapped.groupBy(*client, "_start").agg(F.count_distinct(item).alias("items"))
-    out = null_safe_join(sessions, per_items, [*client, "_start"], how="left")
-    return out.select(
+    width_us = max(min(gap_us, bucket_seconds * 1_000_000), 1)
+    us = F.unix_micros(F.col(ts))
+    counted = events.select(*client, item, us.alias("_us"), F.floor(us / F.lit(width_us)).alias("_bucket")).groupBy(
+        *client, "_bucket", item).agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n"))
+
+    local = counted.groupBy(*client, "_bucket").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    per_client = Window.partitionBy(*client).orderBy("_bucket")
+    prev_last = F.lag("_last").over(per_client)
+    opens = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), F.col("_first"))
+    # A bucket belongs to the last session that was opened.
+    local = local.withColumn("_opens", opens).select(*client, "_bucket", F.last("_opens", ignorenulls=True).over(
+        per_client.rowsBetween(Window.unboundedPreceding, 0)).alias("_start"))
+
+    mapped = null_safe_join(counted, local, [*client, "_bucket"])
+    return mapped.groupBy(*client, "_start").agg(
+        F.max("_last").alias("_end"), F.sum("_n").alias("events"), F.count_distinct(item).alias("items")).select(
         *client,
         F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"),
         F.col("events").cast("bigint").alias("events"),
-        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.col("items").cast("bigint").alias("items"),
     )
