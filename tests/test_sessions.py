@@ -47,3 +47,16 @@ def test_matches_a_plain_walk(spark, raw, gap, bucket):
            (r["session_end"].replace(tzinfo=timezone.utc), r["events"], r["items"])
            for r in session_summaries(df, ["remote_ip", "agent"], "ts", "request", gap, bucket).collect()}
     assert got == brute(events, gap)
+
+
+def windows(df):
+    """The lines of the plan that put rows in order."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Window [" in line]
+
+
+def test_single_events_are_never_sorted(spark):
+    """Only buckets are put in order, so a busy client takes no more memory than others."""
+    df = spark.createDataFrame([("1.1.1.1", None, BASE, "/x")], "remote_ip STRING, agent STRING, ts TIMESTAMP, request STRING")
+    found = windows(session_summaries(df, ["remote_ip", "agent"], "ts", "request"))
+    assert found and not any("_us" in line for line in found)
