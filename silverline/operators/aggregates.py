@@ -23,13 +23,15 @@ def total_rows(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1))).first()[0])
 
 
-def share_within(df: DataFrame, count_col: str, group: Sequence[str], name: str = "share") -> DataFrame:
+def share_within(df: DataFrame, count_col: str, group: Sequence[str], name: str = "share",
+                 few_groups: bool = False) -> DataFrame:
     """Adds each row's share of its group's total of ``count_col``.
 
-    The group totals are aggregated separately and joined back, so no group's
-    rows are gathered into one task.
+    The group totals are aggregated separately and joined back. With ``few_groups`` (days,
+    for instance) they are sent to the rows, so that no group's rows are gathered in one task.
     """
     totals = df.groupBy(*group).agg(F.sum(count_col).alias("_total"))
+    totals = F.broadcast(totals) if few_groups else totals
     joined = null_safe_join(df, totals, list(group))
     return joined.withColumn(name, F.col(count_col).cast("double") / F.col("_total").cast("double")).drop("_total")
 

@@ -127,16 +127,16 @@ def web_log_geolocation_as_of(spark: SparkSession, bronze_dir: str) -> DataFrame
 def heavy_addresses_daily(spark: SparkSession, bronze_dir: str, threshold: float = 0.01) -> DataFrame:
     """Per delivery day, addresses sending at least ``threshold`` of the day's requests."""
     logs = Bronze(spark, bronze_dir).web_log_feed.withColumn("day", batch_date("batch"))
-    per_agent = logs.groupBy("day", "remote_ip", "agent").agg(F.count(F.lit(1)).alias("n"))
-    per_ip = per_agent.groupBy("day", "remote_ip").agg(
-        F.sum("n").alias("requests"),
-        F.min(F.when(F.col("agent").isNotNull(),
-                     F.struct((-F.col("n")).alias("neg"), F.col("agent").alias("agent")))).alias("_top"),
-    )
-    shared = share_within(per_ip, "requests", ["day"])
-    return shared.where(F.col("remote_ip").isNotNull() & (F.col("share") >= threshold)).select(
-        "day", "remote_ip", F.col("requests").cast("bigint").alias("requests"), "share",
-        F.col("_top.agent").alias("top_agent"))
+    per_ip = logs.groupBy("day", "remote_ip").agg(F.count(F.lit(1)).alias("requests"))
+    shared = share_within(per_ip, "requests", ["day"], few_groups=True)
+    heavy = shared.where(F.col("remote_ip").isNotNull() & (F.col("share") >= threshold))
+    # A day has at most 1 / threshold such addresses, so only their agents are counted.
+    few = F.broadcast(heavy.select("day", "remote_ip")) if threshold >= 0.001 else heavy.select("day", "remote_ip")
+    agents = logs.where(F.col("agent").isNotNull()).join(few, ["day", "remote_ip"], "left_semi").groupBy(
+        "day", "remote_ip", "agent").agg(F.count(F.lit(1)).alias("n"))
+    top = agents.groupBy("day", "remote_ip").agg(F.min(F.struct((-F.col("n")).alias("neg"), "agent")).alias("_top"))
+    return heavy.join(top, ["day", "remote_ip"], "left").select(
+        "day", "remote_ip", "requests", "share", F.col("_top.agent").alias("top_agent"))
 
 
 def hourly_error_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
