@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from silverline.config import Bronze
 from silverline.functions import mailbox, sha256_hex
 from silverline.functions.dates import batch_time
-from silverline.operators.graph import connected_components
+from silverline.operators.graph import text_components
 from silverline.plans import silver as S
 from silverline.sources.messages import unpack_messages
 
@@ -75,7 +75,7 @@ def identity_links(b: Bronze) -> tuple[DataFrame, DataFrame]:
 def customer_identity_graph(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each identifier with its entity (least identifier of its connected group) and group size."""
     nodes, edges = identity_links(Bronze(spark, bronze_dir))
-    comp = connected_components(nodes, edges)
+    comp = text_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("identifier"), F.col("component").alias("entity"), "size")

@@ -9,7 +9,7 @@ import pytest
 from silverline.config import Bronze
 from silverline.plans import customers as K
 from silverline.plans import customers_sql as Q
-from silverline.operators.graph import connected_components
+from silverline.operators.graph import connected_components, text_components
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -69,3 +69,12 @@ def test_segments_cover_every_customer(spark):
     feats = K.customer_features(Bronze(spark, folder))
     assert seg.count() == feats.count()
     assert seg.select("segment").distinct().count() <= 4
+
+
+def test_components_of_texts_are_named_by_their_least_text(spark):
+    """A long chain, a pair and a single node; the rounds see numbers only."""
+    chain = [f"n{(i * 37) % 50:02}" for i in range(50)]
+    nodes = [(n,) for n in [*chain, "x", "y", "z"]]
+    edges = [*zip(chain, chain[1:]), ("y", "x")]
+    found = text_components(spark.createDataFrame(nodes, "node STRING"), spark.createDataFrame(edges, "u STRING, v STRING"))
+    assert {r.node: r.component for r in found.collect()} == {**{n: "n00" for n in chain}, "x": "x", "y": "x", "z": "z"}
