@@ -230,27 +230,40 @@ class SilverJobs:
         if stale:
             columns = [*column_names(TABLES[table].stored), "batch"]
             rows = getattr(self, f"step_{table}")(stale).select(*columns)
+            behind = min(stale) <= max(record.get("filled") or [""])
             self.tables.write(table, rows, stale, folders=delivered, batch=hi,
-                              written=record.get("written", 0) + len(stale))
+                              written=record.get("written", 0) + len(stale), rewrites=record.get("rewrites", 0) + behind)
         elif record.get("folders") != delivered or record.get("batch") != hi:
             self.tables.save_record(table, folders=delivered, batch=hi)
         return stale
 
     def _apply_orphans(self, hi: str, keep_old: str | None = None) -> list[str]:
-        """Writes the orders without a product, as of folder ``hi``, as that folder's exception set."""
+        """Writes the orders without a product, as of folder ``hi``, as that folder's exception set.
+
+        Products are never removed, so an order that has one keeps it until the order changes.
+        The set therefore follows from the last one and the orders that changed since, unless
+        a folder before it was written again.
+        """
         record = self.tables.record("orphan_orders")
-        hi = max(hi, record.get("batch") or hi)
-        sources = ("store_orders", "products")
+        hi, at = max(hi, record.get("batch") or hi), record.get("at")
+        sources = {t: self.tables.record(t) for t in ("store_orders", "products")}
         # Rows written for later folders don't matter here, but a late folder counts.
-        state = {t: [self.tables.record(t).get("written", 0), sum(b <= hi for b in self.tables.record(t).get("filled", ()))]
-                 for t in sources}
-        if record.get("sources") == state:
+        state = {t: [r.get("written", 0), sum(b <= hi for b in r.get("filled", ())), r.get("rewrites", 0)]
+                 for t, r in sources.items()}
+        last = record.get("sources")
+        if last == state:
             if record["batch"] != hi:
                 self.tables.save_record("orphan_orders", batch=hi)
             return []
         if keep_old:
-            self.changes("orphan_orders").where(F.col("batch") == record.get("at")).write.parquet(keep_old)
-        orders, products = (self.read(t, upto=hi) for t in sources)
+            self.changes("orphan_orders").where(F.col("batch") == at).write.parquet(keep_old)
+        if last and at < hi and all(last[t][2:] == state[t][2:] for t in state):
+            changed = self.changes("store_orders").where((F.col("batch") > at) & (F.col("batch") <= hi))
+            unchanged = self.read("orphan_orders").join(changed.select("order_number"), "order_number", "left_anti")
+            orders = self._current("store_orders", changed).unionByName(unchanged)
+        else:
+            orders = self.read("store_orders", upto=hi)
+        products = self.changes("products").where(F.col("batch") <= hi)
         orphans = not_in(orders, products, "product_id", "product_id").withColumn("batch", F.lit(hi))
         self.tables.write("orphan_orders", orphans, [hi], batch=hi, at=hi, sources=state)
         return [hi]

@@ -107,3 +107,19 @@ def test_merge_history_follows_the_tables(spark, mini_bronze):
             assert r.inserted == len(keys - before.get("keys", set())) + loose - before.get("loose", 0), (t, b)
             assert r.updated == len(written & before.get("keys", set())), (t, b)
             before = {"keys": keys, "loose": loose}
+
+
+def test_orphans_follow_from_the_last_set_and_the_changed_orders(spark, mini_bronze, monkeypatch):
+    folder, batches = mini_bronze
+    tables = ["store_orders", "products", "orphan_orders"]
+    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"))
+    jobs.catch_up(tables, hi=batches[2])
+    read, whole = jobs.read, []
+    monkeypatch.setattr(jobs, "read", lambda table, upto=None: whole.append(table) or read(table, upto))
+    for b in batches[3:]:
+        for t in tables:
+            jobs.apply(t, b)
+    assert "store_orders" not in whole
+    clean = SilverJobs(spark, folder, new_workspace(spark, "lake"))
+    clean.catch_up(tables)
+    assert _same(read("orphan_orders"), clean.read("orphan_orders"))
