@@ -208,10 +208,19 @@ class SilverJobs:
         new = {feed: [b for b in found if b == again or b not in set(held.get(feed, ()))]
                for feed, found in delivered.items()}
         own, *others = TABLES[table].feeds
-        # Rates and ranges hold for all later folders, and logs depend on all earlier ones.
+        # Rates and ranges hold for later folders, and logs depend on all earlier ones.
         depends = [b for feed in (TABLES[table].feeds if table == "logs" else others) for b in new[feed]]
         after = min(depends) if depends else None
-        return [b for b in delivered[own] if b in set(new[own]) or (after is not None and b >= after)]
+        later = {b for b in delivered[own] if after is not None and b >= after}
+        if others == ["rate_feed"] and again not in held.get("rate_feed", ()) and later - set(new[own]):
+            later = self._in_force(new["rate_feed"], later)
+        return [b for b in delivered[own] if b in set(new[own]) or b in later]
+
+    def _in_force(self, added: list[str], folders: Collection[str]) -> set[str]:
+        """Those of ``folders`` in which a rate from one of the ``added`` folders is in force."""
+        rates, _ = self.reference("rates")
+        spans = rates.where(F.col("valid_from").isin(added)).select("valid_from", "valid_to").distinct().collect()
+        return {b for b in folders if any(start <= b and (end is None or b < end) for start, end in spans)}
 
     def apply(self, table: str, hi: str, again: str | None = None, keep_old: str | None = None) -> list[str]:
         """Brings one table to folder ``hi``; returns the folders whose rows were written.

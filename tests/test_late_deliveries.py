@@ -99,3 +99,28 @@ def test_global_numbers_have_no_gaps(spark):
     rows = spark.range(300_000).select(F.xxhash64("id").alias("h"))
     ranked = global_row_number(rows, [F.col("h")], "rank")
     assert ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()[:] == (300_000, 1, 300_000)
+
+
+def test_late_rates_rewrite_only_the_sales_they_convert(spark, tmp_path):
+    days = [f"2024/01/0{i}/09" for i in range(1, 6)]
+    tables = {
+        "rate_feed": ([(days[0], "EUR", 1.0), (days[1], "EUR", 2.0), (days[3], "EUR", 4.0)],
+                      "batch string, folder_code string, currency_value float"),
+        "store_order_feed": ([(i, 1, 1, "01/01/2024", 1, 8.0, currency, "NEW", d) for i, (d, currency) in
+                              enumerate((d, c) for d in days for c in ("EUR", "none"))],
+                             "order_number long, customer_id long, product_id long, order_date string, units int, "
+                             "sale_price float, currency string, order_mode string, batch string"),
+    }
+    for name, (rows, ddl) in tables.items():
+        spark.createDataFrame(rows, ddl).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = SilverJobs(spark, str(tmp_path), f"{tmp_path}/lake")
+    spark.createDataFrame(tables["rate_feed"][0][:1] + tables["rate_feed"][0][2:], tables["rate_feed"][1]).write.parquet(
+        f"{tmp_path}/early/rate_feed.parquet")
+    jobs.bronze.folders["rate_feed"] = f"{tmp_path}/early/rate_feed.parquet"
+    jobs.catch_up(["store_orders"])
+    jobs.bronze.folders.clear()
+    jobs._start()
+    assert jobs.apply("store_orders", days[-1]) == days[1:3]
+    clean = SilverJobs(spark, str(tmp_path), f"{tmp_path}/clean")
+    clean.catch_up(["store_orders"])
+    assert Counter(jobs.read("store_orders").collect()) == Counter(clean.read("store_orders").collect())
