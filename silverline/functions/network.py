@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOOSE = r"^(\d+)\.(\d+)\.(\d+)\.(\d+)\z"
+_PART = r"0*(25[0-5]|2[0-4]\d|1\d\d|\d?\d)"
+_ADDRESS = rf"^{_PART}(\.{_PART}){{3}}\z"
 
 
 def ipv4_to_number(col: Column | str) -> Column:
@@ -15,9 +16,6 @@ def ipv4_to_number(col: Column | str) -> Column:
     anything else (three parts, 256, IPv6, padding, empty) gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parts = [F.regexp_extract(c, _LOOSE, i).try_cast("long") for i in range(1, 5)]
-    ok = c.rlike(_LOOSE)
-    for p in parts:
-        ok = ok & (p <= 255)
-    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(ok, number)
+    # One pattern and one split: Spark copies this expression into filters and join conditions.
+    number = F.aggregate(F.split(c, r"\."), F.lit(0).cast("long"), lambda n, part: n * 256 + part.cast("long"))
+    return F.when(c.rlike(_ADDRESS), number)

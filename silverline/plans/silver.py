@@ -323,17 +323,22 @@ def log_changes(log_feed: DataFrame, ranges: DataFrame, broadcast: bool | None =
     requests of a known address are dropped. Addresses are resolved once per
     (address, batch), not once per request.
     """
-    rows = log_rows(log_feed)
-    pairs = rows.where(F.col("ip_number").isNotNull()).select(
-        "remote_ip", "batch", "ip_number"
-    ).distinct()
-    located = geolocate_as_of(pairs, ranges, broadcast=broadcast).select(
-        "remote_ip", "batch", F.col("_country_name").alias("country_name")
-    )
+    located = locate_addresses(log_feed, ranges, broadcast)
     first = located.groupBy("remote_ip").agg(F.min("batch").alias("batch"))
-    kept = located.join(first, ["remote_ip", "batch"], "left_semi")
-    joined = rows.join(kept, ["remote_ip", "batch"], "inner")
-    return joined.select(
+    return located_requests(log_feed, located.join(first, ["remote_ip", "batch"], "left_semi"))
+
+
+def locate_addresses(log_feed: DataFrame, ranges: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Each address and batch of the requests with its number and the countries in force."""
+    pairs = log_feed.select("remote_ip", "batch").distinct().withColumn("ip_number", ipv4_to_number("remote_ip"))
+    return geolocate_as_of(pairs, ranges, broadcast=broadcast).select(
+        "remote_ip", "batch", "ip_number", F.col("_country_name").alias("country_name"))
+
+
+def located_requests(log_feed: DataFrame, located: DataFrame) -> DataFrame:
+    """The requests of the located addresses and batches, as the silver web log keeps them."""
+    rows = log_feed.select("time", "remote_ip", "request", "response", "agent", "batch")
+    return rows.join(located, ["remote_ip", "batch"]).select(
         normalize_log_time("time").alias("time"), "remote_ip", "country_name", "ip_number",
         "request", "response", "agent", batch_time("batch").alias("updated_at"), "batch",
     )

@@ -9,6 +9,7 @@ micro-batches. The insert-only log stream adds the rows it keeps.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,24 +139,20 @@ class StreamingSilver:
     LOGS_STATE = SILVER_LOGS + ", batch STRING"
 
     def start_logs(self, landing: str, max_files: int | None = None) -> StreamingQuery:
-        ranges, table = S.range_versions(self.reference.ip_range_feed), self._table("logs", self.LOGS_STATE)
+        table = self._table("logs", self.LOGS_STATE)
+        # Written once per start: every micro-batch reads the ranges in force, none derives them again.
+        path = f"{self.root}/_reference/ranges-{uuid.uuid4().hex[:12]}"
+        S.range_versions(self.reference.ip_range_feed).write.parquet(path)
+        ranges = self.spark.read.parquet(path)
 
         def new_rows(micro: DataFrame, batch_id: int) -> DataFrame:
-            rows = S.log_rows(micro)
-            pairs = rows.where(F.col("ip_number").isNotNull()).select(
-                "remote_ip", "batch", "ip_number").distinct()
-            located = S.geolocate_as_of(pairs, ranges).select(
-                "remote_ip", "batch", F.col("_country_name").alias("country_name"))
+            located = S.locate_addresses(micro, ranges)
             # Only arriving addresses are looked up in the (large) table.
             seen = table.read(before=batch_id).select("remote_ip", "batch").join(
-                rows.select("remote_ip").distinct(), "remote_ip", "left_semi").distinct()
+                micro.select("remote_ip").distinct(), "remote_ip", "left_semi").distinct()
             first = located.select("remote_ip", "batch").unionByName(seen).groupBy(
                 "remote_ip").agg(F.min("batch").alias("batch"))
-            kept = located.join(first, ["remote_ip", "batch"], "left_semi")
-            return rows.join(kept, ["remote_ip", "batch"], "inner").select(
-                S.normalize_log_time("time").alias("time"), "remote_ip", "country_name",
-                "ip_number", "request", "response", "agent",
-                S.batch_time("batch").alias("updated_at"), "batch")
+            return S.located_requests(micro, located.join(first, ["remote_ip", "batch"], "left_semi"))
 
         src = read_deliveries(self.spark, landing, WEB_LOG_FEED, max_files)
         return self._start("logs", src, table, new_rows)

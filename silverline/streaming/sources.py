@@ -21,4 +21,5 @@ def read_deliveries(spark: SparkSession, landing: str, ddl: str, max_files: int
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.load(f"{landing.rstrip('/')}/*/*/*/*")
-    return df.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), FOLDER_OF_FILE, 1))
+    return df.withColumn("batch", F.regexp_extract(
+        F.substring_index("_metadata.file_path", "/", -5), FOLDER_OF_FILE, 1))

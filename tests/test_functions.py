@@ -133,3 +133,12 @@ def test_request_path(spark):
 def test_stamp_is_run_time_to_the_minute(spark):
     v = spark.range(1).select(F.unix_seconds(stamp_updated_at(datetime(2024, 4, 1, 9, 0, 30)))).first()[0]
     assert v == int((datetime(2024, 4, 1, 9, 0) - datetime(1970, 1, 1)).total_seconds())
+
+
+def test_address_number_stays_cheap_in_join_conditions(spark):
+    """Spark copies the expression into filters, so each copy must match an address only once."""
+    rows = spark.createDataFrame([("1.2.3.4",), ("001.2.3.255",), ("1.2.3.256",), ("1.2.3",)], "ip STRING")
+    located = rows.select("ip", ipv4_to_number("ip").alias("n")).where(F.col("n").isNotNull())
+    assert {tuple(r) for r in located.collect()} == {("1.2.3.4", 16909060), ("001.2.3.255", 16909311)}
+    plan = located._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_extract") == 0 and plan.count("rlike") <= 2
