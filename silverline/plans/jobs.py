@@ -410,6 +410,21 @@ class SilverJobs:
             rows = rows.where(F.col("batch") <= upto)
         return self._current(table, rows)
 
+    def updates(self, table: str) -> DataFrame:
+        """``updated_at`` of every current row.
+
+        It is the folder's time, so equal changes of a folder don't matter, and only the columns
+        that decide which change is the last are shuffled.
+        """
+        spec = TABLES[table]
+        if not spec.key or (spec.tombstones and spec.order != (_MODE_ORDER,)):
+            return self.read(table).select("updated_at")
+        mode = ["order_mode"] if spec.tombstones else []
+        last = latest_per_key(self.changes(table).select(spec.key, "updated_at", *mode, "batch"), [spec.key],
+                              [F.col("batch"), *(F.expr(_MODE_ORDER) for _ in mode)])
+        alive = F.coalesce(F.col("order_mode") != F.lit(S.TOMBSTONE), F.lit(True)) if mode else F.lit(True)
+        return last.where(alive).select("updated_at")
+
     def last_complete_batch(self) -> str | None:
         """The last batch that every table of the last refresh fully holds."""
         return self.tables.record("_refresh").get("batch")
@@ -417,7 +432,7 @@ class SilverJobs:
     def row_counts(self, tables: Sequence[str] = STEP_ORDER) -> DataFrame:
         """One row per table with its number of rows (0 for an empty table)."""
         parts = [
-            self.read(table).agg(F.count(F.lit(1)).alias("row_count"))
+            self.updates(table).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(table).alias("table_name"), "row_count")
             for table in STEP_ORDER if table in tables
         ]
@@ -430,7 +445,7 @@ class SilverJobs:
         """How many rows of each table carry which ``updated_at``."""
         whole = None
         for table in tables:
-            counts = self.read(table).groupBy(F.lit(table).alias("table_name"), "updated_at").agg(
+            counts = self.updates(table).groupBy(F.lit(table).alias("table_name"), "updated_at").agg(
                 F.count(F.lit(1)).alias("row_count"))
             whole = counts if whole is None else whole.union(counts)
         return whole

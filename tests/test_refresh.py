@@ -123,3 +123,17 @@ def test_orphans_follow_from_the_last_set_and_the_changed_orders(spark, mini_bro
     clean = SilverJobs(spark, folder, new_workspace(spark, "lake"))
     clean.catch_up(tables)
     assert _same(read("orphan_orders"), clean.read("orphan_orders"))
+
+
+def test_rows_are_counted_without_their_values(spark, mini_bronze):
+    """Counts equal those of the whole rows, but only keys, times and modes are shuffled."""
+    folder, _ = mini_bronze
+    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"))
+    jobs.catch_up(list(STEP_ORDER))
+    for t in STEP_ORDER:
+        assert _same(jobs.rows_by_update([t]).drop("table_name"),
+                     jobs.read(t).groupBy("updated_at").agg(F.count(F.lit(1)).alias("row_count"))), t
+    plan = jobs.rows_by_update()._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert any("order_number" in line for line in aggregates)
+    assert not any(value in line for line in aggregates for value in ("sale_price", "customer_name"))
