@@ -144,6 +144,15 @@ class SilverJobs:
                 self._reference[item] = (df, size <= self.max_broadcast_rows)
             return self._reference[item]
 
+    def _versions_for(self, item: str, batches: Collection[str]) -> tuple[DataFrame, bool]:
+        """The reference rows in force at some of the folders ``batches``.
+
+        A row of a folder is compared with each version of its key, and most ended long before.
+        """
+        versions, small = self.reference(item)
+        ended = F.coalesce(F.col("valid_to") <= min(batches), F.lit(False))
+        return versions.where((F.col("valid_from") <= max(batches)) & ~ended), small
+
     def deliveries(self, feed: str) -> list[str]:
         """The batch folders a feed has rows in (looked up once per feed and run)."""
         with self._lock:
@@ -170,22 +179,24 @@ class SilverJobs:
 
     def step_store_orders(self, batches: list[str]) -> DataFrame:
         """Order records in US dollars; those without a rate go to the exceptions."""
-        rates, small = self.reference("rates")
+        rates, small = self._versions_for("rates", batches)
         feed = self.bronze.only("store_order_feed", batches)
         self.exceptions.write("orders_unknown_currency", S.orders_rejected_for_currency(feed, None, rates, small), batches)
         return S.order_changes(feed, None, rates, small)
 
     def step_logs(self, batches: list[str]) -> DataFrame:
         """Requests of addresses that no earlier folder brought."""
-        ranges, small = self.reference("ranges")
+        ranges, small = self._versions_for("ranges", batches)
         feed = self.bronze.only("web_log_feed", batches)
-        new = S.log_changes(feed, ranges, small)
-        earlier = self.changes("logs").where(F.col("batch") < min(batches)).select("remote_ip")
-        if not any(b < min(batches) for b in self.tables.record("logs").get("filled", ())):
-            return new
-        # Only arriving addresses are looked up in the (large) table.
-        known = earlier.join(feed.select("remote_ip").distinct(), "remote_ip", "left_semi")
-        return new.join(known, "remote_ip", "left_anti")
+        located = S.locate_addresses(feed, ranges, small)
+        if len(batches) > 1:
+            located = S.first_located(located)
+        if any(b < min(batches) for b in self.tables.record("logs").get("filled", ())):
+            # Only arriving addresses are looked up in the (large) table, and requests only for new ones.
+            earlier = self.changes("logs").where(F.col("batch") < min(batches)).select("remote_ip")
+            known = earlier.join(feed.select("remote_ip").distinct(), "remote_ip", "left_semi")
+            located = located.join(known, "remote_ip", "left_anti")
+        return S.located_requests(feed, located)
 
     def step_ecommerce(self, batches: list[str]) -> DataFrame:
         """Sales messages in US dollars; those that can't be read go to the exceptions."""
@@ -194,7 +205,7 @@ class SilverJobs:
         return self.step_ecommerce_by_order_number(batches)
 
     def step_ecommerce_by_order_number(self, batches: list[str]) -> DataFrame:
-        rates, small = self.reference("rates")
+        rates, small = self._versions_for("rates", batches)
         return S.ecommerce_changes(self.bronze.only("ecomm_message", batches), None, rates, small)
 
     # ------------------------------------------------------------ writing

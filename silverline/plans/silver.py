@@ -323,9 +323,13 @@ def log_changes(log_feed: DataFrame, ranges: DataFrame, broadcast: bool | None =
     requests of a known address are dropped. Addresses are resolved once per
     (address, batch), not once per request.
     """
-    located = locate_addresses(log_feed, ranges, broadcast)
+    return located_requests(log_feed, first_located(locate_addresses(log_feed, ranges, broadcast)))
+
+
+def first_located(located: DataFrame) -> DataFrame:
+    """Each located address in its first batch only."""
     first = located.groupBy("remote_ip").agg(F.min("batch").alias("batch"))
-    return located_requests(log_feed, located.join(first, ["remote_ip", "batch"], "left_semi"))
+    return located.join(first, ["remote_ip", "batch"], "left_semi")
 
 
 def locate_addresses(log_feed: DataFrame, ranges: DataFrame, broadcast: bool | None = None) -> DataFrame:

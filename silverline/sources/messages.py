@@ -15,25 +15,21 @@ from pyspark.sql import functions as F
 from silverline.schemas import ECOMM_FIELDS
 
 
-def body_variant(body: Column) -> Column:
-    """The body's JSON value, or NULL if it is not valid JSON.
+def parse_bodies(messages: DataFrame, *keep: str | Column) -> DataFrame:
+    """The ``keep`` columns and each body's JSON value as ``_v``, NULL if it is not valid JSON.
 
     The parser stops at the end of the first value; inside an array, text after it is
-    an error or a second element.
-    """
-    values = F.try_parse_json(F.concat(F.lit("["), body.cast("string"), F.lit("]")))
-    second = F.try_variant_get(values, "$[1]", "variant")
-    return F.when(second.isNull(), F.try_variant_get(values, "$[0]", "variant"))
-
-
-def parse_bodies(messages: DataFrame, *keep: str | Column) -> DataFrame:
-    """The ``keep`` columns and each body's JSON value as ``_v``.
+    an error or a second element. Spark would copy the parsing into every filter and
+    column that uses the value; the rows of an ``explode`` are made once.
 
     A name that an object repeats holds its last value. Spark rejects such objects unless
     its session setting for them is on, so it is switched on here.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return messages.select(*keep, body_variant(F.col("body")).alias("_v"))
+    values = F.try_parse_json(F.concat(F.lit("["), F.col("body").cast("string"), F.lit("]")))
+    parsed = messages.select("*", F.explode(F.array(values)).alias("_values"))
+    second = F.try_variant_get("_values", "$[1]", "variant")
+    return parsed.select(*keep, F.explode(F.array(F.when(second.isNull(), F.try_variant_get("_values", "$[0]", "variant")))).alias("_v"))
 
 
 def data_field(v: Column, field: str) -> Column:

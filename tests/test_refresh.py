@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from silverline.config import new_workspace
 from silverline.plans import curation
+from silverline.plans import silver as S
 from silverline.plans.jobs import STEP_ORDER, SilverJobs
 from silverline.plans.jobs import TABLES as TABLE_SPECS
+from silverline.sources.messages import quarantined_messages, unpack_messages
 from tests.conftest import data_dir
 
 FEEDS = ("store_customer_feed", "store_order_feed", "product_feed", "rate_feed", "ip_range_feed",
@@ -137,3 +139,24 @@ def test_rows_are_counted_without_their_values(spark, mini_bronze):
     aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert any("order_number" in line for line in aggregates)
     assert not any(value in line for line in aggregates for value in ("sale_price", "customer_name"))
+
+
+def test_a_delivery_meets_only_what_is_in_force(spark, mini_bronze, monkeypatch):
+    """The last folder's orders are compared with one rate per currency, not with its history."""
+    folder, batches = mini_bronze
+    jobs = SilverJobs(spark, folder, new_workspace(spark, "lake"))
+    jobs.catch_up(["store_orders", "logs"], hi=batches[3])
+    used = {}
+    orders, locate = S.order_changes, S.locate_addresses
+    monkeypatch.setattr(S, "order_changes", lambda f, r, rates, b: used.update(rates=rates) or orders(f, r, rates, b))
+    monkeypatch.setattr(S, "locate_addresses", lambda f, ranges, b: used.update(ranges=ranges) or locate(f, ranges, b))
+    for t in ("store_orders", "logs"):
+        jobs.apply(t, batches[4])
+    for item, key in (("rates", "currency_name"), ("ranges", "ip1")):
+        assert 0 < used[item].count() == used[item].select(key).distinct().count() < jobs.reference(item)[0].count()
+
+
+def test_each_message_is_parsed_once(spark, mini_bronze):
+    messages = spark.read.parquet(f"{mini_bronze[0]}/ecomm_message.parquet")
+    for rows in (unpack_messages(messages).where("currency = 'USD'"), quarantined_messages(messages)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
