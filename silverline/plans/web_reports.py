@@ -22,6 +22,9 @@ from silverline.operators.aggregates import (
 from silverline.operators.sessions import session_summaries
 from silverline.plans import silver as S
 
+#: Requests that a task puts into sessions at a time, however many there are in all.
+REQUESTS_PER_TASK = 250_000
+
 
 def _is_error(response: F.Column) -> F.Column:
     return (F.length(response) == 3) & response.startswith("5")
@@ -89,7 +92,10 @@ def web_sessions(spark: SparkSession, bronze_dir: str, gap_seconds: int = 1800)
     logs = Bronze(spark, bronze_dir).web_log_feed
     events = logs.select("remote_ip", "agent", "request", parse_log_time("time").alias("ts")).where(
         F.col("remote_ip").isNotNull() & F.col("ts").isNotNull())
-    s = session_summaries(events, ["remote_ip", "agent"], "ts", "request", gap_seconds)
+    tasks = logs.count() // REQUESTS_PER_TASK
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks = None
+    s = session_summaries(events, ["remote_ip", "agent"], "ts", "request", gap_seconds, tasks=tasks)
     return s.select("remote_ip", "agent", "session_start", "session_end",
                     F.col("events").alias("requests"), F.col("items").alias("pages"))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from silverline.operators.sessions import session_summaries
+from silverline.plans import web_reports
+from tests.conftest import data_dir
 
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -60,3 +63,15 @@ def test_single_events_are_never_sorted(spark):
     df = spark.createDataFrame([("1.1.1.1", None, BASE, "/x")], "remote_ip STRING, agent STRING, ts TIMESTAMP, request STRING")
     found = windows(session_summaries(df, ["remote_ip", "agent"], "ts", "request"))
     assert found and not any("_us" in line for line in found)
+
+
+def test_more_requests_make_more_tasks(spark, monkeypatch):
+    """No step keeps to the session's few partitions, whatever the number of requests."""
+    folder = data_dir("odd")
+    few = web_reports.web_sessions(spark, folder)
+    monkeypatch.setattr(web_reports, "REQUESTS_PER_TASK", 100)
+    many = web_reports.web_sessions(spark, folder)
+    tasks = spark.read.parquet(f"{folder}/web_log_feed.parquet").count() // 100
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8 and {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)} == {tasks}
+    assert many.exceptAll(few).count() == 0 == few.exceptAll(many).count()
