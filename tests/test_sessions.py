@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from silverline.operators.sessions import session_summaries
 from silverline.plans import web_reports
-from tests.conftest import data_dir
 
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -65,13 +64,16 @@ def test_single_events_are_never_sorted(spark):
     assert found and not any("_us" in line for line in found)
 
 
-def test_more_requests_make_more_tasks(spark, monkeypatch):
+def test_more_requests_make_more_tasks(spark, monkeypatch, tmp_path):
     """No step keeps to the session's few partitions, whatever the number of requests."""
-    folder = data_dir("odd")
+    folder = str(tmp_path)  # requests made up for the test
+    spark.range(2000).selectExpr(
+        "concat('10.0.0.', id % 7) AS remote_ip", "if(id % 3 = 0, NULL, 'agent') AS agent", "concat('/', id % 11) AS request",
+        "date_format(timestamp_seconds(1704067200 + id * 97), 'dd/MM/yyyy:HH:mm:ss') AS time").write.parquet(f"{folder}/web_log_feed.parquet")
     few = web_reports.web_sessions(spark, folder)
     monkeypatch.setattr(web_reports, "REQUESTS_PER_TASK", 100)
     many = web_reports.web_sessions(spark, folder)
-    tasks = spark.read.parquet(f"{folder}/web_log_feed.parquet").count() // 100
     plan = many._jdf.queryExecution().executedPlan().toString()
-    assert tasks > 8 and {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)} == {tasks}
+    assert {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)} == {20}
+    assert few.count() > 0
     assert many.exceptAll(few).count() == 0 == few.exceptAll(many).count()
